@@ -42,39 +42,51 @@ def bucket_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_seconds(epoch_bucket(ts, seconds) * F.lit(seconds))
 
 
-def sliding_window_sums(
+def pane_counts(
     df: DataFrame,
     time_col: str,
     keys: Sequence[str] = (),
     measures: Mapping[str, Column] | None = None,
+    slide_seconds: int = 1,
+) -> DataFrame:
+    """Rows (and measure sums) per key and slide-sized pane: ``*keys, pane, rows, *measures``.
+
+    ``pane`` is the epoch index of the slide-long interval holding the row. A
+    partial aggregate, so busy keys are combined before the shuffle.
+    """
+    measures = dict(measures or {})
+    return (
+        df.select(*keys, epoch_bucket(F.col(time_col), slide_seconds).alias("pane"), *[
+            c.cast("bigint").alias(n) for n, c in measures.items()
+        ])
+        .groupBy(*keys, "pane")
+        .agg(F.count(F.lit(1)).alias("rows"), *[F.sum(n).alias(n) for n in measures])
+    )
+
+
+def slide_panes(
+    panes: DataFrame,
+    keys: Sequence[str] = (),
+    measures: Sequence[str] = (),
     window_seconds: int = 300,
     slide_seconds: int = 1,
     chunk_seconds: int | None = None,
+    ends: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Row counts (and measure sums) per key for every sliding window that holds a row.
+    """Window totals from pane totals: ``window_end, *keys, rows, *measures`` where ``rows > 0``.
 
-    A window with end ``e`` (a multiple of ``slide_seconds``) holds the rows with
-    ``e - window_seconds <= time < e``. Returns ``window_end, *keys, rows,
-    *measures`` with one row per (window, key) whose ``rows`` is above zero.
-    Measures are summed as BIGINT.
+    ``panes`` holds one row per (key, pane) as made by ``pane_counts``. With
+    ``ends = (first, last)`` only window ends whose index (end / slide) lies in
+    that closed range are produced.
     """
     if window_seconds % slide_seconds:
         raise ValueError("the window length must be a multiple of the slide")
-    measures = dict(measures or {})
     keys = list(keys)
     span = window_seconds // slide_seconds
     chunk_seconds = chunk_seconds or max(3600, 4 * window_seconds)
     chunk = max(span, chunk_seconds // slide_seconds)
     values = ["rows", *measures]
 
-    panes = (
-        df.select(*keys, epoch_bucket(F.col(time_col), slide_seconds).alias("pane"), *[
-            c.cast("bigint").alias(n) for n, c in measures.items()
-        ])
-        .groupBy(*keys, "pane")
-        .agg(F.count(F.lit(1)).alias("rows"), *[F.sum(n).alias(n) for n in measures])
-    )
-
     p = F.col("pane")
     first_end = p + 1
     last_end = p + span
@@ -110,15 +122,49 @@ def sliding_window_sums(
         "e",
         F.coalesce(F.lead("e").over(ordered), (F.col("chunk") + 1) * chunk).alias("next_e"),
         *[F.sum(v).over(running).alias(v) for v in values],
-    )
-    expanded = totals.where(F.col("rows") > 0).select(
-        F.explode(F.sequence(F.col("e"), F.col("next_e") - 1)).alias("_end"), *keys, *values
-    )
+    ).where(F.col("rows") > 0)
+    lo, hi = F.col("e"), F.col("next_e") - 1
+    if ends is not None:
+        totals = totals.where((F.col("next_e") > ends[0]) & (F.col("e") <= ends[1]))
+        lo, hi = F.greatest(lo, F.lit(ends[0])), F.least(hi, F.lit(ends[1]))
+    expanded = totals.select(F.explode(F.sequence(lo, hi)).alias("_end"), *keys, *values)
     return expanded.select(
         F.timestamp_seconds(F.col("_end") * F.lit(slide_seconds)).alias("window_end"), *keys, *values
     )
 
 
+def sliding_window_sums(
+    df: DataFrame,
+    time_col: str,
+    keys: Sequence[str] = (),
+    measures: Mapping[str, Column] | None = None,
+    window_seconds: int = 300,
+    slide_seconds: int = 1,
+    chunk_seconds: int | None = None,
+) -> DataFrame:
+    """Row counts (and measure sums) per key for every sliding window that holds a row.
+
+    A window with end ``e`` (a multiple of ``slide_seconds``) holds the rows with
+    ``e - window_seconds <= time < e``. Returns ``window_end, *keys, rows,
+    *measures`` with one row per (window, key) whose ``rows`` is above zero.
+    Measures are summed as BIGINT.
+    """
+    measures = dict(measures or {})
+    panes = pane_counts(df, time_col, keys, measures, slide_seconds)
+    return slide_panes(panes, keys, list(measures), window_seconds, slide_seconds, chunk_seconds)
+
+
+def rank_windows(counts: DataFrame, key_col: str, k: int) -> DataFrame:
+    """Top ``k`` keys per ``window_end`` of window counts (``rows``): ``window_end, key, hits, rank``."""
+    ranked = top_k_per_group(
+        counts.withColumnRenamed("rows", "hits"),
+        ["window_end"],
+        [F.col("hits").desc(), F.col(key_col).asc()],
+        k,
+    )
+    return ranked.select("window_end", key_col, "hits", F.col("rank").cast("int").alias("rank"))
+
+
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows per group under a total order, numbered 1..k in ``rank_col``.
@@ -144,13 +190,7 @@ def ranked_sliding_counts(
     no hits in a window never appear.
     """
     counts = sliding_window_sums(df, time_col, [key_col], None, window_seconds, slide_seconds)
-    ranked = top_k_per_group(
-        counts.withColumnRenamed("rows", "hits"),
-        ["window_end"],
-        [F.col("hits").desc(), F.col(key_col).asc()],
-        k,
-    )
-    return ranked.select("window_end", key_col, "hits", F.col("rank").cast("int").alias("rank"))
+    return rank_windows(counts, key_col, k)
 
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str], block_seconds: int = 86400) -> DataFrame:

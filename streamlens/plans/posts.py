@@ -46,22 +46,30 @@ def running_post_length(posts: DataFrame, batch_seconds: int = 1) -> DataFrame:
     )
 
 
-def archive_plan(posts: DataFrame, batch_seconds: int = 1, cap: int = 1000) -> DataFrame:
-    """Which arrival batches the capped archive keeps: ``batch_start, rows, running_total``.
+def archive_plan_from_counts(counts: DataFrame, cap: int | None = 1000) -> DataFrame:
+    """Running totals over per-batch post counts (``batch_start, rows``), cut where the cap is passed.
 
     Batches are kept in time order while the total before them is at most
     ``cap``; the batch that passes the cap is kept whole and nothing after it.
+    ``cap=None`` keeps every batch.
     """
-    counts = posts.groupBy(bucket_start(F.col("ts"), batch_seconds).alias("batch_start")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
     totals = running_totals(counts, "batch_start", ["rows"])
-    return totals.where(F.col("total_rows") - F.col("rows") <= cap).select(
+    if cap is not None:
+        totals = totals.where(F.col("total_rows") - F.col("rows") <= cap)
+    return totals.select(
         "batch_start", F.col("rows").cast("bigint").alias("rows"),
         F.col("total_rows").cast("bigint").alias("running_total"),
     )
 
 
+def archive_plan(posts: DataFrame, batch_seconds: int = 1, cap: int = 1000) -> DataFrame:
+    """Which arrival batches the capped archive keeps: ``batch_start, rows, running_total``."""
+    counts = posts.groupBy(bucket_start(F.col("ts"), batch_seconds).alias("batch_start")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return archive_plan_from_counts(counts, cap)
+
+
 def archived_posts(posts: DataFrame, plan: DataFrame, batch_seconds: int = 1) -> DataFrame:
     """Posts of the kept batches with the batch time in epoch milliseconds (``batch_ms``).
 
