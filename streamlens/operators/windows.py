@@ -64,20 +64,18 @@ def pane_counts(
     )
 
 
-def slide_panes(
+def pane_segments(
     panes: DataFrame,
     keys: Sequence[str] = (),
     measures: Sequence[str] = (),
     window_seconds: int = 300,
     slide_seconds: int = 1,
     chunk_seconds: int | None = None,
-    ends: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Window totals from pane totals: ``window_end, *keys, rows, *measures`` where ``rows > 0``.
+    """Stretches of constant window totals: ``*keys, e, next_e, rows, *measures`` with ``rows > 0``.
 
-    ``panes`` holds one row per (key, pane) as made by ``pane_counts``. With
-    ``ends = (first, last)`` only window ends whose index (end / slide) lies in
-    that closed range are produced.
+    Every window end index in ``[e, next_e)`` (index = end / slide) has the same
+    totals. ``panes`` holds one row per (key, pane) as made by ``pane_counts``.
     """
     if window_seconds % slide_seconds:
         raise ValueError("the window length must be a multiple of the slide")
@@ -117,22 +115,83 @@ def slide_panes(
     )
     ordered = Window.partitionBy(*keys, "chunk").orderBy("e")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = changes.select(
+    return changes.select(
         *keys,
         "e",
         F.coalesce(F.lead("e").over(ordered), (F.col("chunk") + 1) * chunk).alias("next_e"),
         *[F.sum(v).over(running).alias(v) for v in values],
     ).where(F.col("rows") > 0)
+
+
+def expand_segments(segments: DataFrame, keys: Sequence[str], values: Sequence[str], slide_seconds: int,
+                    ends: tuple[int, int] | None = None) -> DataFrame:
+    """One row per window end of each stretch: ``window_end, *keys, *values``."""
     lo, hi = F.col("e"), F.col("next_e") - 1
     if ends is not None:
-        totals = totals.where((F.col("next_e") > ends[0]) & (F.col("e") <= ends[1]))
+        segments = segments.where((F.col("next_e") > ends[0]) & (F.col("e") <= ends[1]))
         lo, hi = F.greatest(lo, F.lit(ends[0])), F.least(hi, F.lit(ends[1]))
-    expanded = totals.select(F.explode(F.sequence(lo, hi)).alias("_end"), *keys, *values)
+    expanded = segments.select(F.explode(F.sequence(lo, hi)).alias("_end"), *keys, *values)
     return expanded.select(
         F.timestamp_seconds(F.col("_end") * F.lit(slide_seconds)).alias("window_end"), *keys, *values
     )
 
 
+def slide_panes(
+    panes: DataFrame,
+    keys: Sequence[str] = (),
+    measures: Sequence[str] = (),
+    window_seconds: int = 300,
+    slide_seconds: int = 1,
+    chunk_seconds: int | None = None,
+    ends: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Window totals from pane totals: ``window_end, *keys, rows, *measures`` where ``rows > 0``.
+
+    With ``ends = (first, last)`` only window ends whose index (end / slide)
+    lies in that closed range are produced.
+    """
+    segments = pane_segments(panes, keys, measures, window_seconds, slide_seconds, chunk_seconds)
+    return expand_segments(segments, list(keys), ["rows", *measures], slide_seconds, ends)
+
+
+def prune_below_top_k(segments: DataFrame, key_col: str, k: int, block: int) -> DataFrame:
+    """Drop stretches that cannot reach the top ``k`` of any window end they cover. Exact.
+
+    Window ends are grouped in blocks of ``block`` indexes. Within a block, a key
+    present at every end with at least ``m`` hits guarantees ``m`` hits there;
+    the ``k``-th largest such guarantee ``L`` is a lower bound on the ``k``-th
+    largest count at every end of the block. A key whose count stays below
+    ``L`` throughout its stretch in the block ranks below ``k`` keys at each of
+    those ends, so the stretch is dropped before it is expanded. Stretches are
+    cut at block borders (each is ``[lo, hi)`` after the cut).
+
+    The bound table holds one row per block of window ends, so its size is set
+    by the time span (a year of 2-minute blocks is about 260,000 rows), not by
+    the data; it is broadcast.
+    """
+    blk = F.col("_blk")
+    cut = segments.select(
+        key_col, "e", "next_e", "rows",
+        F.explode(F.sequence(F.floor(F.col("e") / block), F.floor((F.col("next_e") - 1) / block))).alias("_blk"),
+    ).select(
+        key_col, "rows", "_blk",
+        F.greatest(F.col("e"), blk * block).alias("e"),
+        F.least(F.col("next_e"), (blk + 1) * block).alias("next_e"),
+    )
+    per_key = cut.groupBy(key_col, "_blk").agg(
+        F.min("rows").alias("_least"), F.sum(F.col("next_e") - F.col("e")).alias("_covered")
+    ).where(F.col("_covered") == block)
+    best = top_k_per_group(per_key, ["_blk"], [F.col("_least").desc()], k, "_r")
+    bounds = best.groupBy("_blk").agg(
+        F.when(F.count(F.lit(1)) >= k, F.min("_least")).otherwise(F.lit(0)).alias("_bound")
+    )
+    return (
+        cut.join(F.broadcast(bounds), "_blk", "left")
+        .where(F.col("_bound").isNull() | (F.col("rows") >= F.col("_bound")))
+        .drop("_blk", "_bound")
+    )
+
+
 def sliding_window_sums(
     df: DataFrame,
     time_col: str,
@@ -183,13 +242,20 @@ def ranked_sliding_counts(
     window_seconds: int = 300,
     slide_seconds: int = 1,
     k: int = 10,
+    prune_block_seconds: int | None = 120,
 ) -> DataFrame:
     """Top ``k`` keys per sliding window: ``window_end, key, hits, rank``.
 
     Ranked by hits descending, then key ascending (code-point order); keys with
-    no hits in a window never appear.
+    no hits in a window never appear. Stretches that cannot reach the top ``k``
+    are pruned before expansion (``prune_below_top_k``); pass
+    ``prune_block_seconds=None`` to expand everything.
     """
-    counts = sliding_window_sums(df, time_col, [key_col], None, window_seconds, slide_seconds)
+    panes = pane_counts(df, time_col, [key_col], None, slide_seconds)
+    segments = pane_segments(panes, [key_col], (), window_seconds, slide_seconds)
+    if prune_block_seconds:
+        segments = prune_below_top_k(segments, key_col, k, max(1, prune_block_seconds // slide_seconds))
+    counts = expand_segments(segments, [key_col], ["rows"], slide_seconds)
     return rank_windows(counts, key_col, k)
 
 
