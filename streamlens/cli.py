@@ -78,7 +78,8 @@ def run_stream(spark: SparkSession, name: str, args) -> None:
     elif name == "top_urls":
         source = table_stream(spark, args.data_dir, "access_lines")
         query = streams.start_sliding(logs.policy_urls(source, "strict"), "ts", ["url"], None,
-                                      streams.ranker("url", 10), args.output, args.checkpoint, trigger=trigger)
+                                      streams.ranker("url", 10), args.output, args.checkpoint, trigger=trigger,
+                                      prune_to_top_k=10)
     elif name == "load_access_table":
         if args.kafka_bootstrap:
             source = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", args.kafka_bootstrap)

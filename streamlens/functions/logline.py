@@ -32,9 +32,11 @@ ERROR_URL = "[error]"
 # Key, URL and agent given to lines that fail the grammar under the sentinel policy.
 SENTINEL = "error"
 
-# Field separator used to pull all nine groups out of one regex evaluation.
+# Match marker and field separator used to pull the match flag and all nine groups
+# out of a single regex evaluation.
+_MARK = "\u0001"
 _SEP = "\u0000"
-_PACKED = _SEP.join(f"${i}" for i in range(1, 10))
+_PACKED = _MARK + _SEP.join(f"${i}" for i in range(1, 10))
 
 POLICIES = ("strict", "flag_request", "flag_all", "lenient", "sentinel")
 
@@ -44,17 +46,30 @@ def matches_grammar(line: Column) -> Column:
     return line.rlike(LOG_PATTERN)
 
 
-def log_groups(line: Column) -> Column:
-    """The nine raw capture groups of a matching line as an array of strings.
+def log_match(line: Column) -> Column:
+    """``struct<matched: boolean, groups: array<string>>`` from one regex evaluation per line.
 
-    One regex evaluation packs the groups with a NUL separator and a split
-    unpacks them, instead of nine ``regexp_extract`` calls. Lines that contain a
-    NUL themselves fall back to per-group extraction so that a field can never
-    shift. Only meaningful for lines that match the grammar.
+    The line is rewritten to a marker followed by the nine groups joined by NUL;
+    a line that does not match comes back unchanged, so it starts with the
+    marker only if it already did (and then it cannot match, as the grammar
+    starts with a digit or a space). Lines containing a NUL themselves are
+    matched and extracted group by group, so a field can never shift.
     """
-    packed = F.split(F.regexp_replace(line, LOG_PATTERN, _PACKED), _SEP, -1)
-    extracted = F.array(*[F.regexp_extract(line, LOG_PATTERN, i) for i in range(1, 10)])
-    return F.when(F.instr(line, _SEP) == 0, packed).otherwise(extracted)
+    packed = F.regexp_replace(line, LOG_PATTERN, _PACKED)
+    fast = F.struct(
+        (packed.startswith(_MARK) & ~line.startswith(_MARK)).alias("matched"),
+        F.split(F.substring(packed, 2, 1 << 30), _SEP, -1).alias("groups"),
+    )
+    slow = F.struct(
+        line.rlike(LOG_PATTERN).alias("matched"),
+        F.array(*[F.regexp_extract(line, LOG_PATTERN, i) for i in range(1, 10)]).alias("groups"),
+    )
+    return F.when(F.instr(line, _SEP) == 0, fast).otherwise(slow)
+
+
+def log_groups(line: Column) -> Column:
+    """The nine raw capture groups of a matching line as an array of strings."""
+    return log_match(line)["groups"]
 
 
 def _unbracket(bracketed: Column) -> Column:

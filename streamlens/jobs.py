@@ -92,6 +92,11 @@ def alarm_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.alarm_incidents(error_alarm(spark, data_dir))
 
 
+def alarm_incident_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten URLs with most 5xx inside each alarm incident."""
+    return logs.alarm_incident_urls(_lines(spark, data_dir))
+
+
 def status_class_counts(spark: SparkSession, data_dir: str, window_seconds: int = 300,
                         slide_seconds: int = 1) -> DataFrame:
     """Lines per response class per sliding window."""
@@ -181,6 +186,11 @@ def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_length_histogram(sessionize(spark, data_dir))
 
 
+def session_durations_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and their duration statistics per hour of session start."""
+    return sessions.session_durations_by_hour(sessionize(spark, data_dir))
+
+
 def session_entry_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per entry URL."""
     return sessions.session_entry_urls(sessionize(spark, data_dir))

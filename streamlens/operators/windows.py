@@ -283,6 +283,40 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str], blo
     )
 
 
+def consecutive_runs(df: DataFrame, index_col: str, value_col: str, block: int = 3600) -> DataFrame:
+    """Maximal runs of rows whose integer indexes follow each other by exactly one.
+
+    Returns ``first, last, n, peak`` per run (``peak`` = largest ``value_col``).
+    Runs are found per block of ``block`` indexes in parallel (gaps and
+    islands: ``index - row_number`` is constant inside a run); only runs that
+    touch a block border (at most two per block) are merged in a second,
+    small pass, so no step ever sees more than a block or the border runs.
+    """
+    i = F.col(index_col)
+    w = Window.partitionBy("_b").orderBy(index_col)
+    local = (
+        df.withColumn("_b", F.floor(i / block))
+        .withColumn("_isl", i - F.row_number().over(w))
+        .groupBy("_b", "_isl")
+        .agg(F.min(index_col).alias("first"), F.max(index_col).alias("last"),
+             F.count(F.lit(1)).alias("n"), F.max(value_col).alias("peak"))
+    )
+    touches = (F.pmod(F.col("first"), F.lit(block)) == 0) | (F.pmod(F.col("last"), F.lit(block)) == block - 1)
+    inner = local.where(~touches).select("first", "last", "n", "peak")
+    border = local.where(touches)
+    ordered = Window.orderBy("first")
+    prev_last = F.lag("last").over(ordered)
+    merged = (
+        border.withColumn("_new", (prev_last.isNull() | (F.col("first") - prev_last != 1)).cast("int"))
+        .withColumn("_run", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("_run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"),
+             F.max("peak").alias("peak"))
+        .drop("_run")
+    )
+    return inner.unionByName(merged)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key: the values of the row that is greatest in ``order`` (a partial aggregate)."""
     latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")

@@ -8,21 +8,27 @@ scan and keeps the per-row work inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.logline import (
     POLICIES,
     SENTINEL,
     log_date,
-    log_groups,
+    log_match,
     matches_grammar,
     status_class,
     url_for_policy,
 )
 from ..functions.text import java_string_hash, md5_sample
 from ..operators.sketches import heavy_hitters
-from ..operators.windows import bucket_start, ranked_sliding_counts, sliding_window_sums, top_k_per_group
+from ..operators.windows import (
+    bucket_start,
+    consecutive_runs,
+    ranked_sliding_counts,
+    sliding_window_sums,
+    top_k_per_group,
+)
 
 PARSED_COLUMNS = ("ip", "client", "user", "event_time", "request", "status", "bytes", "referrer", "agent")
 
@@ -32,33 +38,35 @@ def classify_lines(lines: DataFrame, value_col: str = "value", time_col: str | N
     """Every line with ``matched`` and the nine typed fields (null where the line does not match).
 
     ``date_ok`` tells whether the line's own date parsed; ``event_time`` falls
-    back to ``time_col`` when it did not. The regex runs twice per line: once
-    to test the grammar and once to pull out all nine groups.
+    back to ``time_col`` when it did not. The grammar regex runs once per line.
+    The typed fields come out of a one-row generator: filters on them stay
+    above it instead of being pushed below with a copy of the regex.
     """
     clock = F.col(time_col) if time_col else F.lit(None).cast("timestamp")
-    staged = lines.select(
-        *keep,
-        clock.alias("_clock"),
-        matches_grammar(F.col(value_col)).alias("matched"),
-        log_groups(F.col(value_col)).alias("_g"),
-    )
-    g = [F.when(F.col("matched"), F.get(F.col("_g"), i)) for i in range(9)]
-    parsed_time = log_date(g[3])
-    return staged.select(
+    staged = lines.select(*keep, clock.alias("_clock"), log_match(F.col(value_col)).alias("_m"))
+    matched = F.coalesce(F.col("_m.matched"), F.lit(False))
+    g = [F.when(matched, F.get(F.col("_m.groups"), i)) for i in range(9)]
+    fields = staged.select(
         *keep,
-        F.col("_clock"),
-        F.coalesce(F.col("matched"), F.lit(False)).alias("matched"),
+        "_clock",
+        matched.alias("matched"),
         F.nullif(g[0], F.lit("")).alias("ip"),
         g[1].alias("client"),
         g[2].alias("user"),
-        parsed_time.isNotNull().alias("date_ok"),
-        F.coalesce(parsed_time, F.col("_clock")).alias("event_time"),
+        log_date(g[3]).alias("_date"),
         g[4].alias("request"),
         g[5].try_cast("int").alias("status"),
         g[6].alias("bytes"),
         g[7].alias("referrer"),
         g[8].alias("agent"),
     )
+    record = F.struct(
+        "matched", "ip", "client", "user",
+        F.col("_date").isNotNull().alias("date_ok"),
+        F.coalesce(F.col("_date"), F.col("_clock")).alias("event_time"),
+        "request", "status", "bytes", "referrer", "agent",
+    )
+    return fields.select(*keep, "_clock", F.inline(F.array(record)))
 
 
 def parse_access_logs(lines: DataFrame) -> DataFrame:
@@ -167,27 +175,50 @@ def error_alarm(lines: DataFrame, window_seconds: int = 300, slide_seconds: int
 
 
 def alarm_incidents(alarm: DataFrame, slide_seconds: int = 1) -> DataFrame:
-    """Merge runs of ALARM windows whose ends are one slide apart into incidents.
+    """Merge runs of ALARM windows whose ends are one slide apart into incidents."""
+    alarmed = alarm.where(F.col("state") == "ALARM").select(
+        (F.unix_seconds("window_end") / slide_seconds).cast("bigint").alias("_i"), "failures"
+    )
+    runs = consecutive_runs(alarmed, "_i", "failures", block=max(1, 3600 // slide_seconds))
+    return runs.select(
+        F.timestamp_seconds(F.col("first") * slide_seconds).alias("first_window_end"),
+        F.timestamp_seconds(F.col("last") * slide_seconds).alias("last_window_end"),
+        F.col("n").alias("windows"),
+        F.col("peak").alias("peak_failures"),
+    )
 
-    Gaps-and-islands: ``end_index - row_number`` is constant inside a run. The
-    row number is global, but it only needs alarmed windows, whose number is
-    bounded by the time span in slides.
+
+def alarm_incident_urls(lines: DataFrame, window_seconds: int = 300, slide_seconds: int = 1, k: int = 10,
+                        min_events: int = 100, threshold: float = 0.5) -> DataFrame:
+    """For each alarm incident, the ``k`` URLs with most 5xx responses inside it.
+
+    An incident covers the lines of all its windows: ``first_window_end -
+    window`` up to ``last_window_end``. 5xx lines are first reduced to counts per
+    (second, URL), so the range join that follows works on those counts; it
+    joins through the hours an incident spans. Ranked by hits descending, then
+    URL. Returns ``first_window_end, url, hits, rank``.
     """
-    alarmed = alarm.where(F.col("state") == "ALARM").select(
-        "window_end", "failures", (F.unix_seconds("window_end") / slide_seconds).cast("bigint").alias("_i")
+    incidents = alarm_incidents(error_alarm(lines, window_seconds, slide_seconds, min_events, threshold),
+                                slide_seconds)
+    spans = incidents.select(
+        "first_window_end",
+        (F.unix_seconds("first_window_end") - window_seconds).alias("_from"),
+        F.unix_seconds("last_window_end").alias("_to"),
+    ).withColumn("_hour", F.explode(F.sequence(F.floor(F.col("_from") / 3600), F.floor((F.col("_to") - 1) / 3600))))
+    errors = (
+        _strict_urls(lines).where(F.col("status").between(500, 599))
+        .groupBy(F.unix_seconds(bucket_start(F.col("_clock"), 1)).alias("_s"), "url")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("_hour", F.floor(F.col("_s") / 3600))
     )
-    island = F.col("_i") - F.row_number().over(Window.orderBy("_i"))
-    return (
-        alarmed.withColumn("_run", island)
-        .groupBy("_run")
-        .agg(
-            F.min("window_end").alias("first_window_end"),
-            F.max("window_end").alias("last_window_end"),
-            F.count(F.lit(1)).alias("windows"),
-            F.max("failures").alias("peak_failures"),
-        )
-        .drop("_run")
+    hits = (
+        errors.join(spans, "_hour")
+        .where((F.col("_s") >= F.col("_from")) & (F.col("_s") < F.col("_to")))
+        .groupBy("first_window_end", "url")
+        .agg(F.sum("n").alias("hits"))
     )
+    ranked = top_k_per_group(hits, ["first_window_end"], [F.col("hits").desc(), F.col("url").asc()], k)
+    return ranked.select("first_window_end", "url", "hits", F.col("rank").cast("int").alias("rank"))
 
 
 def status_by_hour(lines: DataFrame, window_seconds: int = 3600) -> DataFrame:

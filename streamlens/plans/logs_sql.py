@@ -136,6 +136,20 @@ SELECT min(window_end) AS first_window_end, max(window_end) AS last_window_end,
 FROM runs GROUP BY run
 """
 
+ALARM_INCIDENT_URLS_SQL = f"""
+WITH inc AS ({ALARM_INCIDENTS_SQL}),
+c AS ({_classified("access_lines")}),
+e AS (SELECT ts, tok[2] AS url FROM c WHERE matched AND len(tok) = 3 AND status BETWEEN 500 AND 599),
+h AS (
+  SELECT inc.first_window_end, e.url, count(*) AS hits
+  FROM inc JOIN e ON epoch_us(e.ts) // 1000000 >= epoch(inc.first_window_end)::BIGINT - 300
+                 AND epoch_us(e.ts) // 1000000 < epoch(inc.last_window_end)::BIGINT
+  GROUP BY 1, 2
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY first_window_end ORDER BY hits DESC, url ASC) AS rnk FROM h)
+SELECT first_window_end, url, hits, CAST(rnk AS INTEGER) AS rank FROM r WHERE rnk <= 10
+"""
+
 STATUS_BY_HOUR_SQL = f"""
 WITH c AS ({_classified("access_lines")}),
 p AS (SELECT epoch_us(coalesce(dt, ts)) // 3600000000 AS h, status FROM c WHERE matched)

@@ -50,3 +50,21 @@ def session_length_histogram(sessions: DataFrame) -> DataFrame:
 def session_entry_urls(sessions: DataFrame) -> DataFrame:
     """Number of sessions starting on each URL (the first click)."""
     return sessions.groupBy(F.get(F.col("clickstream"), 0).alias("url")).agg(F.count(F.lit(1)).alias("sessions"))
+
+
+def session_durations_by_hour(sessions: DataFrame) -> DataFrame:
+    """Per hour of session start: sessions, mean, median (approximate) and longest duration in seconds.
+
+    Duration is ``last_seen - session_start``; a one-request session lasts 0 s.
+    The median comes from ``percentile_approx`` with bounded memory per hour.
+    """
+    from ..operators.windows import bucket_start
+
+    duration = (F.unix_micros("last_seen") - F.unix_micros("session_start")) / F.lit(1_000_000.0)
+    return sessions.select(bucket_start(F.col("session_start"), 3600).alias("window_start"),
+                           duration.alias("d")).groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("d").alias("mean_duration_s"),
+        F.percentile_approx("d", 0.5, 10000).alias("median_duration_s"),
+        F.max("d").alias("max_duration_s"),
+    )

@@ -47,3 +47,11 @@ SESSION_ENTRY_URLS_SQL = f"""
 WITH {_sessions()}
 SELECT clickstream[1] AS url, count(*) AS sessions FROM sessions GROUP BY 1
 """
+
+SESSION_DURATIONS_BY_HOUR_SQL = f"""
+WITH {_sessions()}
+SELECT to_timestamp((epoch_us(session_start) // 3600000000) * 3600) AS window_start, count(*) AS sessions,
+       avg((epoch_us(last_seen) - epoch_us(session_start)) / 1000000.0) AS mean_duration_s,
+       max((epoch_us(last_seen) - epoch_us(session_start)) / 1000000.0) AS max_duration_s
+FROM sessions GROUP BY 1
+"""

@@ -161,7 +161,7 @@ def _sliding(spark: SparkSession, name: str, rows: DataFrame, key: str, window_s
              slide_seconds: int = 1, k: int = 10) -> DataFrame:
     out, ck = run_folders(spark, name)
     drain(start_sliding(rows, "ts", [key], None, ranker(key, k), out, ck, window_seconds, slide_seconds,
-                       trigger=_TO_END))
+                        trigger=_TO_END, prune_to_top_k=k))
     return read_sliding(spark, out)
 
 

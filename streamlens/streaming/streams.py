@@ -12,8 +12,8 @@ A 300 s window sliding every second would make ``window()`` copy each row into
 300 windows of state. Instead, the query keeps one count per (key, one-slide
 pane) in an update-mode aggregation with a watermark. Each micro-batch appends
 its updated panes to a pane log and re-slides only the window ends those panes
-feed (``slide_panes`` with an end range), ranking them and writing the ranked
-rows for exactly those windows. A window's final rows are those of the newest
+feed (``pane_segments`` and ``expand_segments`` with an end range, pruned to
+the top k when ranking), writing the published rows for exactly those windows. A window's final rows are those of the newest
 batch that touched it, so open windows at the end of input are included.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.windows import epoch_bucket, slide_panes, top_k_per_group
+from ..operators.windows import epoch_bucket, expand_segments, pane_segments, prune_below_top_k, top_k_per_group
 from ..sinks.files import batch_folder, latest_per_key, read_batches, write_batch
 from .runner import start
 
@@ -91,11 +91,14 @@ def start_sliding(
     slide_seconds: int = 1,
     watermark: str = "10 minutes",
     trigger: dict | None = None,
+    prune_to_top_k: int | None = None,
 ) -> StreamingQuery:
     """Sliding-window totals per key, finished (ranked, judged) by ``finish`` as panes arrive.
 
     ``finish`` receives ``window_end, *keys, rows, *measures`` for the window
-    ends a micro-batch touched and returns the rows to publish for them.
+    ends a micro-batch touched and returns the rows to publish for them. When
+    ``finish`` keeps only the top ``k`` keys of a single key column, pass
+    ``prune_to_top_k=k`` to drop stretches that cannot reach it first.
     """
     measures = dict(measures or {})
     keys = list(keys)
@@ -118,7 +121,10 @@ def start_sliding(
         lo, hi = int(bounds[0]), int(bounds[1])
         needed = read_batches(spark, pane_log).where(F.col("pane").between(lo + 1 - span, hi + span - 1))
         current = latest_per_key(needed, [*keys, "pane"]).drop("batch_id")
-        windows = slide_panes(current, keys, list(measures), window_seconds, slide_seconds, ends=(lo + 1, hi + span))
+        segments = pane_segments(current, keys, list(measures), window_seconds, slide_seconds)
+        if prune_to_top_k:
+            segments = prune_below_top_k(segments, keys[0], prune_to_top_k, max(1, 120 // slide_seconds))
+        windows = expand_segments(segments, keys, ["rows", *measures], slide_seconds, ends=(lo + 1, hi + span))
         write_batch(finish(windows), result_log, batch_id)
         log.info("batch %s: re-slid window ends %s..%s", batch_id, lo + 1, hi + span)
 

@@ -184,3 +184,13 @@ def test_invalid_utf8_is_replaced_per_maximal_subsequence(spark):
     assert got == [(None, payloads[0].decode("utf-8", "replace"))] + [
         ("h1", p.decode("utf-8", "replace")) for p in payloads[1:]
     ]
+
+
+@pytest.mark.parametrize("block", [1, 2, 5, 3600])
+def test_consecutive_runs_cross_block_borders(spark, block):
+    from streamlens.operators.windows import consecutive_runs
+
+    idx = [0, 1, 2, 3, 4, 5, 6, 9, 10, 14, 20, 21, 22, 23, 24, 25, 26, 27, 28, 29, 30]
+    df = spark.createDataFrame([(i, i * 10) for i in idx], "i BIGINT, v BIGINT")
+    got = sorted(tuple(r) for r in consecutive_runs(df, "i", "v", block).collect())
+    assert got == [(0, 6, 7, 60), (9, 10, 2, 100), (14, 14, 1, 140), (20, 30, 11, 300)]
