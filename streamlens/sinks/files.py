@@ -40,6 +40,18 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
     return reader.option("basePath", root).parquet(root)
 
 
+def existing_folders(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The given folders that exist, checked through the folder's own Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        if path.getFileSystem(conf).exists(path):
+            found.append(p)
+    return found
+
+
 def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """From a change log, the rows of each key written by the newest batch that touched the key.
 

@@ -40,15 +40,18 @@ def run_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed Parquet table read as a stream, picking up new files as they land.
 
-    A table that is a folder of files is streamed directly; a table that is a
-    single file is streamed from its parent folder through a file-name filter.
+    A table that is a folder of files is streamed directly. A table that is a
+    single file is streamed from its parent folder through a file-name filter
+    and spread round-robin over the task slots: one file of few row groups
+    would otherwise feed the per-line work (the log grammar) to one task.
     """
     path = table_path(data_dir, table)
     reader = spark.readStream.schema(schemas.TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.startswith(("/", "file:")) and os.path.isfile(path.removeprefix("file:")):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+        single = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+        return single.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 

@@ -11,7 +11,8 @@ Sliding windows
 A 300 s window sliding every second would make ``window()`` copy each row into
 300 windows of state. Instead, the query keeps one count per (key, one-slide
 pane) in an update-mode aggregation with a watermark. Each micro-batch appends
-its updated panes to a pane log and re-slides only the window ends those panes
+its updated panes to a pane log (laid out by pane hour, so a batch reads only
+the hours it needs, however long the stream has run) and re-slides only the window ends those panes
 feed (``pane_segments`` and ``expand_segments`` with an end range, pruned to
 the top k when ranking), writing the published rows for exactly those windows. A window's final rows are those of the newest
 batch that touched it, so open windows at the end of input are included.
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.windows import epoch_bucket, expand_segments, pane_segments, prune_below_top_k, top_k_per_group
-from ..sinks.files import batch_folder, latest_per_key, read_batches, write_batch
+from ..sinks.files import existing_folders, latest_per_key, read_batches, write_batch
 from .runner import start
 
 log = logging.getLogger(__name__)
@@ -111,15 +112,27 @@ def start_sliding(
     )
     pane_log = f"{output}/panes"
     result_log = f"{output}/windows"
+    panes_per_hour = max(1, 3600 // slide_seconds)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, pane_log, batch_id)
-        bounds = spark.read.parquet(batch_folder(pane_log, batch_id)).agg(F.min("pane"), F.max("pane")).first()
-        if bounds is None or bounds[0] is None:
-            return
+        batch = batch.persist()
+        try:
+            bounds = batch.agg(F.min("pane"), F.max("pane")).first()
+            if bounds is None or bounds[0] is None:
+                return
+            (batch.withColumn("pane_hour", F.floor(F.col("pane") / panes_per_hour))
+             .withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("pane_hour", "batch_id").parquet(pane_log))
+        finally:
+            batch.unpersist()
         lo, hi = int(bounds[0]), int(bounds[1])
-        needed = read_batches(spark, pane_log).where(F.col("pane").between(lo + 1 - span, hi + span - 1))
+        first, last = lo + 1 - span, hi + span - 1
+        hours = range(first // panes_per_hour, last // panes_per_hour + 1)
+        folders = existing_folders(spark, [f"{pane_log}/pane_hour={h}" for h in hours])
+        needed = (spark.read.option("basePath", pane_log).parquet(*folders)
+                  .where(F.col("pane").between(first, last)).drop("pane_hour"))
         current = latest_per_key(needed, [*keys, "pane"]).drop("batch_id")
         segments = pane_segments(current, keys, list(measures), window_seconds, slide_seconds)
         if prune_to_top_k:
