@@ -98,35 +98,26 @@ def test_read_log_topic_decodes_like_python(spark, sf001):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_land_posts_keeps_one_earliest_copy(spark, request, folder):
+    import pandas as pd
+
+    def micros(v):
+        return None if v is None or v is pd.NaT else pd.Timestamp(v).value // 1000
+
+    def record(post_id, ts, created_at, user_id, text, tags, lang):
+        tags = None if tags is None else tuple(tags)
+        return (post_id, micros(ts), micros(created_at), user_id, text, tags, lang)
+
     data_dir = request.getfixturevalue(folder)
     cols = ["post_id", "ts", "created_at", "user_id", "text", "hashtag_entities", "lang"]
-    rows = pq.read_table(f"{data_dir}/posts.parquet", columns=cols).to_pylist()
+    rows = [record(*(r[c] for c in cols)) for r in pq.read_table(f"{data_dir}/posts.parquet", columns=cols).to_pylist()]
     earliest = {}
     for r in rows:
-        earliest[r["post_id"]] = min(earliest.get(r["post_id"], r["ts"]), r["ts"])
+        earliest[r[0]] = min(earliest.get(r[0], r[1]), r[1])
     allowed = collections.defaultdict(set)
     for r in rows:
-        if r["ts"] == earliest[r["post_id"]]:
-            allowed[r["post_id"]].add(tuple(tuple(v) if isinstance(v, list) else v for v in r.values()))
-    got = jobs.land_posts(spark, data_dir).toPandas()
-    assert len(got) == len(earliest) == got["post_id"].nunique()
-    for rec in got.to_dict("records"):
-        key = tuple(
-            tuple(v) if hasattr(v, "__len__") and not isinstance(v, str) else (None if v != v else v)
-            for v in rec.values()
-        )
-        candidates = allowed[rec["post_id"]]
-        assert any(_same_copy(key, c) for c in candidates), rec
-
-
-def _same_copy(got: tuple, want: tuple) -> bool:
-    import pandas as pd
-
-    for g, w in zip(got, want):
-        if isinstance(w, type(pd.Timestamp.now().to_pydatetime())):
-            g = pd.Timestamp(g).tz_localize("UTC") if pd.Timestamp(g).tzinfo is None else pd.Timestamp(g)
-            if g != pd.Timestamp(w):
-                return False
-        elif g != w and not (g is None and w is None):
-            return False
-    return True
+        if r[1] == earliest[r[0]]:
+            allowed[r[0]].add(r)
+    got = [record(*(r[c] for c in cols)) for r in jobs.land_posts(spark, data_dir).collect()]
+    assert len(got) == len(earliest) == len({r[0] for r in got})
+    for r in got:
+        assert r in allowed[r[0]], r
