@@ -216,12 +216,16 @@ def stream_error_alarm(spark: SparkSession, data_dir: str, min_events: int = 100
 # ---- keyed table ------------------------------------------------------------------------------------------------
 
 def start_load_access_table(records: DataFrame, output: str, checkpoint: str, topic: str = "logs",
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, store_format: str | None = None,
+                            store_options: dict[str, str] | None = None) -> StreamingQuery:
     """Upsert each micro-batch of topic records into the address-keyed access table.
 
     A batch contributes only its latest record per address; batches land in a
     change log keyed by batch id, so a replayed batch replaces itself, and the
     table is the latest row per address by (timestamp, partition, offset).
+    With ``store_format`` (for example a key-value store's Spark connector and
+    its keyspace and table options), the batch's rows are also written there;
+    such stores upsert on their primary key, so a replay rewrites the same rows.
     """
     rows = logs.access_rows(ingest.topic_lines(records, topic), keep=("ts", "partition", "offset"))
 
@@ -231,8 +235,11 @@ def start_load_access_table(records: DataFrame, output: str, checkpoint: str, to
                      F.struct("ts", "partition", "offset")).alias("r")
         ).select("ip", "r.*")
         write_batch(latest, output, batch_id)
-        written = batch.sparkSession.read.parquet(f"{output}/batch_id={batch_id}").count()
-        log.info("batch %s: %s access rows upserted", batch_id, written)
+        written = batch.sparkSession.read.parquet(f"{output}/batch_id={batch_id}")
+        if store_format:
+            (written.select("ip", "url", "status", "user_agent").write.format(store_format)
+             .options(**(store_options or {})).mode("append").save())
+        log.info("batch %s: %s access rows upserted", batch_id, written.count())
 
     return start(rows.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
