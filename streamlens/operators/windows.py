@@ -267,7 +267,9 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str], blo
     running sums are computed in parallel and offset by the blocks before it.
     Output columns are named ``total_<value>``.
     """
-    blocked = df.withColumn("_block", epoch_bucket(F.col(order_col), block_seconds))
+    # A non-nullable block index: the join below then infers no null filter on one
+    # side only, so both branches keep one plan and share its shuffle.
+    blocked = df.withColumn("_block", F.coalesce(epoch_bucket(F.col(order_col), block_seconds), F.lit(0).cast("bigint")))
     per_block = blocked.groupBy("_block").agg(*[F.sum(v).alias(v) for v in value_cols])
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.select(
