@@ -31,7 +31,7 @@ from pyspark.sql import SparkSession
 from . import jobs
 from .plans import logs, posts
 from .sinks.topic import publish, write_messages
-from .sources.tables import log_lines, read_table
+from .sources.tables import kafka_stream, log_lines, read_table
 
 log = logging.getLogger("streamlens")
 
@@ -82,8 +82,7 @@ def run_stream(spark: SparkSession, name: str, args) -> None:
                                       prune_to_top_k=10)
     elif name == "load_access_table":
         if args.kafka_bootstrap:
-            source = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", args.kafka_bootstrap)
-                      .option("subscribe", "logs").option("startingOffsets", "earliest").load())
+            source = kafka_stream(spark, args.kafka_bootstrap, "logs")
         else:
             source = table_stream(spark, args.data_dir, "log_records")
         query = sj.start_load_access_table(source, args.output, args.checkpoint,
@@ -91,6 +90,11 @@ def run_stream(spark: SparkSession, name: str, args) -> None:
     elif name == "archive_posts":
         source = table_stream(spark, args.data_dir, "posts")
         query = sj.start_archive_posts(source, args.output, args.checkpoint, trigger=trigger)
+    elif name == "preview_posts":
+        from .sinks.console import start_console
+
+        source = table_stream(spark, args.data_dir, "posts")
+        query = start_console(source.select("ts", "post_id", "text"), args.checkpoint, 10, trigger=trigger)
     else:
         raise SystemExit(f"no live form of {name!r} in the command line; use streamlens.streaming")
     query.awaitTermination()

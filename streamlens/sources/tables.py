@@ -83,3 +83,20 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str = "log
         .option("startingOffsets", starting_offsets)
         .load()
     )
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "logs",
+                 starting_offsets: str = "earliest", min_partitions: int | None = None) -> DataFrame:
+    """A live Kafka topic in the topic record schema; offsets are tracked in the query's checkpoint.
+
+    ``min_partitions`` splits busy topic partitions over more tasks without a shuffle.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
+    return reader.load()

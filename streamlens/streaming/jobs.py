@@ -301,13 +301,15 @@ def stream_preview_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_archive_posts(stream: DataFrame, output: str, checkpoint: str, batch_seconds: int = 1, cap: int = 1000,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Archive posts one folder per arrival second until more than ``cap`` posts are saved.
 
     A durable ledger (rows per second per micro-batch) carries the running total
     across restarts. Each micro-batch keeps the seconds whose total before them
     is at most ``cap``, writes their texts under ``archive/batch_ms=<epoch ms>``
     and records them in the ledger; once the cap is passed the query stops.
+    ``fmt="text"`` writes plain text files (a text with a newline then spans
+    several lines); Parquet keeps every text whole.
     """
     ledger_root = f"{output}/ledger"
     archive_root = f"{output}/archive"
@@ -329,7 +331,7 @@ def start_archive_posts(stream: DataFrame, output: str, checkpoint: str, batch_s
             kept_now.select(F.col("batch_start").alias("_bs")),
             bucket_start(F.col("ts"), batch_seconds) == F.col("_bs"), "left_semi",
         ).select((epoch_bucket(F.col("ts"), batch_seconds) * (batch_seconds * 1000)).alias("batch_ms"), "text")
-        write_batch(texts, archive_root, batch_id, fmt="parquet", partition_by=("batch_ms",))
+        write_batch(texts, archive_root, batch_id, fmt=fmt, partition_by=("batch_ms",))
 
     return start(stream.writeStream.foreachBatch(emit), checkpoint, trigger)
 

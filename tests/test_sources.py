@@ -34,3 +34,19 @@ def test_posts_json_stream(spark, sf001, scratch_dir):
              .option("checkpointLocation", f"{scratch_dir}/ck").trigger(availableNow=True).start())
     query.awaitTermination()
     same(spark.read.parquet(f"{scratch_dir}/out"), posts)
+
+
+def test_console_preview_and_text_archive_run(spark, sf001, scratch_dir):
+    from streamlens.sinks.console import start_console
+    from streamlens.streaming import jobs as live
+    from streamlens.streaming.runner import drain, table_stream
+
+    stream = table_stream(spark, sf001, "posts")
+    drain(start_console(stream.select("ts", "post_id", "text"), f"{scratch_dir}/ck1", 10,
+                        trigger={"availableNow": True}))
+    out = f"{scratch_dir}/archive"
+    drain(live.start_archive_posts(table_stream(spark, sf001, "posts"), out, f"{scratch_dir}/ck2", cap=100,
+                                   trigger={"availableNow": True}, fmt="text"))
+    kept = live.read_archive_ledger(spark, out)
+    assert kept.agg(F.max("running_total")).first()[0] > 100
+    assert spark.read.text(f"{out}/archive").count() >= kept.agg(F.sum("rows")).first()[0]
