@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import decode_utf8
-from ..operators.windows import latest_per_key
-from .logs import access_rows, top_urls
+from ..functions.logline import url_for_policy
+from ..operators.windows import latest_per_key, ranked_sliding_counts
+from .logs import access_rows, classify_lines, top_urls
 
 
 def read_log_topic(records: DataFrame) -> DataFrame:
@@ -45,11 +46,21 @@ def normalize_records(records: DataFrame) -> DataFrame:
     return records.select("partition_key", "sequence_number", "arrival_time", "data")
 
 
-def kinesis_top_urls(records: DataFrame, **kwargs) -> DataFrame:
-    """Top URLs over sharded-stream records, each (shard, sequence number) counted once."""
-    once = records.dropDuplicates(["shard_id", "sequence_number"])
-    lines = once.select(F.col("arrival_time").alias("ts"), decode_utf8(F.col("data")).alias("value"))
-    return top_urls(lines, policy="strict", **kwargs)
+def kinesis_top_urls(records: DataFrame, window_seconds: int = 300, slide_seconds: int = 1,
+                     k: int = 10) -> DataFrame:
+    """Top URLs over sharded-stream records, each (shard, sequence number) counted once.
+
+    Redelivered copies are identical, so each record is first reduced to its
+    key, arrival time and URL (a narrow step), and only those small rows are
+    shuffled to drop the copies, not the payloads.
+    """
+    lines = records.select("shard_id", "sequence_number", F.col("arrival_time").alias("ts"),
+                           decode_utf8(F.col("data")).alias("value"))
+    c = classify_lines(lines, keep=("shard_id", "sequence_number"))
+    urls = c.select("shard_id", "sequence_number", F.col("_clock").alias("ts"),
+                    url_for_policy(F.col("matched"), F.col("request"), "strict").alias("url"))
+    once = urls.dropDuplicates(["shard_id", "sequence_number"]).where(F.col("url").isNotNull())
+    return ranked_sliding_counts(once.select("ts", "url"), "ts", "url", window_seconds, slide_seconds, k)
 
 
 def append_access_log(records: DataFrame, topic: str = "logs") -> DataFrame:
