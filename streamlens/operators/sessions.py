@@ -3,15 +3,18 @@
 A session of a key is a maximal run of its rows, in ``(time, order)`` order,
 where no step between neighbours is longer than the gap. The usual plan,
 ``lag`` over ``Window.partitionBy(key)``, sends all rows of a key to one task;
-a crawler address or the shared key of unparseable lines would then run in a
-single task however many executors there are.
+a crawler address, a retry storm from one gateway or the shared key of
+unparseable lines would then run in a single task however many executors
+there are.
 
-Here each key's timeline is cut into fixed time buckets. Sessions are first
-built inside each (key, bucket) in parallel and reduced to a small summary:
-bounds, row count and the first ``max_clicks`` clicks. Summaries are then
-merged in time order per key with the same gap rule. A key holds at most one
-summary row per bucket in the second pass, so its size is bounded by the time
-span, not by the key's traffic. The result does not depend on the bucket size.
+Here each key's timeline is cut into buckets no longer than the gap. All rows
+of a bucket lie closer together than the gap, so each (key, bucket) is one
+piece of one session, and the first pass needs no ordering at all: bounds and
+counts are partial aggregates, and the first ``max_clicks`` clicks come from a
+``row_number`` limit that Spark applies inside each task before the shuffle.
+Pieces are then merged in time order per key with the gap rule; a key has at
+most one piece per bucket, so that pass is bounded by the time span, not by
+the key's traffic. The result does not depend on the bucket size.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .windows import epoch_bucket
+from .windows import epoch_bucket, top_k_per_group
 
 _MICROS = 1_000_000
 
@@ -32,7 +35,7 @@ def gap_sessions(
     click_col: str,
     gap_seconds: int = 1800,
     max_clicks: int = 10,
-    bucket_seconds: int = 3600,
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """Sessions per key: ``key, session_start, last_seen, session_length, clickstream``.
 
@@ -40,8 +43,12 @@ def gap_sessions(
     ``gap_seconds`` after the previous one (a step of exactly the gap
     continues). ``session_length`` counts rows; ``clickstream`` holds
     ``click_col`` of the first ``max_clicks`` rows in order, repeats kept.
-    A null key is one key.
+    A null key is one key. ``bucket_seconds`` (default: the gap) must not
+    exceed the gap.
     """
+    bucket_seconds = bucket_seconds or gap_seconds
+    if bucket_seconds > gap_seconds:
+        raise ValueError("buckets must not be longer than the gap")
     gap = F.lit(gap_seconds * _MICROS)
     rows = df.select(
         F.col(key_col).alias("_key"),
@@ -51,27 +58,23 @@ def gap_sessions(
         epoch_bucket(F.col(time_col), bucket_seconds).alias("_bucket"),
     )
 
-    # Pass 1: sessions inside each (key, bucket).
-    w = Window.partitionBy("_key", "_bucket").orderBy("_t", "_o")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("_t").over(w)
-    starts = F.when(prev.isNull() | (F.unix_micros(F.col("_t")) - F.unix_micros(prev) > gap), F.row_number().over(w))
-    marked = rows.withColumn("_rn", F.row_number().over(w)).withColumn("_start", starts)
-    marked = marked.withColumn("_sid", F.max("_start").over(upto))
-    local = marked.groupBy("_key", "_bucket", "_sid").agg(
-        F.min("_t").alias("first_t"),
-        F.max("_t").alias("last_t"),
-        F.count(F.lit(1)).alias("n"),
-        F.array_sort(
-            F.collect_list(F.when(F.col("_rn") - F.col("_sid") < max_clicks, F.struct(F.col("_rn"), F.col("_click"))))
-        ).alias("clicks"),
+    # Pass 1: one session piece per (key, bucket), from partial aggregates only.
+    bounds = rows.groupBy("_key", "_bucket").agg(
+        F.min("_t").alias("first_t"), F.max("_t").alias("last_t"), F.count(F.lit(1)).alias("n")
+    )
+    firsts = top_k_per_group(rows, ["_key", "_bucket"], [F.col("_t"), F.col("_o")], max_clicks, "_r")
+    clicks = firsts.groupBy(F.col("_key").alias("_ck"), F.col("_bucket").alias("_cb")).agg(
+        F.array_sort(F.collect_list(F.struct("_r", "_click"))).alias("clicks")
     )
+    pieces = bounds.join(
+        clicks, F.col("_key").eqNullSafe(F.col("_ck")) & (F.col("_bucket") == F.col("_cb"))
+    ).drop("_ck", "_cb")
 
-    # Pass 2: merge neighbouring summaries of a key across bucket borders.
+    # Pass 2: merge neighbouring pieces of a key with the gap rule.
     w2 = Window.partitionBy("_key").orderBy("first_t", "_bucket")
     prev_last = F.lag("last_t").over(w2)
     new = prev_last.isNull() | (F.unix_micros(F.col("first_t")) - F.unix_micros(prev_last) > gap)
-    merged = local.withColumn("_gsid", F.sum(new.cast("int")).over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = pieces.withColumn("_gsid", F.sum(new.cast("int")).over(w2.rowsBetween(Window.unboundedPreceding, 0)))
     w3 = Window.partitionBy("_key", "_gsid").orderBy("first_t").rowsBetween(Window.unboundedPreceding, -1)
     merged = merged.withColumn("_before", F.coalesce(F.sum("n").over(w3), F.lit(0)))
     sessions = merged.groupBy("_key", "_gsid").agg(

@@ -118,7 +118,7 @@ def test_session_gap_of_exactly_thirty_minutes_continues(spark):
     assert got == [("10.0.0.8", 1), ("10.0.0.8", 2), ("error", 1)]
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 7, 60, 3600, 10 ** 7])
+@pytest.mark.parametrize("bucket_seconds", [1, 7, 60, 900, 1799, 1800])
 def test_sessions_do_not_depend_on_bucket_size(spark, bucket_seconds):
     times = [0, 5, 59, 61, 200, 2100, 2101, 4000, 4001, 4002, 9000, 9001, 9002, 9003]
     rows = [(k, i, T0 + dt.timedelta(seconds=t), f"/{i}") for k in ("a", None) for i, t in enumerate(times)]
@@ -130,6 +130,12 @@ def test_sessions_do_not_depend_on_bucket_size(spark, bucket_seconds):
     assert result == sorted(want)
 
 
+def test_session_buckets_longer_than_the_gap_are_refused(spark):
+    df = spark.createDataFrame([("a", 0, T0, "/")], "key STRING, seq BIGINT, ts TIMESTAMP, url STRING")
+    with pytest.raises(ValueError):
+        gap_sessions(df, "key", "ts", "seq", "url", gap_seconds=1800, bucket_seconds=3600)
+
+
 def test_hashtag_rules(spark):
     df = spark.createDataFrame([Row(ts=T0, text="#a #A #a, # ##a x#y #a", hashtag_entities=["a"])],
                                "ts TIMESTAMP, text STRING, hashtag_entities ARRAY<STRING>")
