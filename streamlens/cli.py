@@ -60,9 +60,18 @@ def _params(func, pairs: list[str]) -> dict:
 
 
 def batch_jobs() -> dict:
-    """All batch jobs by name."""
-    return {n: f for n, f in inspect.getmembers(jobs, inspect.isfunction)
-            if f.__module__ == jobs.__name__ and not n.startswith("_")}
+    """All jobs taking ``(spark, data_dir)`` by name: the stream jobs that drain what has landed
+    (``stream_*``, ``batch_sql``) and the batch jobs, which win where both forms share a name."""
+    from .streaming import jobs as stream_jobs
+
+    found = {}
+    for module in (stream_jobs, jobs):
+        for n, f in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(f).parameters)
+            if f.__module__ == module.__name__ and not n.startswith(("_", "start_", "read_")) \
+                    and params[:2] == ["spark", "data_dir"]:
+                found[n] = f
+    return found
 
 
 def run_stream(spark: SparkSession, name: str, args) -> None:
