@@ -89,8 +89,10 @@ def session_updater(gap_seconds: int = 1800, max_clicks: int = 10):
             } for s in group]
 
         out = rows(closed, "closed") + rows(still_open, "open")
-        out.append({"ip": ip, "session_start": None, "last_seen": None, "session_length": None,
-                    "clickstream": None, "kind": "snapshot"})
+        # The marker carries placeholder values; readers tell it apart by its kind.
+        epoch = pd.Timestamp(0, unit="us", tz="UTC")
+        out.append({"ip": ip, "session_start": epoch, "last_seen": epoch, "session_length": 0,
+                    "clickstream": [], "kind": "snapshot"})
         yield pd.DataFrame(out, columns=["ip", "session_start", "last_seen", "session_length", "clickstream", "kind"])
 
     return update
