@@ -153,3 +153,25 @@ def status_class(matched: Column, status: Column) -> Column:
         .when(matched & status.between(500, 599), F.lit("FAILURE"))
         .otherwise(F.lit("OTHER"))
     )
+
+
+# Agents that declare themselves automated: "bot", "crawl" or "spider" in any letter
+# case (spelled out so every regex engine agrees on the letters), or a "+http" info link.
+DECLARED_CRAWLER_PATTERN = r"[Bb][Oo][Tt]|[Cc][Rr][Aa][Ww][Ll]|[Ss][Pp][Ii][Dd][Ee][Rr]|\+https?://"
+
+# Host of an absolute referrer URL: the part after "scheme://" up to a path, query, fragment or port.
+REFERRER_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:]+)"
+
+# Host given to lines without a usable referrer ("-", empty, or not an absolute URL).
+NO_REFERRER = "-"
+
+
+def declared_crawler(agent: Column) -> Column:
+    """True when the user agent says it is a crawler (false for a null agent)."""
+    return F.coalesce(agent.rlike(DECLARED_CRAWLER_PATTERN), F.lit(False))
+
+
+def referrer_host(referrer: Column) -> Column:
+    """The referring site's host as written, or ``NO_REFERRER`` when there is none."""
+    host = F.regexp_extract(referrer, REFERRER_HOST_PATTERN, 1)
+    return F.coalesce(F.nullif(host, F.lit("")), F.lit(NO_REFERRER))

@@ -143,6 +143,16 @@ def top_ips_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.top_ips_by_window(_lines(spark, data_dir))
 
 
+def referrer_flows_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten busiest (referring host, URL) pairs per sliding window."""
+    return logs.referrer_flows_by_window(_lines(spark, data_dir))
+
+
+def crawler_share_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival hour, the busiest address's and declared crawlers' share of lines."""
+    return logs.crawler_share_by_hour(_lines(spark, data_dir))
+
+
 def top_agents_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most frequent user agents per sliding window."""
     return logs.top_agents_by_window(_lines(spark, data_dir))

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from ..functions.logline import (
     POLICIES,
     SENTINEL,
+    declared_crawler,
     log_date,
     log_match,
     matches_grammar,
+    referrer_host,
     status_class,
     url_for_policy,
 )
@@ -322,6 +324,55 @@ def top_agents_by_window(lines: DataFrame, window_seconds: int = 300, slide_seco
                                  slide_seconds, k)
 
 
+def referrer_flows_by_window(lines: DataFrame, window_seconds: int = 300, slide_seconds: int = 1,
+                             k: int = 10) -> DataFrame:
+    """Ten busiest (referring host, URL) pairs per sliding window: ``window_end, referrer_host, url, hits, rank``.
+
+    Shows where the traffic of a spike comes from. Lines without a usable
+    referrer count under ``-``. The pair travels as one struct key, so the
+    pane counts, pruning and ranking of ``ranked_sliding_counts`` apply as for
+    a single column; ties are broken by host, then URL.
+    """
+    u = _strict_urls(lines).select(
+        F.col("_clock").alias("ts"),
+        F.struct(referrer_host(F.col("referrer")).alias("referrer_host"), F.col("url").alias("url")).alias("flow"),
+    )
+    ranked = ranked_sliding_counts(u, "ts", "flow", window_seconds, slide_seconds, k)
+    return ranked.select("window_end", "flow.referrer_host", "flow.url", "hits", "rank")
+
+
+def crawler_share_by_hour(lines: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Per arrival hour, how much of the traffic is one address and how much declared crawlers.
+
+    Returns ``window_start, lines, top_ip, top_ip_lines, top_ip_share,
+    crawler_lines, crawler_share`` over the matched lines of the hour. The
+    busiest address is the one with most lines (null addresses never qualify;
+    ties go to the smallest address). Lines are first counted per (hour,
+    address), a partial aggregate that folds a hot address map-side; the
+    per-hour step then sees one row per address.
+    """
+    c = classify_lines(lines).where("matched")
+    per_ip = c.groupBy(bucket_start(F.col("_clock"), window_seconds).alias("window_start"), "ip").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(declared_crawler(F.col("agent"))).alias("crawler_n"),
+    )
+    # Smallest (-lines, address) = most lines, then the smallest address.
+    best = F.min(F.when(F.col("ip").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("ip").alias("ip"))))
+    hourly = per_ip.groupBy("window_start").agg(
+        F.sum("n").alias("lines"), F.sum("crawler_n").alias("crawler_lines"), best.alias("_best")
+    )
+    total = F.col("lines").cast("double")
+    return hourly.select(
+        "window_start",
+        "lines",
+        F.col("_best.ip").alias("top_ip"),
+        F.coalesce(-F.col("_best.neg"), F.lit(0)).cast("bigint").alias("top_ip_lines"),
+        (F.coalesce(-F.col("_best.neg"), F.lit(0)) / total).alias("top_ip_share"),
+        F.col("crawler_lines").cast("bigint").alias("crawler_lines"),
+        (F.col("crawler_lines") / total).alias("crawler_share"),
+    )
+
+
 def approx_top_urls(lines: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Heavy-hitter URLs in one pass with bounded memory and count error ``error * N``."""
     return heavy_hitters(_strict_urls(lines).select("url"), "url", support, error)

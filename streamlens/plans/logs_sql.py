@@ -8,7 +8,7 @@ plans. Time buckets use epoch arithmetic, so no time-zone setting is needed.
 
 from __future__ import annotations
 
-from ..functions.logline import LOG_PATTERN
+from ..functions.logline import DECLARED_CRAWLER_PATTERN, LOG_PATTERN, REFERRER_HOST_PATTERN
 
 _PAT = f"'{LOG_PATTERN}'"
 _GROUPS = "['ip', 'client', 'usr', 'date', 'request', 'status', 'bytes', 'referrer', 'agent']"
@@ -214,6 +214,40 @@ WITH c AS ({_classified("access_lines")}),
 {_sliding_top("SELECT ts, agent FROM c WHERE matched", "agent")}
 """
 
+REFERRER_FLOWS_BY_WINDOW_SQL = f"""
+WITH c AS ({_classified("access_lines")}),
+flows AS (
+  SELECT ts, coalesce(nullif(regexp_extract(referrer, '{REFERRER_HOST_PATTERN}', 1), ''), '-') AS host,
+         tok[2] AS url
+  FROM c WHERE matched AND len(tok) = 3
+),
+ends AS (
+  SELECT host, url, unnest(range(epoch_us(ts) // 1000000 + 1, epoch_us(ts) // 1000000 + 301)) AS e FROM flows
+),
+counted AS (SELECT e, host, url, count(*) AS hits FROM ends GROUP BY e, host, url),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY hits DESC, host ASC, url ASC) AS rnk FROM counted)
+SELECT to_timestamp(e) AS window_end, host AS referrer_host, url, hits, CAST(rnk AS INTEGER) AS rank
+FROM ranked WHERE rnk <= 10
+"""
+
+CRAWLER_SHARE_BY_HOUR_SQL = f"""
+WITH c AS ({_classified("access_lines")}),
+m AS (
+  SELECT (epoch_us(ts) // 3600000000) * 3600 AS h, ip,
+         coalesce(regexp_matches(agent, '{DECLARED_CRAWLER_PATTERN}'), false) AS crawler
+  FROM c WHERE matched
+),
+per_ip AS (SELECT h, ip, count(*) AS n FROM m WHERE ip IS NOT NULL GROUP BY h, ip),
+best AS (
+  SELECT h, ip, n FROM (SELECT *, row_number() OVER (PARTITION BY h ORDER BY n DESC, ip ASC) AS r FROM per_ip)
+  WHERE r = 1
+),
+hourly AS (SELECT h, count(*) AS lines, count(*) FILTER (WHERE crawler) AS crawler_lines FROM m GROUP BY h)
+SELECT to_timestamp(hourly.h) AS window_start, lines, best.ip AS top_ip, coalesce(best.n, 0) AS top_ip_lines,
+       coalesce(best.n, 0) / lines AS top_ip_share, crawler_lines, crawler_lines / lines AS crawler_share
+FROM hourly LEFT JOIN best ON hourly.h = best.h
+"""
+
 SAMPLE_ACCESS_LINES_SQL = """
 SELECT seq, ts, value FROM access_lines
 WHERE ('0x' || substr(md5(CAST(seq AS VARCHAR)), 1, 8))::UBIGINT < 0.01 * 4294967296

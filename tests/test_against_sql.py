@@ -27,6 +27,8 @@ CASES = {
     "error_urls_by_window": (jobs.error_urls_by_window, logs_sql.ERROR_URLS_BY_WINDOW_SQL),
     "top_ips_by_window": (jobs.top_ips_by_window, logs_sql.TOP_IPS_BY_WINDOW_SQL),
     "top_agents_by_window": (jobs.top_agents_by_window, logs_sql.TOP_AGENTS_BY_WINDOW_SQL),
+    "referrer_flows_by_window": (jobs.referrer_flows_by_window, logs_sql.REFERRER_FLOWS_BY_WINDOW_SQL),
+    "crawler_share_by_hour": (jobs.crawler_share_by_hour, logs_sql.CRAWLER_SHARE_BY_HOUR_SQL),
     "sample_access_lines": (jobs.sample_access_lines, logs_sql.SAMPLE_ACCESS_LINES_SQL),
     "publish_lines": (jobs.publish_lines, logs_sql.PUBLISH_LINES_SQL),
     "sessionize": (jobs.sessionize, sessions_sql.SESSIONIZE_SQL),
