@@ -200,3 +200,32 @@ def test_consecutive_runs_cross_block_borders(spark, block):
     df = spark.createDataFrame([(i, i * 10) for i in idx], "i BIGINT, v BIGINT")
     got = sorted(tuple(r) for r in consecutive_runs(df, "i", "v", block).collect())
     assert got == [(0, 6, 7, 60), (9, 10, 2, 100), (14, 14, 1, 140), (20, 30, 11, 300)]
+
+
+def test_crawler_share_ties_null_addresses_and_agents(spark):
+    crawler = ' "-" "ExampleBot/2.1"'
+    linked = ' "-" "Mozilla/5.0 (compatible; Lark/1.0; +http://lark.example)"'
+    first_hour = [line(ip="10.0.0.9"), line(ip="10.0.0.2", tail=crawler), line(ip="10.0.0.9"),
+                  line(ip="10.0.0.2", tail=linked), line(ip=""), line(ip=""), line(ip=""), "not a log line"]
+    df = lines_df(spark, first_hour).unionByName(
+        lines_df(spark, [line(ip=""), line(ip="", tail=' "-" "SPIDER"')], start=T0 + dt.timedelta(hours=1)))
+    got = {r.window_start.astimezone(dt.timezone.utc): r for r in logs.crawler_share_by_hour(df).collect()}
+    first = got[T0]
+    # Two addresses tie at two lines; the smaller one wins. Null addresses never qualify.
+    assert (first.lines, first.top_ip, first.top_ip_lines, first.crawler_lines) == (7, "10.0.0.2", 2, 2)
+    assert first.top_ip_share == pytest.approx(2 / 7) and first.crawler_share == pytest.approx(2 / 7)
+    second = got[T0 + dt.timedelta(hours=1)]
+    assert (second.lines, second.top_ip, second.top_ip_lines, second.crawler_lines) == (2, None, 0, 1)
+
+
+def test_referrer_flows_group_by_host_and_keep_direct_traffic(spark):
+    # Ties go to the smaller host, and "-" (no usable referrer) sorts before letters.
+    search = ' "https://search.example.org/?q=a" "agent/1"'
+    search_other = ' "HTTPS://search.example.org:8443/x" "agent/1"'
+    values = [line(tail=search), line(tail=search_other), line(tail=' "-" "agent/1"'),
+              line(tail=' "not a url" "agent/1"'), line(request="GET /b HTTP/1.1", tail=search)]
+    got = logs.referrer_flows_by_window(lines_df(spark, values, step=0), k=3)
+    first = got.where(F.col("window_end") == F.lit(T0 + dt.timedelta(seconds=1))).orderBy("rank").collect()
+    assert [(r.referrer_host, r.url, r.hits, r.rank) for r in first] == [
+        ("-", "/a", 2, 1), ("search.example.org", "/a", 2, 2), ("search.example.org", "/b", 1, 3)]
+    assert got.select("window_end").distinct().count() == 300
