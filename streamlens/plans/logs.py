@@ -333,12 +333,16 @@ def referrer_flows_by_window(lines: DataFrame, window_seconds: int = 300, slide_
     pane counts, pruning and ranking of ``ranked_sliding_counts`` apply as for
     a single column; ties are broken by host, then URL.
     """
-    u = _strict_urls(lines).select(
+    ranked = ranked_sliding_counts(referrer_flow_rows(lines), "ts", "flow", window_seconds, slide_seconds, k)
+    return ranked.select("window_end", "flow.referrer_host", "flow.url", "hits", "rank")
+
+
+def referrer_flow_rows(lines: DataFrame) -> DataFrame:
+    """``ts, flow`` per three-token request, ``flow`` being ``struct<referrer_host, url>``."""
+    return _strict_urls(lines).select(
         F.col("_clock").alias("ts"),
         F.struct(referrer_host(F.col("referrer")).alias("referrer_host"), F.col("url").alias("url")).alias("flow"),
     )
-    ranked = ranked_sliding_counts(u, "ts", "flow", window_seconds, slide_seconds, k)
-    return ranked.select("window_end", "flow.referrer_host", "flow.url", "hits", "rank")
 
 
 def crawler_share_by_hour(lines: DataFrame, window_seconds: int = 3600) -> DataFrame:

@@ -171,6 +171,13 @@ def stream_top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sliding(spark, "top_urls", urls, "url")
 
 
+def stream_referrer_flows_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live ten busiest (referring host, URL) pairs per 300 s window sliding by 1 s."""
+    flows = logs.referrer_flow_rows(table_stream(spark, data_dir, "access_lines"))
+    ranked = _sliding(spark, "referrer_flows", flows, "flow")
+    return ranked.select("window_end", "flow.referrer_host", "flow.url", "hits", "rank")
+
+
 def stream_top_urls_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live top URLs from the logs topic; bad requests as ``[error]``."""
     lines = ingest.topic_lines(table_stream(spark, data_dir, "log_records"))

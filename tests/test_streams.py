@@ -68,6 +68,16 @@ def test_top_urls_stream_restarts(spark, sf001, tmp):
     same(streams.read_sliding(spark, out), jobs.top_urls(spark, sf001))
 
 
+def test_referrer_flows_stream_restarts(spark, sf001, tmp):
+    def start(s, o, c):
+        return streams.start_sliding(logs.referrer_flow_rows(s), "ts", ["flow"], None, streams.ranker("flow", 10),
+                                     o, c, trigger=TO_END, prune_to_top_k=10)
+
+    out = run_in_landings(spark, sf001, tmp, "access_lines", start)
+    live = streams.read_sliding(spark, out).select("window_end", "flow.referrer_host", "flow.url", "hits", "rank")
+    same(live, jobs.referrer_flows_by_window(spark, sf001))
+
+
 def test_status_by_hour_stream_restarts(spark, sf001, tmp):
     def start(s, o, c):
         agg = logs.parse_access_logs(s).groupBy(
