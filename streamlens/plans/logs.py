@@ -355,11 +355,25 @@ def crawler_share_by_hour(lines: DataFrame, window_seconds: int = 3600) -> DataF
     address), a partial aggregate that folds a hot address map-side; the
     per-hour step then sees one row per address.
     """
+    return crawler_shares(address_hour_counts(lines, window_seconds))
+
+
+def address_hour_rows(lines: DataFrame) -> DataFrame:
+    """``ts, ip, crawler`` per matched line: arrival time, address and whether the agent is a declared crawler."""
     c = classify_lines(lines).where("matched")
-    per_ip = c.groupBy(bucket_start(F.col("_clock"), window_seconds).alias("window_start"), "ip").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(declared_crawler(F.col("agent"))).alias("crawler_n"),
+    return c.select(F.col("_clock").alias("ts"), "ip", declared_crawler(F.col("agent")).alias("crawler"))
+
+
+def address_hour_counts(lines: DataFrame, window_seconds: int = 3600) -> DataFrame:
+    """Matched lines and declared-crawler lines per (arrival hour, address): ``window_start, ip, n, crawler_n``."""
+    rows = address_hour_rows(lines)
+    return rows.groupBy(bucket_start(F.col("ts"), window_seconds).alias("window_start"), "ip").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("crawler").alias("crawler_n")
     )
+
+
+def crawler_shares(per_ip: DataFrame) -> DataFrame:
+    """The per-hour step of ``crawler_share_by_hour`` over ``window_start, ip, n, crawler_n`` counts."""
     # Smallest (-lines, address) = most lines, then the smallest address.
     best = F.min(F.when(F.col("ip").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("ip").alias("ip"))))
     hourly = per_ip.groupBy("window_start").agg(

@@ -124,6 +124,28 @@ def stream_agent_counts(spark: SparkSession, data_dir: str, watermark: str = "10
     return read_updates(spark, out, ["batch_start", "agent"])
 
 
+def stream_crawler_share_by_hour(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
+    """Live per-hour share of the busiest address and of declared crawlers, by arrival hour.
+
+    The query keeps one count per (hour, address) in an update-mode aggregate and logs the counts each trigger
+    changed; the per-hour step runs over the latest counts when the result is read.
+    """
+    agg = live_address_hour_counts(table_stream(spark, data_dir, "access_lines"), watermark)
+    out, ck = run_folders(spark, "crawler_share_by_hour")
+    drain(start_updates(agg, out, ck, _TO_END))
+    return logs.crawler_shares(read_updates(spark, out, ["window_start", "ip"]))
+
+
+def live_address_hour_counts(lines: DataFrame, watermark: str = "10 minutes") -> DataFrame:
+    """Update-mode ``window_start, ip, n, crawler_n`` counts per (arrival hour, address) of a line stream."""
+    return (
+        logs.address_hour_rows(lines).withWatermark("ts", watermark)
+        .groupBy(F.window("ts", "1 hour").alias("w"), "ip")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("crawler").alias("crawler_n"))
+        .select(F.col("w.start").alias("window_start"), "ip", "n", "crawler_n")
+    )
+
+
 def stream_posts_by_account_year(spark: SparkSession, data_dir: str, watermark: str = "10 minutes",
                                  limit: int = 30) -> DataFrame:
     """Live posts per account-creation year in ten-second tumbling windows; the smallest 30 years."""

@@ -101,6 +101,15 @@ def test_agent_counts_stream_restarts(spark, sf001, tmp):
     same(streams.read_updates(spark, out, ["batch_start", "agent"]), jobs.agent_counts(spark, sf001))
 
 
+def test_crawler_share_stream_restarts(spark, sf001, tmp):
+    def start(s, o, c):
+        return streams.start_updates(sj.live_address_hour_counts(s), o, c, TO_END)
+
+    out = run_in_landings(spark, sf001, tmp, "access_lines", start)
+    live = logs.crawler_shares(streams.read_updates(spark, out, ["window_start", "ip"]))
+    same(live, jobs.crawler_share_by_hour(spark, sf001))
+
+
 def test_session_stream_restarts(spark, sf001, tmp):
     out = run_in_landings(spark, sf001, tmp, "access_lines",
                           lambda s, o, c: live_sessions.start_sessions(session_clicks(s), o, c, trigger=TO_END))
