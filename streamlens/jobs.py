@@ -263,6 +263,12 @@ def trending_hashtags(spark: SparkSession, data_dir: str, window_seconds: int =
     return posts.trending_hashtags(_posts(spark, data_dir), window_seconds, slide_seconds, k)
 
 
+def top_authors_by_window(spark: SparkSession, data_dir: str, window_seconds: int = 300, slide_seconds: int = 5,
+                          k: int = 10) -> DataFrame:
+    """Ten accounts with most posts per 300 s window sliding by 5 s."""
+    return posts.top_authors_by_window(_posts(spark, data_dir), window_seconds, slide_seconds, k)
+
+
 def top_hashtags_overall(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Twenty most used hashtags over the whole feed."""
     return posts.top_hashtags_overall(_posts(spark, data_dir), k)

@@ -96,6 +96,19 @@ def trending_hashtags(posts: DataFrame, window_seconds: int = 300, slide_seconds
     return ranked_sliding_counts(post_tags(posts), "ts", "tag", window_seconds, slide_seconds, k)
 
 
+def top_authors_by_window(posts: DataFrame, window_seconds: int = 300, slide_seconds: int = 5,
+                          k: int = 10) -> DataFrame:
+    """Ten accounts with most posts per sliding arrival window: ``window_end, user_id, posts, rank``.
+
+    Points at bot accounts and spam bursts as they happen. Every delivery
+    counts, as for hashtags; posts without an author are left out; ties go to
+    the smaller account id.
+    """
+    authored = posts.where(F.col("user_id").isNotNull()).select("ts", "user_id")
+    ranked = ranked_sliding_counts(authored, "ts", "user_id", window_seconds, slide_seconds, k)
+    return ranked.select("window_end", "user_id", F.col("hits").alias("posts"), "rank")
+
+
 def top_hashtags_overall(posts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most used hashtags over the whole feed, ties by tag."""
     counts = post_tags(posts).groupBy("tag").agg(F.count(F.lit(1)).alias("hits"))

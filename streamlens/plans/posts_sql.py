@@ -48,6 +48,16 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY hits DESC, tag A
 SELECT to_timestamp(e * 5) AS window_end, tag, hits, CAST(rnk AS INTEGER) AS rank FROM ranked WHERE rnk <= 10
 """
 
+TOP_AUTHORS_BY_WINDOW_SQL = """
+WITH ends AS (
+  SELECT user_id, unnest(range(epoch_us(ts) // 5000000 + 1, epoch_us(ts) // 5000000 + 61)) AS e
+  FROM posts WHERE user_id IS NOT NULL
+),
+counted AS (SELECT e, user_id, count(*) AS posts FROM ends GROUP BY e, user_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY posts DESC, user_id ASC) AS rnk FROM counted)
+SELECT to_timestamp(e * 5) AS window_end, user_id, posts, CAST(rnk AS INTEGER) AS rank FROM ranked WHERE rnk <= 10
+"""
+
 TOP_HASHTAGS_OVERALL_SQL = f"""
 WITH t AS ({_TAGS})
 SELECT tag, count(*) AS hits FROM t GROUP BY tag ORDER BY hits DESC, tag ASC LIMIT 20

@@ -41,6 +41,7 @@ CASES = {
     "archive_posts": (jobs.archive_posts, posts_sql.ARCHIVE_POSTS_SQL),
     "trending_hashtags": (jobs.trending_hashtags, posts_sql.TRENDING_HASHTAGS_SQL),
     "top_hashtags_overall": (jobs.top_hashtags_overall, posts_sql.TOP_HASHTAGS_OVERALL_SQL),
+    "top_authors_by_window": (jobs.top_authors_by_window, posts_sql.TOP_AUTHORS_BY_WINDOW_SQL),
     "posts_by_account_year": (jobs.posts_by_account_year, posts_sql.POSTS_BY_ACCOUNT_YEAR_SQL),
     "filter_posts": (jobs.filter_posts, posts_sql.FILTER_POSTS_SQL),
     "sample_posts": (jobs.sample_posts, posts_sql.SAMPLE_POSTS_SQL),
