@@ -68,6 +68,19 @@ def test_top_urls_stream_restarts(spark, sf001, tmp):
     same(streams.read_sliding(spark, out), jobs.top_urls(spark, sf001))
 
 
+def test_sliding_stream_reads_closed_blocks_once_the_watermark_passes(spark, sf001, tmp):
+    parts = 30
+    for part in range(parts):
+        land_in_parts(sf001, f"{tmp}/in", "access_lines", part, parts)
+    lines = table_stream(spark, f"{tmp}/in", "access_lines", max_files_per_trigger=1)
+    out, ck = f"{tmp}/out", f"{tmp}/ck"
+    drain(streams.start_sliding(logs.policy_urls(lines, "strict"), "ts", ["url"], None, streams.ranker("url", 10),
+                                out, ck, trigger=TO_END, prune_to_top_k=10))
+    closed = [d for d in os.listdir(f"{out}/closed_panes") if d.startswith("pane_block=")]
+    assert len(closed) >= 5
+    same(streams.read_sliding(spark, out), jobs.top_urls(spark, sf001))
+
+
 def test_referrer_flows_stream_restarts(spark, sf001, tmp):
     def start(s, o, c):
         return streams.start_sliding(logs.referrer_flow_rows(s), "ts", ["flow"], None, streams.ranker("flow", 10),
