@@ -229,3 +229,14 @@ def test_referrer_flows_group_by_host_and_keep_direct_traffic(spark):
     assert [(r.referrer_host, r.url, r.hits, r.rank) for r in first] == [
         ("-", "/a", 2, 1), ("search.example.org", "/a", 2, 2), ("search.example.org", "/b", 1, 3)]
     assert got.select("window_end").distinct().count() == 300
+
+
+def test_top_authors_break_ties_by_id_and_skip_posts_without_author(spark):
+    rows = [(1, T0, 7), (2, T0, 3), (3, T0, None), (4, T0 + dt.timedelta(seconds=2), 7), (4, T0, 3)]
+    df = spark.createDataFrame(rows, "post_id BIGINT, ts TIMESTAMP, user_id BIGINT")
+    got = posts.top_authors_by_window(df)
+    first = got.where(F.col("window_end") == F.lit(T0 + dt.timedelta(seconds=5))).orderBy("rank").collect()
+    # Account 3 has two deliveries (one a redelivered post, which counts), account 7 two posts: the smaller id wins.
+    assert [(r.user_id, r.posts, r.rank) for r in first] == [(3, 2, 1), (7, 2, 2)]
+    assert got.where(F.col("user_id").isNull()).count() == 0
+    assert got.select("window_end").distinct().count() == 60
