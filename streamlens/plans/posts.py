@@ -104,11 +104,15 @@ def top_authors_by_window(posts: DataFrame, window_seconds: int = 300, slide_sec
     counts, as for hashtags; posts without an author are left out; ties go to
     the smaller account id.
     """
-    authored = posts.where(F.col("user_id").isNotNull()).select("ts", "user_id")
-    ranked = ranked_sliding_counts(authored, "ts", "user_id", window_seconds, slide_seconds, k)
+    ranked = ranked_sliding_counts(authored_posts(posts), "ts", "user_id", window_seconds, slide_seconds, k)
     return ranked.select("window_end", "user_id", F.col("hits").alias("posts"), "rank")
 
 
+def authored_posts(posts: DataFrame) -> DataFrame:
+    """``ts, user_id`` of every delivered post that has an author."""
+    return posts.where(F.col("user_id").isNotNull()).select("ts", "user_id")
+
+
 def top_hashtags_overall(posts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most used hashtags over the whole feed, ties by tag."""
     counts = post_tags(posts).groupBy("tag").agg(F.count(F.lit(1)).alias("hits"))

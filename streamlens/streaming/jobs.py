@@ -219,6 +219,13 @@ def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sliding(spark, "trending_hashtags", tags, "tag", 300, 5, 10)
 
 
+def stream_top_authors_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live ten most active accounts per 300 s window sliding by 5 s."""
+    authored = posts.authored_posts(table_stream(spark, data_dir, "posts"))
+    ranked = _sliding(spark, "top_authors", authored, "user_id", 300, 5, 10)
+    return ranked.select("window_end", "user_id", F.col("hits").alias("posts"), "rank")
+
+
 def stream_error_alarm(spark: SparkSession, data_dir: str, min_events: int = 100,
                        threshold: float = 0.5) -> DataFrame:
     """Live 2xx/5xx totals and alarm state per 300 s window sliding by 1 s."""

@@ -158,6 +158,16 @@ def test_trending_hashtags_stream_restarts(spark, sf001, tmp):
     same(streams.read_sliding(spark, out), jobs.trending_hashtags(spark, sf001))
 
 
+def test_top_authors_stream_restarts(spark, sf001, tmp):
+    def start(s, o, c):
+        return streams.start_sliding(posts.authored_posts(s), "ts", ["user_id"], None,
+                                     streams.ranker("user_id", 10), o, c, 300, 5, trigger=TO_END, prune_to_top_k=10)
+
+    out = run_in_landings(spark, sf001, tmp, "posts", start)
+    live = streams.read_sliding(spark, out).select("window_end", "user_id", F.col("hits").alias("posts"), "rank")
+    same(live, jobs.top_authors_by_window(spark, sf001))
+
+
 def test_topic_stream_restarts(spark, sf001, tmp):
     out = run_in_landings(spark, sf001, tmp, "log_records",
                           lambda s, o, c: streams.start_append(ingest.append_access_log(s), o, c, TO_END))
