@@ -8,7 +8,6 @@ such folder gets a fresh temporary one, as in tests and single-machine runs.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,19 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from .. import schemas
 from ..sources.tables import table_path
-
-
-def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a temporary one only for local sessions without it."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream checkpoints and outputs")
-    local = tempfile.mkdtemp(prefix="streamlens-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir().rstrip("/")
+from ..storage import shared_root
 
 
 def run_folders(spark: SparkSession, name: str) -> tuple[str, str]:
