@@ -6,10 +6,11 @@ only texts that meet there become candidate pairs. The order is cut into
 fragments; each pair's overlap is counted fragment by fragment, as separate
 rows, and summed per pair. No task ever holds a whole long set against another.
 
-Groups of many copies do not produce all their pairs. Texts with equal sets are
-one node. The nodes meeting in a shingle are first compared with a few centres
-only; after that only nodes still in different components are compared. The
-components are the same as with all pairs compared.
+The overlap of two prefixes bounds the whole overlap, and most candidates fall there.
+Around a rare shingle all pairs are looked at. Around one that many texts share, they
+are first compared with two centres; after that only those still in different
+components are compared. The components are the same as with all pairs compared.
+Texts with equal sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SAMPLE_WINDOW = 1 << 22
 MAX_COMMON = 1 << 20
 #: Pieces a group of nodes around a common shingle is dealt into.
 SALTS = 16
+#: Nodes that share a shingle up to which all their pairs are looked at.
+SMALL_GROUP = 16
 #: Fragments of the global order.
 FRAGMENTS = 8
 
@@ -54,17 +57,17 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     common = _common_shingles(seen)
 
     held = docs.sparkSession.sparkContext.broadcast(common)
-    meetings = materialise(_meetings(texts.select("text").mapInArrow(
-        _prefixes(width, percent, held), "shingle long, salt int, digest long, n long")), "meetings")
-
+    meetings = _meetings(texts.select("text").mapInArrow(
+        _prefixes(width, percent, held), "shingle long, salt int, digest long, n long, rarity int"))
     rep = sets.where("n > 0").groupBy("digest").agg(F.min("source_key").alias("source_key"))
-    links = _links(_centre_pairs(meetings, percent), texts, rep, width, percent)
-    first = connected_components(links)
-    rest = materialise(_pairs_between(meetings, first, percent), "pairs")
-    if rest.isEmpty():
-        groups = first
-    else:
-        groups = connected_components(links.union(_links(rest, texts, rep, width, percent)))
+    pairs = _close_pairs(meetings, percent).union(_centre_pairs(meetings, percent)).distinct()
+    links = _links(materialise(pairs, "pairs"), texts, rep, width, percent)
+    groups = materialise(connected_components(links), "groups")
+    rest = materialise(_pairs_between(meetings, groups, percent), "pairs")
+    if not rest.isEmpty():
+        more = _links(rest, texts, rep, width, percent)
+        if not more.isEmpty():
+            groups = connected_components(links.union(more))
 
     marked = sets.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
         "component", F.when(F.col("n") > 0, F.coalesce("component", "digest")))
@@ -141,6 +144,9 @@ def _prefixes(width: int, percent: int, held):
             at, known = sorted_lookup(keys, every)
             level = np.zeros(len(every), np.uint64)
             level[known] = levels[at[known]] if len(keys) else 0
+            known = np.concatenate(([0], np.cumsum(level > 0)))
+            starts = np.concatenate(([0], np.cumsum(sizes)))
+            rarity = 1000 - 1000 * (known[starts[1:]] - known[starts[:-1]]) // sizes
             parts, salted, start = [], [], 0
             for size, length in zip(sizes.tolist(), lengths.tolist(), strict=True):
                 s, v = every[start : start + size], level[start : start + size]
@@ -154,56 +160,85 @@ def _prefixes(width: int, percent: int, held):
             salt = np.where(np.concatenate(salted), 1 + (owner % np.uint64(SALTS)).astype(np.int32), 0)
             yield pa.RecordBatch.from_arrays(
                 [as_long(np.concatenate(parts)), pa.array(salt.astype(np.int32)), as_long(owner),
-                 pa.array(np.repeat(sizes, lengths))], ["shingle", "salt", "digest", "n"])
+                 pa.array(np.repeat(sizes, lengths)), pa.array(np.repeat(rarity, lengths).astype(np.int32))],
+                ["shingle", "salt", "digest", "n", "rarity"])
 
     return run
 
 
 def _meetings(prefixes: DataFrame) -> DataFrame:
-    """Prefix rows whose shingle at least two nodes share, each with the centre of its group.
+    """Prefix rows whose shingle at least two nodes share, with the number of nodes and two centres.
 
-    Groups around common shingles are dealt out by salt. Centres differ between
-    shingles, so a node that is far from one centre mostly meets a closer one.
+    One centre is the node with the fewest rare shingles, as the original has among its edited
+    copies; the other is a random one that differs between shingles. Common shingles are
+    dealt out by salt until it is clear which rows stay.
     """
     group = Window.partitionBy("shingle", "salt")
+    kept = materialise(
+        prefixes.withColumn("several", F.min("digest").over(group) < F.max("digest").over(group))
+        .where("several or salt > 0").select("shingle", "digest", "n", "rarity").distinct(), "shared")
     turn = F.xxhash64("digest", F.col("shingle") % 4)
-    return (
-        prefixes
-        .withColumn("several", F.min("digest").over(group) < F.max("digest").over(group))
-        .withColumn("centre", F.min(F.struct(turn.alias("turn"), "digest", "n")).over(group))
-        .where("several or salt > 0")
-        .select("shingle", "salt", "digest", "n", F.col("centre.turn").alias("turn"),
-                F.col("centre.digest").alias("centre"), F.col("centre.n").alias("centre_n"))
-    )
-
-
-def _pair(a: str, a_n: str, b: str, b_n: str) -> list:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), (F.col(a_n) + F.col(b_n)).alias("total")]
+    sizes = kept.groupBy("shingle").agg(
+        F.count("*").alias("nodes"), F.min(F.struct("rarity", "digest", "n")).alias("first"),
+        F.min(F.struct(turn.alias("turn"), "digest", "n")).alias("second"))
+    return materialise(kept.join(sizes.where("nodes > 1"), "shingle").select(
+        "shingle", "digest", "n", "nodes",
+        *[F.when(F.col("nodes") > SMALL_GROUP, F.struct(f"{c}.digest", f"{c}.n")).alias(c) for c in ("first", "second")]
+    ), "meetings")
 
 
-def _near_sizes(x: str, y: str, percent: int):
+def _near_sizes(x, y, percent: int):
     """Whether two sets of these sizes can be similar enough at all."""
     return F.least(x, y) * 100 >= F.greatest(x, y) * percent
 
 
+def _within_reach(meetings: DataFrame, shared: DataFrame, other_groups, percent: int) -> DataFrame:
+    """Pairs that can still be similar enough, from ``(a, a_n, b, b_n)`` for each shingle where they meet.
+
+    Take the node whose prefix ends first in the global order. All it shares with the other up
+    to there is in both prefixes, and after it come ``ceil(percent% of n) - 1`` shingles. Meetings
+    in the groups not looked at (``other_groups``) are counted as if all were shared.
+    """
+    pairs = shared.groupBy("a", "a_n", "b", "b_n").agg(F.count("*").alias("met"))
+    more = meetings.where(other_groups).groupBy("digest").agg(F.count("*").alias("more"))
+    for end in ("a", "b"):
+        pairs = pairs.join(more.select(F.col("digest").alias(end), F.col("more").alias(f"{end}_more")), end, "left")
+    unseen = F.least(F.coalesce("a_more", F.lit(0)), F.coalesce("b_more", F.lit(0)))
+    after = F.ceil(F.greatest("a_n", "b_n") * percent / 100) - 1
+    total = F.col("a_n") + F.col("b_n")
+    return pairs.where((F.col("met") + unseen + after) * (100 + percent) >= total * percent).select(
+        "a", "b", total.alias("total"))
+
+
+def _ends(left: DataFrame, right: DataFrame, on: list[str], percent: int) -> DataFrame:
+    """Two tables of nodes joined to pairs, smaller node first."""
+    pair = left.select(*on, F.struct("digest", "n").alias("x")).join(
+        right.select(*on, F.struct("digest", "n").alias("y")), on).where(
+        (F.col("x.digest") < F.col("y.digest")) & _near_sizes("x.n", "y.n", percent))
+    return pair.select(F.col("x.digest").alias("a"), F.col("x.n").alias("a_n"), F.col("y.digest").alias("b"),
+                       F.col("y.n").alias("b_n"))
+
+
+def _close_pairs(meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs that meet in a shingle few nodes share."""
+    small = meetings.where(F.col("nodes") <= SMALL_GROUP)
+    return _within_reach(meetings, _ends(small, small, ["shingle"], percent), F.col("nodes") > SMALL_GROUP, percent)
+
+
 def _centre_pairs(meetings: DataFrame, percent: int) -> DataFrame:
-    """Each node with its centres, and the centres of a shingle's salted groups with the first of them."""
-    centres = meetings.where("salt > 0").select("shingle", "turn", "centre", "centre_n").distinct()
-    top = F.min(F.struct("turn", "centre", "centre_n")).over(Window.partitionBy("shingle"))
-    centres = centres.withColumn("top", top).select(
-        F.col("centre").alias("digest"), F.col("centre_n").alias("n"), F.col("top.centre").alias("centre"),
-        F.col("top.centre_n").alias("centre_n"))
-    return (
-        meetings.select("digest", "n", "centre", "centre_n").union(centres)
-        .where(F.col("digest") != F.col("centre")).where(_near_sizes("n", "centre_n", percent))
-        .select(*_pair("digest", "n", "centre", "centre_n")).distinct()
-    )
+    """Each node that meets many others, with the centres."""
+    large = meetings.where(F.col("nodes") > SMALL_GROUP)
+    return large.select("digest", "n", F.explode(F.array("first", "second")).alias("centre")).where(
+        (F.col("digest") != F.col("centre.digest")) & _near_sizes("n", "centre.n", percent)).select(
+        F.least("digest", "centre.digest").alias("a"), F.greatest("digest", "centre.digest").alias("b"),
+        (F.col("n") + F.col("centre.n")).alias("total")).distinct()
 
 
 def _pairs_between(meetings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes that share a prefix shingle but are in different components so far."""
+    """Pairs that meet in a shingle many nodes share, and are in different components so far."""
+    large = F.col("nodes") > SMALL_GROUP
     nodes = (
-        meetings.select("shingle", "digest", "n")
+        meetings.where(large).select("shingle", "digest", "n")
         .join(groups.withColumnRenamed("node", "digest"), "digest", "left")
         .withColumn("component", F.coalesce("component", "digest"))
     )
@@ -211,31 +246,27 @@ def _pairs_between(meetings: DataFrame, groups: DataFrame, percent: int) -> Data
     split = sides.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     sides = sides.join(split.where("x < y").select("shingle"), "shingle")
     apart = sides.alias("l").join(sides.alias("r"), "shingle").where(
-        (F.col("l.component") < F.col("r.component"))
+        (F.col("l.component") != F.col("r.component"))
         & (F.col("l.low") * percent <= F.col("r.high") * 100) & (F.col("r.low") * percent <= F.col("l.high") * 100)
     ).select("shingle", F.col("l.component").alias("component"), F.col("r.component").alias("other"))
     left = apart.join(nodes, ["shingle", "component"]).select(
-        "shingle", F.col("other").alias("component"), F.col("digest").alias("left"), F.col("n").alias("left_n"))
-    return (
-        left.join(nodes, ["shingle", "component"]).where(_near_sizes("left_n", "n", percent))
-        .select(*_pair("left", "left_n", "digest", "n")).distinct()
-    )
+        "shingle", F.col("other").alias("component"), "digest", "n")
+    return _within_reach(meetings, _ends(left, nodes, ["shingle", "component"], percent), ~large, percent)
 
 
 def _links(pairs: DataFrame, texts: DataFrame, rep: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs that are similar enough: overlaps counted per fragment and summed per pair."""
-    pairs = materialise(pairs, "pairs")
     ends = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
     wanted = rep.join(ends, "digest").select("source_key").distinct()
     pieces = materialise(
         texts.join(wanted, "source_key", "left_semi").select("text")
-        .mapInArrow(_fragments(width), "digest long, fragment int, shingles array<long>")
-        .dropDuplicates(["digest", "fragment"]), "fragments")
+        .mapInArrow(_fragments(width), "digest long, fragment int, shingles array<long>"), "fragments")
     overlaps = (
         pairs.join(pieces.select(F.col("digest").alias("a"), "fragment", F.col("shingles").alias("left")), "a")
         .join(pieces.select(F.col("digest").alias("b"), "fragment", F.col("shingles").alias("right")),
               ["b", "fragment"])
-        .select("a", "b", "total", F.size(F.array_intersect("left", "right")).alias("shared"))
+        .select("a", "b", "total", "fragment", F.size(F.array_intersect("left", "right")).alias("shared"))
+        .groupBy("a", "b", "total", "fragment").agg(F.max("shared").alias("shared"))  # rows of one id may repeat
     )
     return materialise(
         overlaps.groupBy("a", "b", "total").agg(F.sum("shared").alias("shared"))
