@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -22,31 +23,46 @@ from ..storage import materialise
 #: Rests that one task packs, on average; more would hardly save padding.
 RESTS_PER_GROUP = 50_000
 #: Words whose ids a worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|-"
 
 
 class WordIds(dict):
-    """Token ids (little-endian 32-bit) of words, for tokenizers that treat white space as a border.
+    """Token ids (little-endian 32-bit) of words, for lower-casing tokenizers that split at white space and punctuation.
 
-    The tokenizer sees each word once instead of at each of its occurrences.
+    The tokenizer sees each word once instead of at each of its occurrences, in lower case
+    and without the punctuation after it.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
 
-    def learn(self, words: set[str]) -> None:
-        """Have the ids of these words ready."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        words = set().union(*split)
         missing = list(words - self.keys())
         if len(self) + len(missing) > CACHED_WORDS:
             self.clear()
             missing = list(words)
-        for word, ids in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False), strict=True):
-            self[word] = np.array(ids.ids, "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text whose words are known."""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        stems, tails = [], []
+        for word in missing:
+            stem = word if word.isalpha() else word.rstrip(PUNCTUATION)
+            if not stem.isalpha():
+                stem, tail = word, ""
+            else:
+                tail = word[len(stem):]
+                if stem.isascii():
+                    stem = stem.lower()
+            stems.append(stem)
+            tails.append(tail)
+        unknown = list(set(stems).union(tails) - self.keys())
+        for word, ids in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False), strict=True):
+            self[word] = pack_ids(f"<{len(ids)}I", *ids.ids)
+        for word, stem, tail in zip(missing, stems, tails, strict=True):
+            self[word] = self[stem] + self[tail] if tail else self[stem]
+        return [b"".join(map(self.__getitem__, found)) for found in split]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096, id_col: str = "doc_id",
@@ -67,10 +83,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 texts = [t or "" for t in part["text"].to_pylist()]
-                words.learn(set().union(*(t.replace("\n", " ").split(" ") for t in texts)))
                 rows = []
-                for doc_id, text in zip(part["doc_id"].to_pylist(), texts, strict=True):
-                    ids = words.encode(text) + end
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), words.encode(texts), strict=True):
+                    ids += end
                     for start in range(0, len(ids), 4 * window):
                         piece = ids[start : start + 4 * window]
                         rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
