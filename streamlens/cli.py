@@ -74,6 +74,17 @@ def batch_jobs() -> dict:
     return found
 
 
+def resume(spark: SparkSession, name: str, args) -> None:
+    """Bring any live job up to what has landed since its last run, in its own output and checkpoint folders."""
+    from .streaming import jobs as sj
+
+    job = getattr(sj, f"stream_{name}", None) or getattr(sj, name, None)
+    if job is None or "folders" not in inspect.signature(job).parameters:
+        raise SystemExit(f"no live form of {name!r}")
+    result = job(spark, args.data_dir, folders=(args.output, args.checkpoint), **_params(job, args.set))
+    log.info("%s holds %s rows", args.output, result.count())
+
+
 def run_stream(spark: SparkSession, name: str, args) -> None:
     """Run a live job until stopped: source folder (or Kafka topic) to its sink, restartable."""
     from .streaming import jobs as sj
@@ -96,23 +107,20 @@ def run_stream(spark: SparkSession, name: str, args) -> None:
             source = table_stream(spark, args.data_dir, "log_records")
         query = sj.start_load_access_table(source, args.output, args.checkpoint,
                                            trigger=sj.TRIGGERS["keyed_table"])
-    elif name == "archive_posts":
-        source = table_stream(spark, args.data_dir, "posts")
-        query = sj.start_archive_posts(source, args.output, args.checkpoint, trigger=trigger)
     elif name == "preview_posts":
         from .sinks.console import start_console
 
         source = table_stream(spark, args.data_dir, "posts")
         query = start_console(source.select("ts", "post_id", "text"), args.checkpoint, 10, trigger=trigger)
     else:
-        raise SystemExit(f"no live form of {name!r} in the command line; use streamlens.streaming")
+        raise SystemExit(f"{name!r} runs up to what has landed; start it again as resume:{name}")
     query.awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="streamlens", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", help="job name, or stream:<name> for a live job")
+    parser.add_argument("job", help="job name, stream:<name> for a live job, or resume:<name> to catch up")
     parser.add_argument("--data-dir", help="folder of landed tables (<table>.parquet)")
     parser.add_argument("--output", required=True, help="result folder")
     parser.add_argument("--format", default="parquet", help="output format of batch results")
@@ -129,6 +137,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job.startswith("stream:"):
         run_stream(spark, args.job.split(":", 1)[1], args)
         return 0
+    if args.job.startswith("resume:"):
+        resume(spark, args.job.split(":", 1)[1], args)
+        return 0
 
     if args.job in ("parse_access_logs", "rejected_access_lines") and args.lines:
         source = log_lines(spark, args.lines, args.lines_format)

@@ -9,15 +9,11 @@ with a ``batch_id`` partition column.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
-
 def batch_folder(root: str, batch_id: int) -> str:
     """The folder holding one micro-batch's rows."""
     return f"{root.rstrip('/')}/batch_id={batch_id}"
@@ -40,16 +36,28 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
     return reader.option("basePath", root).parquet(root)
 
 
-def existing_folders(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """The given folders that exist, checked through the folder's own Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    found = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        if path.getFileSystem(conf).exists(path):
-            found.append(p)
-    return found
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path on any of Spark's file systems is a single file."""
+    system, found = _file_system(spark, path)
+    return system.exists(found) and system.getFileStatus(found).isFile()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists; other trouble with the storage is an error, not an absence."""
+    system, found = _file_system(spark, path)
+    return system.exists(found)
+
+
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """The partition folders (``name=value``) directly under ``root``, from one listing."""
+    system, found = _file_system(spark, root)
+    return [f.getPath().toString() for f in system.listStatus(found) if f.isDirectory() and "=" in f.getPath().getName()]
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,10 +68,3 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     newest = F.max("batch_id").over(Window.partitionBy(*keys))
     return changes.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).drop("_newest")
-
-
-def log_rows_written(df: DataFrame, what: str, batch_id: int) -> int:
-    """Count and log the rows a batch wrote (a cheap count over the written folder)."""
-    n = df.count()
-    log.info("batch %s: %s rows written to %s", batch_id, n, what)
-    return n

@@ -18,24 +18,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch scan over all task slots when it has fewer splits than slots.
-
-    A small table stored as one or two Parquet row groups scans as one or two
-    tasks, and the jobs' per-line work (the log grammar, tokenising) would then
-    use one or two cores. Large inputs have far more splits than slots and are
-    left alone, so this never adds a shuffle at scale. Column pruning and
-    filters still reach the scan through the repartition.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
+def read_table(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """A landed Parquet table with its declared schema.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed Parquet table with its declared schema, spread over the task slots if it is small."""
-    return spread(spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name)))
+    ``partitions`` deals the rows out anew before the work on them, for a table that is
+    stored in too few pieces to keep all cores busy.
+    """
+    table = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    return table.repartition(partitions) if partitions else table
 
 
 def access_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ..functions.text import decode_utf8, utf16_length
 from ..operators.windows import bucket_start, epoch_bucket, top_k_per_group
 from ..plans import ingest, logs, posts
 from ..plans.sessions import session_clicks
-from ..sinks.files import read_batches, write_batch
+from ..sinks.files import exists, read_batches, write_batch
 from . import sessions as live_sessions
 from .runner import drain, run_folders, start, table_stream
 from .streams import (
@@ -48,69 +48,75 @@ TRIGGERS = {
 
 _TO_END = {"availableNow": True}
 
+#: Output and checkpoint folders. A job given the same ones again goes on where it stopped.
+Folders = tuple[str, str]
+
 
 # ---- stateless streams to tables --------------------------------------------------------------------------------
 
-def stream_parse_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_parse_access_logs(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Newly landed log lines parsed into the typed table, exactly once across restarts."""
-    out, ck = run_folders(spark, "parse_access_logs")
+    out, ck = folders or run_folders(spark, "parse_access_logs")
     drain(start_append(logs.parse_access_logs(table_stream(spark, data_dir, "access_lines")), out, ck, _TO_END))
     return read_append(spark, out)
 
 
-def stream_normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_normalize_records(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Sharded-stream records reduced to key, sequence number, arrival time and payload."""
-    out, ck = run_folders(spark, "normalize_records")
+    out, ck = folders or run_folders(spark, "normalize_records")
     drain(start_append(ingest.normalize_records(table_stream(spark, data_dir, "kinesis_records")), out, ck, _TO_END))
     return read_append(spark, out)
 
 
 def stream_filter_posts(spark: SparkSession, data_dir: str,
-                        keywords: Iterable[str] = posts.DEFAULT_KEYWORDS) -> DataFrame:
+                        keywords: Iterable[str] = posts.DEFAULT_KEYWORDS, folders: Folders | None = None) -> DataFrame:
     """Live posts containing a keyword as a whole token, written to a table folder."""
-    out, ck = run_folders(spark, "filter_posts")
+    out, ck = folders or run_folders(spark, "filter_posts")
     drain(start_append(posts.filter_posts(table_stream(spark, data_dir, "posts"), keywords), out, ck, _TO_END))
     return read_append(spark, out)
 
 
-def stream_sample_posts(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
+def stream_sample_posts(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+                        folders: Folders | None = None) -> DataFrame:
     """Live hash sample of posts, identical to the batch sample."""
-    out, ck = run_folders(spark, "sample_posts")
+    out, ck = folders or run_folders(spark, "sample_posts")
     drain(start_append(posts.sample_posts(table_stream(spark, data_dir, "posts"), fraction), out, ck, _TO_END))
     return read_append(spark, out)
 
 
-def read_log_topic(spark: SparkSession, data_dir: str, topic: str = "logs") -> DataFrame:
+def read_log_topic(spark: SparkSession, data_dir: str, topic: str = "logs",
+                   folders: Folders | None = None) -> DataFrame:
     """The logs topic as text lines with positions; offsets tracked so a restart resumes."""
-    out, ck = run_folders(spark, "read_log_topic")
+    out, ck = folders or run_folders(spark, "read_log_topic")
     records = table_stream(spark, data_dir, "log_records").where(F.col("topic") == topic)
     drain(start_append(ingest.read_log_topic(records), out, ck, _TO_END))
     return read_append(spark, out)
 
 
-def append_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_access_log(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Access rows from the logs topic appended to a change-log table; replays add no duplicates."""
-    out, ck = run_folders(spark, "append_access_log")
+    out, ck = folders or run_folders(spark, "append_access_log")
     drain(start_append(ingest.append_access_log(table_stream(spark, data_dir, "log_records")), out, ck, _TO_END))
     return read_append(spark, out)
 
 
 # ---- aggregates -------------------------------------------------------------------------------------------------
 
-def stream_status_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_by_hour(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Live status counts per event-time hour; late lines update old hours; complete table each trigger."""
     parsed = logs.parse_access_logs(table_stream(spark, data_dir, "access_lines"))
     agg = parsed.groupBy(bucket_start(F.col("event_time"), 3600).alias("window_start"), "status").agg(
         F.count(F.lit(1)).alias("hits")
     )
-    out, ck = run_folders(spark, "status_by_hour")
+    out, ck = folders or run_folders(spark, "status_by_hour")
     drain(start_complete(agg, out, ck, _TO_END))
     return read_complete(spark, out).select(
         "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "status", "hits"
     ).orderBy("window_start", "status")
 
 
-def stream_agent_counts(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
+def stream_agent_counts(spark: SparkSession, data_dir: str, watermark: str = "10 minutes",
+                        folders: Folders | None = None) -> DataFrame:
     """Live requests per user agent per one-second arrival batch."""
     parsed = logs.parse_access_logs(table_stream(spark, data_dir, "access_lines"))
     agg = (
@@ -119,19 +125,20 @@ def stream_agent_counts(spark: SparkSession, data_dir: str, watermark: str = "10
         .agg(F.count(F.lit(1)).alias("total"))
         .select(F.col("w.start").alias("batch_start"), "agent", "total")
     )
-    out, ck = run_folders(spark, "agent_counts")
+    out, ck = folders or run_folders(spark, "agent_counts")
     drain(start_updates(agg, out, ck, _TO_END))
     return read_updates(spark, out, ["batch_start", "agent"])
 
 
-def stream_crawler_share_by_hour(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
+def stream_crawler_share_by_hour(spark: SparkSession, data_dir: str, watermark: str = "10 minutes",
+                                 folders: Folders | None = None) -> DataFrame:
     """Live per-hour share of the busiest address and of declared crawlers, by arrival hour.
 
     The query keeps one count per (hour, address) in an update-mode aggregate and logs the counts each trigger
     changed; the per-hour step runs over the latest counts when the result is read.
     """
     agg = live_address_hour_counts(table_stream(spark, data_dir, "access_lines"), watermark)
-    out, ck = run_folders(spark, "crawler_share_by_hour")
+    out, ck = folders or run_folders(spark, "crawler_share_by_hour")
     drain(start_updates(agg, out, ck, _TO_END))
     return logs.crawler_shares(read_updates(spark, out, ["window_start", "ip"]))
 
@@ -147,7 +154,7 @@ def live_address_hour_counts(lines: DataFrame, watermark: str = "10 minutes") ->
 
 
 def stream_posts_by_account_year(spark: SparkSession, data_dir: str, watermark: str = "10 minutes",
-                                 limit: int = 30) -> DataFrame:
+                                 limit: int = 30, folders: Folders | None = None) -> DataFrame:
     """Live posts per account-creation year in ten-second tumbling windows; the smallest 30 years."""
     from ..functions.text import utc_year
 
@@ -158,19 +165,19 @@ def stream_posts_by_account_year(spark: SparkSession, data_dir: str, watermark:
         .agg(F.count(F.lit(1)).alias("posts"))
         .select(F.col("w.end").alias("window_end"), "year", "posts")
     )
-    out, ck = run_folders(spark, "posts_by_account_year")
+    out, ck = folders or run_folders(spark, "posts_by_account_year")
     drain(start_updates(agg, out, ck, _TO_END))
     current = read_updates(spark, out, ["window_end", "year"])
     ranked = top_k_per_group(current, ["window_end"], [F.col("year").asc_nulls_last()], limit, "_n")
     return ranked.select("window_end", "year", "posts")
 
 
-def stream_post_length(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_post_length(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Live running post count, UTF-16 characters and truncated mean, kept across restarts."""
     s = table_stream(spark, data_dir, "posts")
     agg = s.agg(F.count(F.lit(1)).alias("total_posts"),
                 F.coalesce(F.sum(utf16_length(F.col("text"))), F.lit(0)).alias("total_chars"))
-    out, ck = run_folders(spark, "post_length")
+    out, ck = folders or run_folders(spark, "post_length")
     drain(start_complete(agg, out, ck, _TO_END))
     return read_complete(spark, out).select(
         "total_posts", "total_chars", (F.col("total_chars") / F.col("total_posts")).cast("bigint").alias("average")
@@ -179,55 +186,56 @@ def stream_post_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- sliding windows --------------------------------------------------------------------------------------------
 
-def _sliding(spark: SparkSession, name: str, rows: DataFrame, key: str, window_seconds: int = 300,
+def _sliding(folders: Folders | None, name: str, rows: DataFrame, key: str, window_seconds: int = 300,
              slide_seconds: int = 1, k: int = 10) -> DataFrame:
-    out, ck = run_folders(spark, name)
+    spark = rows.sparkSession
+    out, ck = folders or run_folders(spark, name)
     drain(start_sliding(rows, "ts", [key], None, ranker(key, k), out, ck, window_seconds, slide_seconds,
                         trigger=_TO_END, prune_to_top_k=k))
-    return read_sliding(spark, out)
+    return read_sliding(folders, out)
 
 
-def stream_top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_urls(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Live ten most requested URLs per 300 s window sliding by 1 s."""
     urls = logs.policy_urls(table_stream(spark, data_dir, "access_lines"), "strict")
-    return _sliding(spark, "top_urls", urls, "url")
+    return _sliding(folders, "top_urls", urls, "url")
 
 
-def stream_referrer_flows_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_referrer_flows_by_window(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Live ten busiest (referring host, URL) pairs per 300 s window sliding by 1 s."""
     flows = logs.referrer_flow_rows(table_stream(spark, data_dir, "access_lines"))
-    ranked = _sliding(spark, "referrer_flows", flows, "flow")
+    ranked = _sliding(folders, "referrer_flows", flows, "flow")
     return ranked.select("window_end", "flow.referrer_host", "flow.url", "hits", "rank")
 
 
-def stream_top_urls_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_urls_kafka(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Live top URLs from the logs topic; bad requests as ``[error]``."""
     lines = ingest.topic_lines(table_stream(spark, data_dir, "log_records"))
-    return _sliding(spark, "top_urls_kafka", logs.policy_urls(lines, "flag_request"), "url")
+    return _sliding(folders, "top_urls_kafka", logs.policy_urls(lines, "flag_request"), "url")
 
 
-def stream_top_urls_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_urls_with_errors(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Live top URLs from relayed events; bad lines and requests as ``[error]``."""
     events = table_stream(spark, data_dir, "flume_events")
     lines = events.select(F.col("received_at").alias("ts"), decode_utf8(F.col("body")).alias("value"))
-    return _sliding(spark, "top_urls_with_errors", logs.policy_urls(lines, "flag_all"), "url")
+    return _sliding(folders, "top_urls_with_errors", logs.policy_urls(lines, "flag_all"), "url")
 
 
-def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_hashtags(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Live ten most used hashtags per 300 s window sliding by 5 s."""
     tags = posts.post_tags(table_stream(spark, data_dir, "posts"))
-    return _sliding(spark, "trending_hashtags", tags, "tag", 300, 5, 10)
+    return _sliding(folders, "trending_hashtags", tags, "tag", 300, 5, 10)
 
 
-def stream_top_authors_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_authors_by_window(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Live ten most active accounts per 300 s window sliding by 5 s."""
     authored = posts.authored_posts(table_stream(spark, data_dir, "posts"))
-    ranked = _sliding(spark, "top_authors", authored, "user_id", 300, 5, 10)
+    ranked = _sliding(folders, "top_authors", authored, "user_id", 300, 5, 10)
     return ranked.select("window_end", "user_id", F.col("hits").alias("posts"), "rank")
 
 
 def stream_error_alarm(spark: SparkSession, data_dir: str, min_events: int = 100,
-                       threshold: float = 0.5) -> DataFrame:
+                       threshold: float = 0.5, folders: Folders | None = None) -> DataFrame:
     """Live 2xx/5xx totals and alarm state per 300 s window sliding by 1 s."""
     c = logs.classify_lines(table_stream(spark, data_dir, "access_lines"))
     rows = c.select(F.col("_clock").alias("ts"), "matched", "status")
@@ -244,9 +252,9 @@ def stream_error_alarm(spark: SparkSession, data_dir: str, min_events: int = 100
             logs.alarm_state(s, f, min_events, threshold).alias("state"),
         )
 
-    out, ck = run_folders(spark, "error_alarm")
+    out, ck = folders or run_folders(spark, "error_alarm")
     drain(start_sliding(rows, "ts", [], measures, judge, out, ck, trigger=_TO_END))
-    return read_sliding(spark, out)
+    return read_sliding(folders, out)
 
 
 # ---- keyed table ------------------------------------------------------------------------------------------------
@@ -288,19 +296,19 @@ def read_access_table(spark: SparkSession, output: str) -> DataFrame:
     ).select("ip", "r.url", "r.status", "r.user_agent")
 
 
-def stream_load_access_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_access_table(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Continuously upsert access rows from the logs topic into the address-keyed table."""
-    out, ck = run_folders(spark, "load_access_table")
+    out, ck = folders or run_folders(spark, "load_access_table")
     drain(start_load_access_table(table_stream(spark, data_dir, "log_records"), out, ck, trigger=_TO_END))
     return read_access_table(spark, out)
 
 
 # ---- sessions ---------------------------------------------------------------------------------------------------
 
-def stream_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sessionize(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Live per-address sessions with a 30-minute gap; open sessions at the end are included."""
     clicks = session_clicks(table_stream(spark, data_dir, "access_lines"))
-    out, ck = run_folders(spark, "sessionize")
+    out, ck = folders or run_folders(spark, "sessionize")
     drain(live_sessions.start_sessions(clicks, out, ck, trigger=_TO_END))
     return live_sessions.read_sessions(spark, out)
 
@@ -329,9 +337,9 @@ def read_preview_posts(spark: SparkSession, output: str, n: int = 10) -> DataFra
     return ranked.select("batch_start", F.col("position").cast("int").alias("position"), "post_id", "text")
 
 
-def stream_preview_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_preview_posts(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Live preview of the first ten post texts per one-second arrival batch."""
-    out, ck = run_folders(spark, "preview_posts")
+    out, ck = folders or run_folders(spark, "preview_posts")
     drain(start_preview_posts(table_stream(spark, data_dir, "posts"), out, ck, trigger=_TO_END))
     return read_preview_posts(spark, out)
 
@@ -352,9 +360,9 @@ def start_archive_posts(stream: DataFrame, output: str, checkpoint: str, batch_s
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        try:
+        if exists(spark, ledger_root):
             before = read_batches(spark, ledger_root).where(F.col("batch_id") < batch_id).drop("batch_id")
-        except Exception:
+        else:
             before = spark.createDataFrame([], "batch_start TIMESTAMP, rows BIGINT")
         counts = batch.groupBy(bucket_start(F.col("ts"), batch_seconds).alias("batch_start")).agg(
             F.count(F.lit(1)).alias("rows"))
@@ -380,16 +388,16 @@ def read_archive_ledger(spark: SparkSession, output: str) -> DataFrame:
 
 def archive_passed_cap(spark: SparkSession, output: str, cap: int = 1000) -> bool:
     """True once the archive holds more than ``cap`` posts (the stream should stop)."""
-    try:
-        total = read_batches(spark, f"{output}/ledger").agg(F.sum("rows")).first()[0]
-    except Exception:
+    if not exists(spark, f"{output}/ledger"):
         return False
+    total = read_batches(spark, f"{output}/ledger").agg(F.sum("rows")).first()[0]
     return bool(total and total > cap)
 
 
-def stream_archive_posts(spark: SparkSession, data_dir: str, cap: int = 1000) -> DataFrame:
+def stream_archive_posts(spark: SparkSession, data_dir: str, cap: int = 1000,
+                         folders: Folders | None = None) -> DataFrame:
     """Archive live posts per second until more than ``cap`` are saved, then stop the stream."""
-    out, ck = run_folders(spark, "archive_posts")
+    out, ck = folders or run_folders(spark, "archive_posts")
     query = start_archive_posts(table_stream(spark, data_dir, "posts"), out, ck, cap=cap, trigger=_TO_END)
     while query.isActive:
         query.awaitTermination(1)
@@ -412,13 +420,14 @@ def start_batch_sql(requests: DataFrame, sql: str, output: str, checkpoint: str,
     return start(requests.writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
-# Requests per user agent in each micro-batch: the stock per-batch statement.
-AGENT_TOTALS_SQL = "SELECT agent, count(*) AS total FROM requests GROUP BY agent"
+# The stock statement: how each micro-batch's requests were answered.
+ANSWERS_SQL = "SELECT status, count(*) AS requests, count(DISTINCT url) AS urls FROM requests GROUP BY status"
 
 
-def batch_sql(spark: SparkSession, data_dir: str, sql: str = AGENT_TOTALS_SQL) -> DataFrame:
+def batch_sql(spark: SparkSession, data_dir: str, sql: str = ANSWERS_SQL,
+              folders: Folders | None = None) -> DataFrame:
     """Per-batch results of a SQL statement over parsed request rows (``batch_id`` marks the batch)."""
-    out, ck = run_folders(spark, "batch_sql")
+    out, ck = folders or run_folders(spark, "batch_sql")
     requests = logs.request_rows(table_stream(spark, data_dir, "access_lines"))
     drain(start_batch_sql(requests, sql, out, ck, trigger=_TO_END))
     return read_batches(spark, out)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from .. import schemas
+from ..sinks.files import is_file
 from ..sources.tables import table_path
 from ..storage import shared_root
 
@@ -36,7 +37,7 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_t
     reader = spark.readStream.schema(schemas.TABLES[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.startswith(("/", "file:")) and os.path.isfile(path.removeprefix("file:")):
+    if is_file(spark, path):
         single = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
         return single.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)

@@ -9,28 +9,27 @@ comes back from the state store, and every sink is idempotent per batch id.
 Sliding windows
 ---------------
 A 300 s window sliding every second would make ``window()`` copy each row into
-300 windows of state. Instead, the query keeps one count per (key, one-slide
-pane) in an update-mode aggregation with a watermark. Each micro-batch appends
-its updated panes to a pane log (laid out by block of panes, so a batch reads
-only the blocks it needs, however long the stream has run; blocks the
-watermark has closed are read from a one-time compacted copy) and re-slides only the window ends those panes
-feed (``pane_segments`` and ``expand_segments`` with an end range, pruned to
-the top k when ranking), writing the published rows for exactly those windows. A window's final rows are those of the newest
-batch that touched it, so open windows at the end of input are included.
+300 windows of state. Instead, each micro-batch counts its own rows per (key,
+one-slide pane) and writes the counts under its batch id, laid out by block of
+panes. The counts of a pane are the sum over all batches, so a row counts however
+late it arrives, and a retried batch replaces its own counts. Only the window ends
+that a batch's panes feed are slid again (``pane_segments`` and ``expand_segments``
+with an end range, pruned to the top k when ranking), from the blocks they need. A
+window's final rows are those of the newest batch that touched it, so open windows
+at the end of input are included.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.windows import epoch_bucket, expand_segments, pane_segments, prune_below_top_k, top_k_per_group
-from ..sinks.files import existing_folders, latest_per_key, read_batches, write_batch
+from ..sinks.files import latest_per_key, read_batches, subfolders, write_batch
 from .runner import start
 
 log = logging.getLogger(__name__)
@@ -92,11 +91,9 @@ def start_sliding(
     checkpoint: str,
     window_seconds: int = 300,
     slide_seconds: int = 1,
-    watermark_seconds: int = 600,
     trigger: dict | None = None,
     prune_to_top_k: int | None = None,
     block_seconds: int = 3600,
-    blocks_closed_per_batch: int = 2,
 ) -> StreamingQuery:
     """Sliding-window totals per key, finished (ranked, judged) by ``finish`` as panes arrive.
 
@@ -105,84 +102,47 @@ def start_sliding(
     ``finish`` keeps only the top ``k`` keys of a single key column, pass
     ``prune_to_top_k=k`` to drop stretches that cannot reach it first.
 
-    Pane updates are logged per (block of ``block_seconds`` of panes, batch
-    id). Once the watermark has passed a block, no later batch can change its
-    panes; a batch that needs such a block writes its latest pane counts once
-    to ``closed_panes/pane_block=<b>``, and later batches read that folder
-    instead of the block's per-batch folders. Batches whose own panes span
-    less than a block (the steady state) close at most
-    ``blocks_closed_per_batch`` blocks each, the oldest first; a catch-up
-    batch closes none.
+    There is no watermark: no row is too late, and no state to keep. Pane counts are
+    written per (block of ``block_seconds`` of panes, batch id).
     """
     measures = dict(measures or {})
     keys = list(keys)
     span = window_seconds // slide_seconds
-    panes = (
-        rows.withWatermark(time_col, f"{watermark_seconds} seconds")
-        .groupBy(F.window(time_col, f"{slide_seconds} seconds").alias("_pw"), *keys)
-        .agg(F.count(F.lit(1)).alias("rows"), *[F.sum(c.cast("bigint")).alias(n) for n, c in measures.items()])
-        .select(*keys, epoch_bucket(F.col("_pw.start"), slide_seconds).alias("pane"), "rows", *measures)
-    )
     pane_log = f"{output}/panes"
-    closed_log = f"{output}/closed_panes"
-    result_log = f"{output}/windows"
     block = max(1, block_seconds // slide_seconds)
-    # After a batch whose newest pane is ``hi``, the watermark is at least hi - watermark: panes that end
-    # before it take no more rows. One extra pane of margin.
-    margin = -(-watermark_seconds // slide_seconds) + 1
-
-    def current_panes(spark: SparkSession, first: int, last: int, hi: int, may_close: int) -> DataFrame:
-        """Latest count of every (key, pane) with ``first <= pane <= last``, closing up to ``may_close`` blocks."""
-        closed, closing, still_open = [], [], []
-        for b in range(first // block, last // block + 1):
-            target = f"{closed_log}/pane_block={b}"
-            logged = f"{pane_log}/pane_block={b}"
-            if existing_folders(spark, [target]):
-                closed.append(target)
-            elif existing_folders(spark, [logged]):
-                final = (b + 1) * block - 1 + margin <= hi
-                (closing if final and len(closing) < may_close else still_open).append(logged)
-        if closing:
-            # One job for the blocks this batch closes; a block folder appears only when the job commits.
-            (latest_per_key(spark.read.option("basePath", pane_log).parquet(*closing), [*keys, "pane"])
-             .drop("batch_id")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("pane_block").parquet(closed_log))
-            closed += [f"{closed_log}/{folder.rsplit('/', 1)[1]}" for folder in closing]
-        parts = []
-        if closed:
-            parts.append(spark.read.option("basePath", closed_log).parquet(*closed).drop("pane_block"))
-        if still_open:
-            logged_rows = spark.read.option("basePath", pane_log).parquet(*still_open).drop("pane_block")
-            parts.append(latest_per_key(logged_rows, [*keys, "pane"]).drop("batch_id"))
-        # Never empty: the batch has just logged its own panes (or, on a retry, closed their block).
-        return reduce(DataFrame.unionByName, parts).where(F.col("pane").between(first, last))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            bounds = batch.agg(F.min("pane"), F.max("pane")).first()
-            if bounds is None or bounds[0] is None:
-                return
-            (batch.withColumn("pane_block", F.floor(F.col("pane") / block))
-             .withColumn("batch_id", F.lit(batch_id))
+        counts = (
+            batch.where(F.col(time_col).isNotNull())
+            .groupBy(*keys, epoch_bucket(F.col(time_col), slide_seconds).alias("pane"))
+            .agg(F.count(F.lit(1)).alias("rows"), *[F.sum(c.cast("bigint")).alias(n) for n, c in measures.items()])
+            .persist()
+        )
+        lo, hi = counts.agg(F.min("pane"), F.max("pane")).first()
+        if lo is None:  # an empty result still has its columns
+            lo, hi, current = 0, 0, counts
+        else:
+            (counts.withColumn("pane_block", F.floor(F.col("pane") / block)).withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("pane_block", "batch_id").parquet(pane_log))
-        finally:
-            batch.unpersist()
-        lo, hi = int(bounds[0]), int(bounds[1])
-        # Only batches shorter than a block close blocks: a catch-up batch reads the whole log anyway.
-        may_close = blocks_closed_per_batch if hi - lo < block else 0
-        current = current_panes(spark, lo + 1 - span, hi + span - 1, hi, may_close)
+            blocks = range((lo + 1 - span) // block, (hi + span - 1) // block + 1)
+            folders = [f for f in subfolders(spark, pane_log) if int(f.rpartition("=")[2]) in blocks]
+            current = spark.read.option("basePath", pane_log).parquet(*folders)
+        current = (
+            current.where(F.col("pane").between(lo + 1 - span, hi + span - 1))
+            .groupBy(*keys, "pane").agg(*[F.sum(c).alias(c) for c in ("rows", *measures)])
+        )
         segments = pane_segments(current, keys, list(measures), window_seconds, slide_seconds)
         if prune_to_top_k:
             segments = prune_below_top_k(segments, keys[0], prune_to_top_k, max(1, 120 // slide_seconds))
         windows = expand_segments(segments, keys, ["rows", *measures], slide_seconds, ends=(lo + 1, hi + span))
         write_batch(finish(windows), result_log, batch_id)
+        counts.unpersist()
         log.info("batch %s: re-slid window ends %s..%s", batch_id, lo + 1, hi + span)
 
-    return start(panes.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger)
+    result_log = f"{output}/windows"
+    return start(rows.writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
 def read_sliding(spark: SparkSession, output: str) -> DataFrame:

@@ -68,7 +68,7 @@ def test_top_urls_stream_restarts(spark, sf001, tmp):
     same(streams.read_sliding(spark, out), jobs.top_urls(spark, sf001))
 
 
-def test_sliding_stream_reads_closed_blocks_once_the_watermark_passes(spark, sf001, tmp):
+def test_sliding_stream_in_many_small_batches(spark, sf001, tmp):
     parts = 30
     for part in range(parts):
         land_in_parts(sf001, f"{tmp}/in", "access_lines", part, parts)
@@ -76,8 +76,7 @@ def test_sliding_stream_reads_closed_blocks_once_the_watermark_passes(spark, sf0
     out, ck = f"{tmp}/out", f"{tmp}/ck"
     drain(streams.start_sliding(logs.policy_urls(lines, "strict"), "ts", ["url"], None, streams.ranker("url", 10),
                                 out, ck, trigger=TO_END, prune_to_top_k=10))
-    closed = [d for d in os.listdir(f"{out}/closed_panes") if d.startswith("pane_block=")]
-    assert len(closed) >= 5
+    assert spark.read.parquet(f"{out}/panes").select("batch_id").distinct().count() == parts
     same(streams.read_sliding(spark, out), jobs.top_urls(spark, sf001))
 
 
@@ -172,3 +171,44 @@ def test_topic_stream_restarts(spark, sf001, tmp):
     out = run_in_landings(spark, sf001, tmp, "log_records",
                           lambda s, o, c: streams.start_append(ingest.append_access_log(s), o, c, TO_END))
     same(streams.read_append(spark, out), jobs.append_access_log(spark, sf001))
+
+
+def test_late_rows_count_in_their_windows(spark, tmp):
+    """Made-up lines: one arrives after the panes around it have long been left behind."""
+    from datetime import datetime
+
+    batches = [[("/a", "09:58:00"), ("/a", "10:02:00")], [("/a", "10:02:30"), ("/b", "10:20:00")],
+               [("/a", "09:59:00"), ("/b", "10:20:30")], [("/b", "10:21:00")]]
+    schema = "url string, ts timestamp"
+    rows = [[(u, datetime.fromisoformat(f"2026-03-02T{t}+00:00")) for u, t in batch] for batch in batches]
+    for batch in rows:
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{tmp}/in")
+        source = spark.readStream.schema(schema).parquet(f"{tmp}/in")
+        drain(streams.start_sliding(source, "ts", ["url"], None, streams.ranker("url", 10), f"{tmp}/out", f"{tmp}/ck",
+                                    trigger=TO_END, prune_to_top_k=10))
+    from streamlens.operators.windows import ranked_sliding_counts
+
+    every = spark.createDataFrame([r for batch in rows for r in batch], schema)
+    same(streams.read_sliding(spark, f"{tmp}/out"), ranked_sliding_counts(every, "ts", "url", 300, 1, 10))
+
+
+def test_sliding_stream_without_rows_is_empty(spark, tmp):
+    schema = "url string, ts timestamp"
+    spark.createDataFrame([(None, None)], schema).write.parquet(f"{tmp}/in")
+    source = spark.readStream.schema(schema).parquet(f"{tmp}/in")
+    drain(streams.start_sliding(source, "ts", ["url"], None, streams.ranker("url", 10), f"{tmp}/out", f"{tmp}/ck",
+                                trigger=TO_END, prune_to_top_k=10))
+    assert streams.read_sliding(spark, f"{tmp}/out").count() == 0
+
+
+def test_live_job_resumes_from_the_command_line(spark, sf001, tmp):
+    from types import SimpleNamespace
+
+    from streamlens.cli import resume
+
+    for part in range(3):
+        land_in_parts(sf001, f"{tmp}/in", "access_lines", part)
+        resume(spark, "status_by_hour", SimpleNamespace(data_dir=f"{tmp}/in", output=f"{tmp}/out",
+                                                        checkpoint=f"{tmp}/ck", set=[]))
+    live = sj.stream_status_by_hour(spark, f"{tmp}/in", folders=(f"{tmp}/out", f"{tmp}/ck"))
+    same(live, jobs.status_by_hour(spark, sf001))
