@@ -6,11 +6,12 @@ only texts that meet there become candidate pairs. The order is cut into
 fragments; each pair's overlap is counted fragment by fragment, as separate
 rows, and summed per pair. No task ever holds a whole long set against another.
 
-The overlap of two prefixes bounds the whole overlap, and most candidates fall there.
-Around a rare shingle all pairs are looked at. Around one that many texts share, they
-are first compared with two centres; after that only those still in different
-components are compared. The components are the same as with all pairs compared.
-Texts with equal sets are one node throughout.
+Texts with equal sets are one node throughout. Every node carries a bit map of its
+set, and the bits in which two maps differ are a lower bound of the shingles in which
+the sets do, so most pairs fall without a look at the sets. Groups of near copies are
+first joined through a few centres. After that only nodes in different components are
+compared: each with its nearest one, and then all that are still apart. The components
+are the same as with all pairs compared.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ SAMPLE_WINDOW = 1 << 22
 MAX_COMMON = 1 << 20
 #: Pieces a group of nodes around a common shingle is dealt into.
 SALTS = 16
-#: Nodes that share a shingle up to which all their pairs are looked at.
-SMALL_GROUP = 16
+#: Nodes around one shingle that a task compares with as many others.
+BLOCK = 4096
+#: Pairs that a task gathers before it hands them on.
+PAIRS_HELD = 1 << 20
 #: Fragments of the global order.
 FRAGMENTS = 8
 
@@ -52,24 +55,26 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     texts = texts.withColumn("source_key", F.coalesce("doc_id", F.xxhash64("text")))
     seen = materialise(texts.mapInArrow(
-        _summaries(width), "doc_id long, source_key long, digest long, n long, common long, copies long"), "sets")
+        _summaries(width), "doc_id long, source_key long, digest long, n long, bits binary, common long, copies long"),
+        "sets")
     sets = seen.where("common is null").drop("common", "copies")
     common = _common_shingles(seen)
 
     held = docs.sparkSession.sparkContext.broadcast(common)
     meetings = _meetings(texts.select("text").mapInArrow(
         _prefixes(width, percent, held), "shingle long, salt int, digest long, n long, rarity int"))
-    rep = sets.where("n > 0").groupBy("digest").agg(F.min("source_key").alias("source_key"))
-    pairs = _close_pairs(meetings, percent).union(_centre_pairs(meetings, percent)).distinct()
-    links = _links(materialise(pairs, "pairs"), texts, rep, width, percent)
+    nodes = materialise(sets.where("n > 0").groupBy("digest").agg(
+        F.min("source_key").alias("source_key"), F.max("n").alias("n"), F.max("bits").alias("bits")), "nodes")
+    links = _links(_centre_pairs(meetings, nodes, percent), texts, nodes, width, percent)
     groups = materialise(connected_components(links), "groups")
-    rest = materialise(_pairs_between(meetings, groups, percent), "pairs")
-    if not rest.isEmpty():
-        more = _links(rest, texts, rep, width, percent)
-        if not more.isEmpty():
-            groups = connected_components(links.union(more))
-
-    marked = sets.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
+    for nearest in (True, False):
+        pairs = _pairs_between(meetings, nodes, groups, percent, nearest)
+        if pairs.isEmpty():
+            break
+        links = links.union(_links(pairs, texts, nodes, width, percent))
+        groups = materialise(connected_components(links), "groups")
+
+    marked = sets.drop("bits").join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
         "component", F.when(F.col("n") > 0, F.coalesce("component", "digest")))
     smallest = marked.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return marked.join(smallest, "component", "left").select(
@@ -85,6 +90,13 @@ def _digests(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([_digest(s) for s in sets], np.uint64)
 
 
+def _bit_map(found: np.ndarray) -> bytes:
+    """Two to four bits for each shingle, at least 64: whether an odd number of shingles falls on each."""
+    size = max(64, 2 << int(len(found)).bit_length())
+    return np.packbits(np.bincount((found % np.uint64(size)).astype(np.int64), minlength=size).astype(np.uint8) & 1,
+                       bitorder="little").tobytes()
+
+
 def _summaries(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text, and rows for shingles that several texts close together share."""
@@ -94,8 +106,8 @@ def _summaries(width: int):
             none = pa.nulls(len(sets), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["source_key"], as_long(_digests(sets)),
-                 pa.array([len(s) for s in sets], pa.int64()), none, none],
-                ["doc_id", "source_key", "digest", "n", "common", "copies"])
+                 pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_bit_map, sets), pa.binary()), none, none],
+                ["doc_id", "source_key", "digest", "n", "bits", "common", "copies"])
             held += sets
             size += sum(map(len, sets))
             if size >= SAMPLE_WINDOW:
@@ -114,8 +126,8 @@ def _repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
     kept = copies > 2
     none = pa.nulls(int(kept.sum()), pa.int64())
     return pa.RecordBatch.from_arrays(
-        [none, none, none, none, as_long(every[first][kept]), pa.array(copies[kept], pa.int64())],
-        ["doc_id", "source_key", "digest", "n", "common", "copies"])
+        [none, none, none, none, pa.nulls(len(none), pa.binary()), as_long(every[first][kept]), pa.array(copies[kept], pa.int64())],
+        ["doc_id", "source_key", "digest", "n", "bits", "common", "copies"])
 
 
 def _common_shingles(seen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -167,23 +179,26 @@ def _prefixes(width: int, percent: int, held):
 
 
 def _meetings(prefixes: DataFrame) -> DataFrame:
-    """Prefix rows whose shingle at least two nodes share, with the number of nodes and two centres.
+    """Nodes that share a shingle of their prefixes, with the number of nodes around it and two centres.
 
     One centre is the node with the fewest rare shingles, as the original has among its edited
     copies; the other is a random one that differs between shingles. Common shingles are
-    dealt out by salt until it is clear which rows stay.
+    dealt out by salt until it is clear which rows stay. Of shingles that the same nodes
+    share, as those of one passage, the first stands for all.
     """
     group = Window.partitionBy("shingle", "salt")
     kept = materialise(
         prefixes.withColumn("several", F.min("digest").over(group) < F.max("digest").over(group))
         .where("several or salt > 0").select("shingle", "digest", "n", "rarity").distinct(), "shared")
     turn = F.xxhash64("digest", F.col("shingle") % 4)
-    sizes = kept.groupBy("shingle").agg(
-        F.count("*").alias("nodes"), F.min(F.struct("rarity", "digest", "n")).alias("first"),
-        F.min(F.struct(turn.alias("turn"), "digest", "n")).alias("second"))
-    return materialise(kept.join(sizes.where("nodes > 1"), "shingle").select(
-        "shingle", "digest", "n", "nodes",
-        *[F.when(F.col("nodes") > SMALL_GROUP, F.struct(f"{c}.digest", f"{c}.n")).alias(c) for c in ("first", "second")]
+    shared = kept.groupBy("shingle").agg(
+        F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("digest")).alias("members"),
+        F.min(F.struct("rarity", "digest", "n")).alias("first"),
+        F.min(F.struct(turn.alias("turn"), "digest", "n")).alias("second")).where("nodes > 1")
+    chosen = shared.groupBy("nodes", "members").agg(F.min(F.struct("shingle", "first", "second")).alias("one")).select(
+        "nodes", "one.*")
+    return materialise(kept.join(chosen, "shingle").select(
+        "shingle", "digest", "n", "nodes", *[F.struct(f"{c}.digest", f"{c}.n").alias(c) for c in ("first", "second")]
     ), "meetings")
 
 
@@ -192,72 +207,153 @@ def _near_sizes(x, y, percent: int):
     return F.least(x, y) * 100 >= F.greatest(x, y) * percent
 
 
-def _within_reach(meetings: DataFrame, shared: DataFrame, other_groups, percent: int) -> DataFrame:
-    """Pairs that can still be similar enough, from ``(a, a_n, b, b_n)`` for each shingle where they meet.
+def _centre_pairs(meetings: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Each node with the nearest of the centres that it meets."""
+    met = meetings.select("digest", "n", F.explode(F.array("first", "second")).alias("centre")).where(
+        (F.col("digest") != F.col("centre.digest")) & _near_sizes("n", "centre.n", percent)
+    ).select("digest", F.col("centre.digest").alias("other")).distinct()
+    for end in ("digest", "other"):
+        met = met.join(nodes.select(F.col("digest").alias(end), F.col("n").alias(f"{end}_n"),
+                                    F.col("bits").alias(f"{end}_bits")), end)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = [_differing(x, y) for x, y in zip(
+                batch["digest_bits"].to_pylist(), batch["other_bits"].to_pylist(), strict=True)]
+            total = batch["digest_n"].to_numpy() + batch["other_n"].to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [batch["digest"], batch["other"], pa.array(total), pa.array(apart, pa.int64())],
+                ["digest", "other", "total", "apart"]).filter(pa.array(_possible(total, np.array(apart), percent)))
+
+    return _nearest(met.mapInArrow(run, "digest long, other long, total long, apart long"))
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """For each ``digest`` the pair with the fewest differing bits, as ``(a, b, total)``."""
+    best = pairs.groupBy("digest").agg(F.min(F.struct("apart", "other", "total")).alias("best"))
+    return _as_pairs(best.select("digest", "best.other", "best.total"))
+
+
+def _as_pairs(pairs: DataFrame) -> DataFrame:
+    return materialise(pairs.select(
+        F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b"), "total").distinct(), "pairs")
+
+
+def _differing(x: bytes, y: bytes) -> int:
+    """Bits in which two maps differ, the longer one folded to the length of the shorter."""
+    x, y = _folded([x, y], min(len(x), len(y)))
+    return int(np.bitwise_count(x ^ y).sum())
+
 
-    Take the node whose prefix ends first in the global order. All it shares with the other up
-    to there is in both prefixes, and after it come ``ceil(percent% of n) - 1`` shingles. Meetings
-    in the groups not looked at (``other_groups``) are counted as if all were shared.
+def _possible(total, apart, percent: int):
+    """Whether sets of ``total`` shingles together can be similar enough when at least ``apart`` are in one only."""
+    return (total - apart) * 100 >= (total + apart) * percent
+
+
+def _pairs_between(meetings: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs that meet, may be similar enough, and are in different components so far.
+
+    With ``nearest`` only the nearest such node for each one. Nodes around a very common
+    shingle are dealt into blocks, and each two blocks are compared in a task of their own.
     """
-    pairs = shared.groupBy("a", "a_n", "b", "b_n").agg(F.count("*").alias("met"))
-    more = meetings.where(other_groups).groupBy("digest").agg(F.count("*").alias("more"))
-    for end in ("a", "b"):
-        pairs = pairs.join(more.select(F.col("digest").alias(end), F.col("more").alias(f"{end}_more")), end, "left")
-    unseen = F.least(F.coalesce("a_more", F.lit(0)), F.coalesce("b_more", F.lit(0)))
-    after = F.ceil(F.greatest("a_n", "b_n") * percent / 100) - 1
-    total = F.col("a_n") + F.col("b_n")
-    return pairs.where((F.col("met") + unseen + after) * (100 + percent) >= total * percent).select(
-        "a", "b", total.alias("total"))
-
-
-def _ends(left: DataFrame, right: DataFrame, on: list[str], percent: int) -> DataFrame:
-    """Two tables of nodes joined to pairs, smaller node first."""
-    pair = left.select(*on, F.struct("digest", "n").alias("x")).join(
-        right.select(*on, F.struct("digest", "n").alias("y")), on).where(
-        (F.col("x.digest") < F.col("y.digest")) & _near_sizes("x.n", "y.n", percent))
-    return pair.select(F.col("x.digest").alias("a"), F.col("x.n").alias("a_n"), F.col("y.digest").alias("b"),
-                       F.col("y.n").alias("b_n"))
-
-
-def _close_pairs(meetings: DataFrame, percent: int) -> DataFrame:
-    """Pairs that meet in a shingle few nodes share."""
-    small = meetings.where(F.col("nodes") <= SMALL_GROUP)
-    return _within_reach(meetings, _ends(small, small, ["shingle"], percent), F.col("nodes") > SMALL_GROUP, percent)
-
-
-def _centre_pairs(meetings: DataFrame, percent: int) -> DataFrame:
-    """Each node that meets many others, with the centres."""
-    large = meetings.where(F.col("nodes") > SMALL_GROUP)
-    return large.select("digest", "n", F.explode(F.array("first", "second")).alias("centre")).where(
-        (F.col("digest") != F.col("centre.digest")) & _near_sizes("n", "centre.n", percent)).select(
-        F.least("digest", "centre.digest").alias("a"), F.greatest("digest", "centre.digest").alias("b"),
-        (F.col("n") + F.col("centre.n")).alias("total")).distinct()
-
-
-def _pairs_between(meetings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs that meet in a shingle many nodes share, and are in different components so far."""
-    large = F.col("nodes") > SMALL_GROUP
-    nodes = (
-        meetings.where(large).select("shingle", "digest", "n")
+    placed = (
+        meetings.select("shingle", "digest", "nodes")
         .join(groups.withColumnRenamed("node", "digest"), "digest", "left")
         .withColumn("component", F.coalesce("component", "digest"))
     )
-    sides = nodes.groupBy("shingle", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    split = sides.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    sides = sides.join(split.where("x < y").select("shingle"), "shingle")
-    apart = sides.alias("l").join(sides.alias("r"), "shingle").where(
-        (F.col("l.component") != F.col("r.component"))
-        & (F.col("l.low") * percent <= F.col("r.high") * 100) & (F.col("r.low") * percent <= F.col("l.high") * 100)
-    ).select("shingle", F.col("l.component").alias("component"), F.col("r.component").alias("other"))
-    left = apart.join(nodes, ["shingle", "component"]).select(
-        "shingle", F.col("other").alias("component"), "digest", "n")
-    return _within_reach(meetings, _ends(left, nodes, ["shingle", "component"], percent), ~large, percent)
-
-
-def _links(pairs: DataFrame, texts: DataFrame, rep: DataFrame, width: int, percent: int) -> DataFrame:
+    split = placed.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+    blocks = F.ceil(F.col("nodes") / BLOCK)
+    own = F.pmod(F.xxhash64("digest"), blocks)
+    facing = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: F.struct(
+        F.least(k, own).alias("low"), F.greatest(k, own).alias("high")))
+    dealt = (
+        placed.join(split.where("x < y").select("shingle"), "shingle")
+        .withColumn("own", own).withColumn("facing", facing)
+        .join(nodes.select("digest", "n", "bits"), "digest")
+    )
+    dealt = dealt.where(F.col("nodes") <= BLOCK).withColumn("block", F.col("facing")[0]).union(
+        dealt.where(F.col("nodes") > BLOCK).withColumn("block", F.explode("facing")))
+    found = (
+        dealt.select("shingle", "block.low", "block.high", "own", "digest", "component", "n", "bits")
+        .repartition("shingle", "low", "high").sortWithinPartitions("shingle", "low", "high")
+        .mapInArrow(_compared(percent, nearest), "digest long, other long, total long, apart long")
+    )
+    return _nearest(found) if nearest else _as_pairs(found)
+
+
+def _compared(percent: int, nearest: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare the nodes of each run of equal ``(shingle, low, high)``."""
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, table]) if held else table
+            keys = np.stack([held[c].to_numpy() for c in ("shingle", "low", "high")])
+            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            if len(cuts):
+                yield from _pairs_of(held.slice(0, cuts[-1]), cuts, percent, nearest)
+                held = held.slice(cuts[-1])
+        if held:
+            yield from _pairs_of(held, np.array([len(held)]), percent, nearest)
+
+    return run
+
+
+def _pairs_of(table: pa.Table, ends: np.ndarray, percent: int, nearest: bool) -> Iterator[pa.RecordBatch]:
+    columns = {c: table[c].to_numpy() for c in ("digest", "component", "n", "own", "low", "high")}
+    maps = table["bits"].to_pylist()
+    found, size, start = [], 0, 0
+    for end in ends.tolist():
+        order = start + np.argsort(columns["n"][start:end], kind="stable")
+        names, homes, sizes, sides = (columns[c][order] for c in ("digest", "component", "n", "own"))
+        across = columns["low"][start] != columns["high"][start]
+        reach = np.searchsorted(sizes * percent, sizes * 100, side="right")  # sets beyond are too large
+        lengths = np.array([len(maps[k]) for k in order.tolist()])
+        first = -1
+        for i in range(end - start - 1):
+            other = homes[i + 1 : reach[i]] != homes[i]
+            if across:
+                other &= sides[i + 1 : reach[i]] != sides[i]
+            rivals = i + 1 + np.flatnonzero(other)
+            if not len(rivals):
+                continue
+            if first < 0 or lengths[i] != lengths[first]:
+                first = i
+                last = reach[np.searchsorted(lengths, lengths[i], side="right") - 1]
+                folded = _folded([maps[k] for k in order[first:last].tolist()], int(lengths[i]))
+            apart = np.bitwise_count(folded[rivals - first] ^ folded[i - first]).sum(axis=1, dtype=np.int64)
+            total = sizes[rivals] + sizes[i]
+            kept = _possible(total, apart, percent)
+            if kept.any():
+                rivals = names[rivals[kept]]
+                found.append(np.stack([np.full(len(rivals), names[i]), rivals, total[kept], apart[kept]]))
+                size += len(rivals)
+            if size >= PAIRS_HELD:
+                yield _pair_batch(found, nearest)
+                found, size = [], 0
+        start = end
+    if found:
+        yield _pair_batch(found, nearest)
+
+
+def _folded(maps: list[bytes], length: int) -> np.ndarray:
+    """Bit maps brought to ``length`` bytes, a row each."""
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(m, np.uint64).reshape(-1, length // 8), axis=0) for m in maps])
+
+
+def _pair_batch(found: list[np.ndarray], nearest: bool) -> pa.RecordBatch:
+    pairs = np.concatenate(found, axis=1)
+    if nearest:
+        pairs = np.concatenate([pairs, pairs[[1, 0, 2, 3]]], axis=1)
+        pairs = pairs[:, np.lexsort((pairs[1], pairs[3], pairs[0]))]
+        pairs = pairs[:, np.concatenate(([True], pairs[0, 1:] != pairs[0, :-1]))]
+    return pa.RecordBatch.from_arrays([pa.array(p) for p in pairs], ["digest", "other", "total", "apart"])
+
+
+def _links(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs that are similar enough: overlaps counted per fragment and summed per pair."""
     ends = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-    wanted = rep.join(ends, "digest").select("source_key").distinct()
+    wanted = materialise(nodes.join(ends, "digest").select("source_key").distinct(), "wanted")  # its size is known now
     pieces = materialise(
         texts.join(wanted, "source_key", "left_semi").select("text")
         .mapInArrow(_fragments(width), "digest long, fragment int, shingles array<long>"), "fragments")

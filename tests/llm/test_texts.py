@@ -69,9 +69,8 @@ def test_components_of_chains_and_loops(spark):
     assert got == {**dict.fromkeys(range(41), 0), 99: 99, 100: 99, 101: 99, 55: 55}
 
 
-@pytest.mark.parametrize("small", [16, 2])
-def test_near_copies_equal_brute_force(docs, texts, monkeypatch, small):
-    monkeypatch.setattr(ngram_join, "SMALL_GROUP", small)
+def groups_by_brute_force(texts):
+    """Size of each text's shingle set, and the smallest text linked with it."""
     sets = []
     for text in texts:
         w = split(text)
@@ -79,12 +78,37 @@ def test_near_copies_equal_brute_force(docs, texts, monkeypatch, small):
     least = list(range(len(texts)))
     links = [(a, b) for a, b in itertools.combinations(least, 2)
              if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    for _ in texts:
+    before = None
+    while least != before:
+        before = list(least)
         for a, b in links:
             least[a] = least[b] = min(least[a], least[b])
+    return {k: (len(s), least[k]) for k, s in enumerate(sets)}
+
+
+def test_near_copies_equal_brute_force(docs, texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_groups(docs).collect()}
     assert got.pop(None) == (1, texts.index("Two  words"))
-    assert got == {k: (len(s), least[k]) for k, s in enumerate(sets)}
+    assert got == groups_by_brute_force(texts)
+
+
+@pytest.mark.parametrize("block", [4096, 20])
+def test_copies_around_the_least_similarity(spark, monkeypatch, block):
+    """Copies with so many edits that some pairs are linked and some are not, by chance."""
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    monkeypatch.setattr(ngram_join, "PAIRS_HELD", block)
+    rng = random.Random(5)
+    original = [f"w{rng.randrange(500)}" for _ in range(150)]
+    copies = []
+    for k in range(120):
+        words = original[: rng.randrange(115, 151)]
+        for _ in range(k % 5):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(10**6)}"
+        copies.append(" ".join(words))
+    wanted = groups_by_brute_force(copies)
+    assert 2 < len({component for _, component in wanted.values()}) < 100
+    rows = ngram_join.similar_groups(spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == wanted
 
 
 def test_near_copies_of_nothing(nothing):
