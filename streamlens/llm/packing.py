@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from struct import pack as pack_ids
 
 import numpy as np
@@ -65,6 +66,12 @@ class WordIds(dict):
         return [b"".join(map(self.__getitem__, found)) for found in split]
 
 
+@lru_cache(maxsize=1)
+def word_ids(spec: str) -> WordIds:
+    """One memory of words for all tasks that a worker process runs."""
+    return WordIds(Tokenizer.from_str(spec))
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 4096, id_col: str = "doc_id",
                  text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """Each text's tokens and ``end_id``, cut after every ``window`` tokens.
@@ -78,7 +85,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordIds(Tokenizer.from_str(spec.value))
+        words = word_ids(spec.value)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
