@@ -212,3 +212,9 @@ def test_live_job_resumes_from_the_command_line(spark, sf001, tmp):
                                                         checkpoint=f"{tmp}/ck", set=[]))
     live = sj.stream_status_by_hour(spark, f"{tmp}/in", folders=(f"{tmp}/out", f"{tmp}/ck"))
     same(live, jobs.status_by_hour(spark, sf001))
+
+
+@pytest.mark.parametrize("name", ["top_urls", "top_urls_kafka", "top_urls_with_errors", "referrer_flows_by_window",
+                                  "trending_hashtags", "top_authors_by_window", "error_alarm"])
+def test_whole_live_sliding_job_equals_its_batch_job(spark, sf001, name):
+    same(getattr(sj, f"stream_{name}")(spark, sf001), getattr(jobs, name)(spark, sf001))
