@@ -3,23 +3,25 @@
 The paths of each host form a tree of segments. Going down, segments that vary (ids,
 titles) are generalised into a wildcard, and branches whose labelled URLs are blocked
 about equally often are merged. The resulting templates are rejected by their share of
-blocked URLs, smoothed towards the share among all labelled URLs.
+blocked URLs. Where a host has few labelled URLs or none, the share is smoothed towards
+that of the same branch on other hosts, and of the branches above it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..storage import materialise
 
-#: Segments that templates distinguish; what is deeper is left out.
-DEPTH = 4
-#: A segment is a wildcard if its values come up fewer times than this on average.
-ROWS_PER_VALUE = 4
+#: A segment is a wildcard if it has more than this times the square root of the paths in values. The values
+#: of a fixed set (languages, sections) fall behind that as a host grows, and those of ids and titles do not.
+SPREAD = 3.0
 #: Bands of blocked shares; branches in one band are merged.
 BANDS = 4
-#: Weight of the overall share in a template's, in URLs.
+#: Weight of the more general share in a template's, in URLs, and in a branch's over all hosts, in hosts.
 PRIOR = 5.0
 
 
@@ -50,9 +52,8 @@ def judged_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id"
     """``(page_id, host, path, rule, verdict, template, blocked_share)`` for every row of ``pages``.
 
     ``rules`` gives ``allow`` or ``block`` for each ``host/path``. URLs that no rule fits are
-    blocked if the smoothed share of blocked URLs in their template is over a half. The overall
-    share counts as a half at most, so a template without labelled URLs is allowed. Null URLs
-    have an empty host and path.
+    blocked if the smoothed share of blocked URLs in their template is over a half. What no
+    labelled URL of any host resembles is allowed. Null URLs have an empty host and path.
     """
     judged = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"))
     judged = judged.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
@@ -66,18 +67,20 @@ def judged_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id"
     paths = (
         judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.count("ruled").alias("labelled"),
                                            F.coalesce(F.sum(blocked), F.lit(0)).alias("blocked"))
-        .withColumn("segments", segments).withColumn("template", F.lit(""))
+        .withColumn("segments", segments).withColumn("template", F.lit("")).withColumn("branch", F.lit(""))
+        .withColumn("usual", F.lit(0.0))
     )
     paths = materialise(paths, "paths")
-    for depth in range(DEPTH):
-        paths = materialise(_descend(paths, depth), "paths")
-    nodes = paths.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-    known, rejected = paths.agg(F.sum("labelled"), F.sum("blocked")).first()
-    usual = min(0.5, (rejected or 0) / (known or 1))
-    purity = nodes.select(
-        "host", "template",
-        ((F.col("blocked") + PRIOR * usual) / (F.col("labelled") + PRIOR)).alias("blocked_share"))
-    found = paths.select("host", "path", "template").join(purity, ["host", "template"])
+    deepest = paths.agg(F.max(F.size("segments"))).first()[0] or 0
+    ended = [paths.where(F.size("segments") == 0)]
+    for depth in range(deepest):
+        paths = materialise(_descend(paths.where(F.size("segments") > depth), depth), "paths")
+        ended.append(paths.where(F.size("segments") == depth + 1))
+    paths = reduce(DataFrame.union, ended)
+    nodes = paths.groupBy("host", "template").agg(F.sum("labelled").alias("known"), F.sum("blocked").alias("rejected"))
+    found = paths.join(nodes, ["host", "template"]).select(
+        "host", "path", "template",
+        ((F.col("rejected") + PRIOR * F.col("usual")) / (F.col("known") + PRIOR)).alias("blocked_share"))
     return judged.join(found, ["host", "path"]).select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(F.col("blocked_share") > 0.5, "block").otherwise("allow")).alias("verdict"),
@@ -85,16 +88,33 @@ def judged_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id"
 
 
 def _descend(paths: DataFrame, depth: int) -> DataFrame:
-    """Extend each path's template by its segment at ``depth``: literal, wildcard, or a band of merged branches."""
+    """Extend each path's template by its segment at ``depth``: literal, wildcard, or a band of merged branches.
+
+    ``branch`` is the template without merging, which other hosts may share, and ``usual`` its share over all hosts.
+    """
     here = paths.withColumn("segment", F.get("segments", F.lit(depth)))
-    values = here.where("segment is not null").groupBy("host", "template", "segment").agg(
-        F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-    nodes = values.groupBy("host", "template").agg((F.sum("n") < F.count("*") * ROWS_PER_VALUE).alias("varies"))
+    values = here.groupBy("host", "template", "branch", "segment", "usual").agg(
+        F.count("*").alias("paths"), F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    nodes = values.groupBy("host", "template").agg(
+        (F.count("*") > SPREAD * F.sqrt(F.sum("paths"))).alias("varies"))
     share = (F.col("blocked") + 0.5) / (F.col("labelled") + 1)
     band = F.when(F.col("labelled") == 0, F.col("segment")).otherwise(
         F.concat(F.lit("{"), F.floor(share * BANDS).cast("string"), F.lit("}")))
     steps = values.join(nodes, ["host", "template"]).select(
-        "host", "template", "segment", F.when(F.col("varies"), F.lit("*")).otherwise(band).alias("step"))
-    return here.join(steps, ["host", "template", "segment"], "left").select(
-        "host", "path", "n", "labelled", "blocked", "segments",
-        F.concat("template", F.coalesce(F.concat(F.lit("/"), "step"), F.lit(""))).alias("template"))
+        "host", "template", "branch", "segment", "usual", "labelled", "blocked", "varies",
+        F.when(F.col("varies"), F.lit("*")).otherwise(band).alias("step"),
+        F.concat("branch", F.lit("/"), F.when(F.col("varies"), F.lit("*")).otherwise(F.col("segment"))).alias("below"))
+    # A host counts once for a branch, however many pages it has there.
+    elsewhere = (
+        steps.where("labelled > 0").groupBy("below", "host")
+        .agg((F.sum("blocked") / F.sum("labelled")).alias("share"))
+        .groupBy("below").agg(F.count("*").alias("hosts"), F.sum("share").alias("shares"))
+    )
+    usual = (F.coalesce("shares", F.lit(0.0)) + PRIOR * F.col("usual")) / (F.coalesce("hosts", F.lit(0)) + PRIOR)
+    # All of a branch's paths under a wildcard are the branch again, which has been counted.
+    steps = steps.join(elsewhere, "below", "left").select(
+        "host", "template", "branch", "segment", "step", "below",
+        F.when(F.col("varies"), F.col("usual")).otherwise(usual).alias("usual"))
+    return here.drop("usual").join(steps, ["host", "template", "branch", "segment"]).select(
+        "host", "path", "n", "labelled", "blocked", "segments", F.concat("template", F.lit("/"), "step").alias("template"),
+        F.col("below").alias("branch"), "usual")

@@ -51,6 +51,25 @@ def test_urls_are_judged_by_rule_or_template(spark):
     assert {got[k].verdict for k in range(6, 26)} == {"block"} and {got[k].verdict for k in range(26, 46)} == {"allow"}
 
 
+@pytest.mark.parametrize("pages", [3, 60])
+def test_urls_without_a_rule_are_judged_alike_on_small_and_large_hosts(spark, pages):
+    """Made-up hosts: a branch that is blocked on others, one that is allowed there, and one told apart far down."""
+    rules = {"net/": "block", "net/en/": "allow", "net/a/b/c/d/good/": "allow"}
+    parts = ["en", "es", "a/b/c/d/good", "a/b/c/d/bad"]
+    urls = [(host, part, f"http://{host}/{part}/{k}") for host in [*[f"h{k}.net" for k in range(12)], "x.com"]
+            for part in parts for k in range(pages)]
+    table = spark.createDataFrame([(k, u[2]) for k, u in enumerate(urls)], "page_id long, url string")
+    got = {(urls[r.page_id][1], r.verdict) for r in url_templates.judged_urls(table, rules).collect() if r.rule is None}
+    assert got == {("en", "allow"), ("es", "block"), ("a/b/c/d/good", "allow"), ("a/b/c/d/bad", "block")}
+
+
+def test_one_blocked_page_does_not_block_its_host(spark):
+    urls = [f"http://small.com/{part}/1" for part in ("de", "en", "fr")]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_templates.judged_urls(table, {"small.com/de/": "block"}).collect()
+    assert {r.page_id: r.verdict for r in rows} == {0: "block", 1: "allow", 2: "allow"}
+
+
 @pytest.mark.parametrize("stretch", [3600, 10])
 def test_revisits_take_the_latest_earlier_response(spark, monkeypatch, stretch):
     monkeypatch.setattr(revisits, "STRETCH_SECONDS", stretch)
