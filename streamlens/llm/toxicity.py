@@ -29,6 +29,8 @@ MAX_ENTRIES = 1 << 20
 DISCOUNT = 1.5
 #: Preference, as a log-likelihood ratio, that a word may have by chance.
 MARGIN = 1.0
+#: Constant and slopes without labelled texts of both classes to set them: every text is then probably ordinary.
+NO_SCALE = np.array([-2.0, 0.0, 0.0])
 START = _U(0x5D1C0E8B7A3F9264)
 
 
@@ -76,7 +78,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict:
     keys = _pair(*(kept[c].to_numpy().view(_U) for c in ("before", "word")))
     order = np.argsort(keys)
     model |= {"pair": keys[order], "pair_n": np.stack([kept[c].to_numpy()[order] for c in ("n0", "n1")])}
-    model["scale"] = np.array([0.0, -2.0, 0.0])
+    model["scale"] = NO_SCALE
     model["scale"] = _fit_scale(sample.where("turn % 4 = 0").select("text", "label"), model)
     return model
 
@@ -135,8 +137,8 @@ def _fit_scale(sample: DataFrame, model: dict) -> np.ndarray:
                 [pa.array(found[:, 0]), pa.array(found[:, 1]), batch["label"]], ["mean", "root", "label"])
 
     rows = sample.mapInArrow(run, "mean double, root double, label int").toArrow()
-    if not len(rows):
-        return model["scale"]
+    if len(rows["label"].unique()) < 2:
+        return NO_SCALE
     x = np.stack([np.ones(len(rows)), rows["mean"].to_numpy(), rows["root"].to_numpy()], axis=1)
     y, w = rows["label"].to_numpy(), np.zeros(3)
     for _ in range(50):

@@ -219,3 +219,11 @@ def test_classifiers_learn_marks_of_a_class(spark, classifier, label):
     assert sum(held) / len(held) > 0.95
     empty = classifier.fit(data, data.select("doc_id", "label").limit(0))
     assert classifier.scored(data, empty).count() == 1200
+
+
+@pytest.mark.parametrize("labels", [[], [(k, 1) for k in range(40)], [(10**6, 1), (10**6 + 1, 0)]])
+def test_texts_stay_without_labels_of_both_classes(spark, labels):
+    """No labels, labels of one class, and labels of other texts: nothing tells a toxic text."""
+    docs = spark.createDataFrame([(k, f"some plain words {k}") for k in range(80)], "doc_id long, text string")
+    model = toxicity.fit(docs, spark.createDataFrame(labels, "doc_id long, label int"))
+    assert toxicity.scored(docs, model).where("score < 0.3").count() == 80
