@@ -46,10 +46,24 @@ def gap_sessions(
     A null key is one key. ``bucket_seconds`` (default: the gap) must not
     exceed the gap.
     """
+    pieces = session_pieces(df, key_col, time_col, order_col, click_col, gap_seconds, max_clicks, bucket_seconds)
+    return merged_sessions(pieces, key_col, gap_seconds, max_clicks)
+
+
+def session_pieces(
+    df: DataFrame,
+    key_col: str,
+    time_col: str,
+    order_col: str,
+    click_col: str,
+    gap_seconds: int = 1800,
+    max_clicks: int = 10,
+    bucket_seconds: int | None = None,
+) -> DataFrame:
+    """One piece of a session per key and bucket: ``_key, _bucket, first_t, last_t, n, clicks``."""
     bucket_seconds = bucket_seconds or gap_seconds
     if bucket_seconds > gap_seconds:
         raise ValueError("buckets must not be longer than the gap")
-    gap = F.lit(gap_seconds * _MICROS)
     rows = df.select(
         F.col(key_col).alias("_key"),
         F.col(time_col).alias("_t"),
@@ -58,19 +72,29 @@ def gap_sessions(
         epoch_bucket(F.col(time_col), bucket_seconds).alias("_bucket"),
     )
 
-    # Pass 1: one session piece per (key, bucket), from partial aggregates only.
     bounds = rows.groupBy("_key", "_bucket").agg(
         F.min("_t").alias("first_t"), F.max("_t").alias("last_t"), F.count(F.lit(1)).alias("n")
     )
     firsts = top_k_per_group(rows, ["_key", "_bucket"], [F.col("_t"), F.col("_o")], max_clicks, "_r")
     clicks = firsts.groupBy(F.col("_key").alias("_ck"), F.col("_bucket").alias("_cb")).agg(
-        F.array_sort(F.collect_list(F.struct("_r", "_click"))).alias("clicks")
+        F.array_sort(F.collect_list(F.struct("_t", "_o", "_r", "_click"))).alias("clicks")
     )
-    pieces = bounds.join(
+    return bounds.join(
         clicks, F.col("_key").eqNullSafe(F.col("_ck")) & (F.col("_bucket") == F.col("_cb"))
     ).drop("_ck", "_cb")
 
-    # Pass 2: merge neighbouring pieces of a key with the gap rule.
+
+def combined_pieces(pieces: DataFrame, max_clicks: int = 10) -> DataFrame:
+    """Pieces of separate sets of rows as those of all the rows together."""
+    return pieces.groupBy("_key", "_bucket").agg(
+        F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), F.sum("n").alias("n"),
+        F.slice(F.array_sort(F.flatten(F.collect_list("clicks"))), 1, max_clicks).alias("clicks"),
+    )
+
+
+def merged_sessions(pieces: DataFrame, key_col: str, gap_seconds: int = 1800, max_clicks: int = 10) -> DataFrame:
+    """Sessions from pieces: neighbouring ones of a key are merged with the gap rule."""
+    gap = F.lit(gap_seconds * _MICROS)
     w2 = Window.partitionBy("_key").orderBy("first_t", "_bucket")
     prev_last = F.lag("last_t").over(w2)
     new = prev_last.isNull() | (F.unix_micros(F.col("first_t")) - F.unix_micros(prev_last) > gap)

@@ -27,12 +27,12 @@ from .streams import (
     ranker,
     read_append,
     read_complete,
+    read_counts,
     read_sliding,
-    read_updates,
     start_append,
     start_complete,
+    start_partials,
     start_sliding,
-    start_updates,
 )
 
 log = logging.getLogger(__name__)
@@ -115,59 +115,54 @@ def stream_status_by_hour(spark: SparkSession, data_dir: str, folders: Folders |
     ).orderBy("window_start", "status")
 
 
-def stream_agent_counts(spark: SparkSession, data_dir: str, watermark: str = "10 minutes",
-                        folders: Folders | None = None) -> DataFrame:
+def stream_agent_counts(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Live requests per user agent per one-second arrival batch."""
     parsed = logs.parse_access_logs(table_stream(spark, data_dir, "access_lines"))
-    agg = (
-        parsed.withWatermark("ts", watermark)
-        .groupBy(F.window("ts", "1 second").alias("w"), "agent")
-        .agg(F.count(F.lit(1)).alias("total"))
-        .select(F.col("w.start").alias("batch_start"), "agent", "total")
-    )
+
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.window("ts", "1 second").alias("w"), "agent").agg(
+            F.count(F.lit(1)).alias("total")).select(F.col("w.start").alias("batch_start"), "agent", "total")
+
     out, ck = folders or run_folders(spark, "agent_counts")
-    drain(start_updates(agg, out, ck, _TO_END))
-    return read_updates(spark, out, ["batch_start", "agent"])
+    drain(start_partials(parsed.select("ts", "agent"), count, out, ck, _TO_END))
+    return read_counts(spark, out, ["batch_start", "agent"])
 
 
-def stream_crawler_share_by_hour(spark: SparkSession, data_dir: str, watermark: str = "10 minutes",
-                                 folders: Folders | None = None) -> DataFrame:
+def stream_crawler_share_by_hour(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Live per-hour share of the busiest address and of declared crawlers, by arrival hour.
 
-    The query keeps one count per (hour, address) in an update-mode aggregate and logs the counts each trigger
-    changed; the per-hour step runs over the latest counts when the result is read.
+    Each micro-batch writes its own counts per (hour, address); the per-hour step runs over their sums when the
+    result is read.
     """
-    agg = live_address_hour_counts(table_stream(spark, data_dir, "access_lines"), watermark)
     out, ck = folders or run_folders(spark, "crawler_share_by_hour")
-    drain(start_updates(agg, out, ck, _TO_END))
-    return logs.crawler_shares(read_updates(spark, out, ["window_start", "ip"]))
+    lines = table_stream(spark, data_dir, "access_lines")
+    drain(start_partials(lines, live_address_hour_counts, out, ck, _TO_END))
+    return logs.crawler_shares(read_counts(spark, out, ["window_start", "ip"]))
 
 
-def live_address_hour_counts(lines: DataFrame, watermark: str = "10 minutes") -> DataFrame:
-    """Update-mode ``window_start, ip, n, crawler_n`` counts per (arrival hour, address) of a line stream."""
+def live_address_hour_counts(lines: DataFrame) -> DataFrame:
+    """``window_start, ip, n, crawler_n`` counts per (arrival hour, address) of lines."""
     return (
-        logs.address_hour_rows(lines).withWatermark("ts", watermark)
+        logs.address_hour_rows(lines)
         .groupBy(F.window("ts", "1 hour").alias("w"), "ip")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if("crawler").alias("crawler_n"))
         .select(F.col("w.start").alias("window_start"), "ip", "n", "crawler_n")
     )
 
 
-def stream_posts_by_account_year(spark: SparkSession, data_dir: str, watermark: str = "10 minutes",
-                                 limit: int = 30, folders: Folders | None = None) -> DataFrame:
+def stream_posts_by_account_year(spark: SparkSession, data_dir: str, limit: int = 30,
+                                 folders: Folders | None = None) -> DataFrame:
     """Live posts per account-creation year in ten-second tumbling windows; the smallest 30 years."""
     from ..functions.text import utc_year
 
-    s = table_stream(spark, data_dir, "posts")
-    agg = (
-        s.withWatermark("ts", watermark)
-        .groupBy(F.window("ts", "10 seconds").alias("w"), utc_year(F.col("user.created_at")).alias("year"))
-        .agg(F.count(F.lit(1)).alias("posts"))
-        .select(F.col("w.end").alias("window_end"), "year", "posts")
-    )
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.window("ts", "10 seconds").alias("w"), "year").agg(
+            F.count(F.lit(1)).alias("posts")).select(F.col("w.end").alias("window_end"), "year", "posts")
+
+    rows = table_stream(spark, data_dir, "posts").select("ts", utc_year(F.col("user.created_at")).alias("year"))
     out, ck = folders or run_folders(spark, "posts_by_account_year")
-    drain(start_updates(agg, out, ck, _TO_END))
-    current = read_updates(spark, out, ["window_end", "year"])
+    drain(start_partials(rows, count, out, ck, _TO_END))
+    current = read_counts(spark, out, ["window_end", "year"])
     ranked = top_k_per_group(current, ["window_end"], [F.col("year").asc_nulls_last()], limit, "_n")
     return ranked.select("window_end", "year", "posts")
 

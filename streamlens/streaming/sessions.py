@@ -1,126 +1,32 @@
-"""Live per-address sessions with ``applyInPandasWithState``.
-
-State per address is the list of its open sessions, each reduced to its bounds,
-request count and first ``max_clicks`` clicks, so it stays small however busy
-the address is. Rows may arrive out of time order: new rows and open sessions
-are merged whenever they lie within the gap of each other, so a late row can
-extend a session or join two. A session closes once the watermark has passed
-its last request plus the gap; it is then emitted once and leaves the state.
-
-Each call also emits a snapshot of the address's open sessions (and a marker
-row, so an empty snapshot is visible). The current sessions of the stream are
-the closed rows plus, per address, the open rows of its newest snapshot; that
-includes sessions still open when the input ends.
+"""Live per-address sessions.
+
+Each micro-batch reduces its own clicks to session pieces, one per address and
+stretch of time no longer than the gap (see ``operators.sessions``), and writes
+them under its batch id. Readers combine the pieces of all batches and merge
+neighbours with the gap rule. There is no watermark and no state: a row counts
+however late it arrives, also when it extends a session or joins two, and a
+retried batch replaces its own pieces. Sessions still open are included.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from ..sinks.files import read_batches, write_batch
-from .runner import start
-
-OUTPUT_SCHEMA = (
-    "ip STRING, session_start TIMESTAMP, last_seen TIMESTAMP, session_length BIGINT, "
-    "clickstream ARRAY<STRING>, kind STRING"
-)
-STATE_SCHEMA = "sessions STRING"
-
-
-def session_updater(gap_seconds: int = 1800, max_clicks: int = 10):
-    """The state function: merge new requests into open sessions, close those the watermark passed."""
-    gap_us = gap_seconds * 1_000_000
 
-    def _merge(segments: list[dict]) -> list[dict]:
-        """Merge time-sorted segments that overlap or lie within the gap of each other."""
-        segments.sort(key=lambda s: (s["start"], s["clicks"][0][:2] if s["clicks"] else (0, 0)))
-        merged: list[dict] = []
-        for seg in segments:
-            if merged and seg["start"] - merged[-1]["last"] <= gap_us:
-                cur = merged[-1]
-                cur["start"] = min(cur["start"], seg["start"])
-                cur["last"] = max(cur["last"], seg["last"])
-                cur["n"] += seg["n"]
-                cur["clicks"] = sorted(cur["clicks"] + seg["clicks"])[:max_clicks]
-            else:
-                merged.append({**seg, "clicks": list(seg["clicks"])})
-        return merged
-
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ip = key[0]
-        sessions = json.loads(state.get[0]) if state.exists else []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                t = pdf["t_us"].to_numpy(dtype="int64")
-                order = np.lexsort((pdf["seq"].to_numpy(), t))
-                t, seq, url = t[order], pdf["seq"].to_numpy()[order], pdf["url"].to_numpy()[order]
-                breaks = np.flatnonzero(np.diff(t) > gap_us) + 1
-                for lo, hi in zip(np.r_[0, breaks], np.r_[breaks, len(t)]):
-                    clicks = [[int(t[i]), int(seq[i]), str(url[i])] for i in range(lo, min(hi, lo + max_clicks))]
-                    sessions.append({"start": int(t[lo]), "last": int(t[hi - 1]), "n": int(hi - lo),
-                                     "clicks": clicks})
-            sessions = _merge(sessions)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        closed = [s for s in sessions if s["last"] + gap_us < watermark_us]
-        still_open = [s for s in sessions if s["last"] + gap_us >= watermark_us]
-        if still_open:
-            state.update((json.dumps(still_open),))
-            state.setTimeoutTimestamp(min(s["last"] for s in still_open) // 1000 + gap_seconds * 1000 + 1)
-        else:
-            state.remove()
-
-        def rows(group: list[dict], kind: str) -> list[dict]:
-            return [{
-                "ip": ip,
-                "session_start": pd.Timestamp(s["start"], unit="us", tz="UTC"),
-                "last_seen": pd.Timestamp(s["last"], unit="us", tz="UTC"),
-                "session_length": s["n"],
-                "clickstream": [c[2] for c in s["clicks"]],
-                "kind": kind,
-            } for s in group]
-
-        out = rows(closed, "closed") + rows(still_open, "open")
-        # The marker carries placeholder values; readers tell it apart by its kind.
-        epoch = pd.Timestamp(0, unit="us", tz="UTC")
-        out.append({"ip": ip, "session_start": epoch, "last_seen": epoch, "session_length": 0,
-                    "clickstream": [], "kind": "snapshot"})
-        yield pd.DataFrame(out, columns=["ip", "session_start", "last_seen", "session_length", "clickstream", "kind"])
-
-    return update
+from ..operators.sessions import combined_pieces, merged_sessions, session_pieces
+from ..sinks.files import read_batches
+from .streams import start_partials
 
 
 def start_sessions(clicks: DataFrame, output: str, checkpoint: str, gap_seconds: int = 1800, max_clicks: int = 10,
-                   watermark: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None) -> StreamingQuery:
     """Start the live sessionizer over ``ip, ts, seq, url`` click rows."""
-    updates = (
-        clicks.withWatermark("ts", watermark)
-        .select("ip", "ts", F.unix_micros("ts").alias("t_us"), "seq", "url")
-        .groupBy("ip")
-        .applyInPandasWithState(
-            session_updater(gap_seconds, max_clicks), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+    def pieces(batch: DataFrame) -> DataFrame:
+        return session_pieces(batch, "ip", "ts", "seq", "url", gap_seconds, max_clicks)
 
-    return start(updates.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger)
+    return start_partials(clicks, pieces, output, checkpoint, trigger)
 
 
-def read_sessions(spark: SparkSession, output: str) -> DataFrame:
-    """Closed sessions plus each address's open sessions from its newest snapshot."""
-    changes = read_batches(spark, output)
-    newest = F.max(F.when(F.col("kind") == "snapshot", F.col("batch_id"))).over(Window.partitionBy("ip"))
-    marked = changes.withColumn("_newest", newest)
-    keep = (F.col("kind") == "closed") | ((F.col("kind") == "open") & (F.col("batch_id") == F.col("_newest")))
-    return marked.where(keep).select("ip", "session_start", "last_seen", "session_length", "clickstream")
+def read_sessions(spark: SparkSession, output: str, gap_seconds: int = 1800, max_clicks: int = 10) -> DataFrame:
+    """Sessions of all clicks so far; gap and number of clicks as the stream was started with."""
+    return merged_sessions(combined_pieces(read_batches(spark, output), max_clicks), "ip", gap_seconds, max_clicks)

@@ -79,6 +79,23 @@ def read_updates(spark: SparkSession, output: str, keys: Sequence[str]) -> DataF
     return latest_per_key(read_batches(spark, output), keys).drop("batch_id")
 
 
+# ---- partial results per micro-batch ----------------------------------------------------------------------------
+
+def start_partials(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], output: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Write what ``reduce`` makes of each micro-batch's own rows; no row is too late, and there is no state."""
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        write_batch(reduce(batch), output, batch_id)
+
+    return start(rows.writeStream.foreachBatch(emit), checkpoint, trigger)
+
+
+def read_counts(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
+    """Counts per key over all micro-batches: the sums of the columns that are not keys."""
+    counts = read_batches(spark, output).drop("batch_id")
+    return counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in keys])
+
+
 # ---- sliding windows --------------------------------------------------------------------------------------------
 
 def start_sliding(

@@ -218,3 +218,14 @@ def test_live_job_resumes_from_the_command_line(spark, sf001, tmp):
                                   "trending_hashtags", "top_authors_by_window", "error_alarm"])
 def test_whole_live_sliding_job_equals_its_batch_job(spark, sf001, name):
     same(getattr(sj, f"stream_{name}")(spark, sf001), getattr(jobs, name)(spark, sf001))
+
+
+@pytest.mark.parametrize(("name", "table"), [
+    ("agent_counts", "access_lines"), ("crawler_share_by_hour", "access_lines"), ("sessionize", "access_lines"),
+    ("posts_by_account_year", "posts")])
+def test_rows_that_arrive_last_to_first_all_count(spark, sf001, tmp, name, table):
+    """The newest third lands first, so the others are hours behind it."""
+    for part in (2, 1, 0):
+        land_in_parts(sf001, f"{tmp}/in", table, part)
+        live = getattr(sj, f"stream_{name}")(spark, f"{tmp}/in", folders=(f"{tmp}/out", f"{tmp}/ck"))
+    same(live, getattr(jobs, name)(spark, sf001))
