@@ -71,19 +71,26 @@ def score_texts(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_co
         held = spark.sparkContext.broadcast(_load(filters, *segment, total))
         passes.append(materialise(keyed.mapInArrow(
             _score(shared, held), "doc_id long, learnt boolean, text_key long, n_tokens long, n_known long, "
-            "base double, score double, rare array<long>, alone array<boolean>"), "scores"))
+            "base double, score double, word array<long>, before array<long>, pair array<double>, own array<long>, "
+            "ahead array<long>"), "scores"))
         held.unpersist()
     scored = reduce(DataFrame.union, passes)
 
-    unseen = float(total + distinct + 1)
+    # Tokens with a count that the workers do not hold: a negative one is looked up.
+    size, own_weight = float(total + distinct + 1), 1 - PAIR_WEIGHT if total else 1.0
+    own = F.when(F.col("own") < 0, F.coalesce("n", F.lit(0))).otherwise(F.col("own"))
+    ahead = F.when(F.col("ahead") < 0, F.coalesce("n_before", F.lit(0))).otherwise(F.col("ahead"))
+    follows = F.when(ahead > 0, F.least(F.col("pair") / ahead, F.lit(1.0))).otherwise(0.0)
+    base = (own + 1) / size
     rare = (
-        scored.select("text_key", F.explode(F.arrays_zip("rare", "alone")).alias("x"))
-        .select("text_key", F.col("x.rare").alias("word"), F.col("x.alone").alias("alone"))
-        .join(words, "word", "left")
-        .select("text_key", "alone", F.log10((F.coalesce("n", F.lit(0)) + 1) / unseen).alias("base"),
-                F.col("n").isNotNull().cast("long").alias("n_known"))
+        scored.select("text_key", F.explode(F.arrays_zip("word", "before", "pair", "own", "ahead")).alias("x"))
+        .select("text_key", "x.*").join(words, "word", "left")
+        .join(words.select(F.col("word").alias("before"), F.col("n").alias("n_before")), "before", "left")
+        .select("text_key", F.when(F.col("own") < 0, F.log10(base)).otherwise(0.0).alias("base"),
+                F.log10(own_weight * base + PAIR_WEIGHT * follows).alias("score"),
+                ((F.col("own") < 0) & F.col("n").isNotNull()).cast("long").alias("n_known"))
         .groupBy("text_key").agg(F.sum("n_known").alias("n_known"), F.sum("base").alias("base"),
-                                 F.sum(F.when(F.col("alone"), F.col("base")).otherwise(0.0)).alias("score"))
+                                 F.sum("score").alias("score"))
         .select("text_key", F.lit(0).alias("copies"), F.lit(0).cast("long").alias("n_tokens"), "n_known", "base",
                 "score")
     )
@@ -145,12 +152,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _word_table(words: DataFrame, total: int, distinct: int) -> dict:
-    """Counts of the most frequent words, and the mean count of the others."""
+    """Counts of the most frequent words."""
     rows = words.orderBy(F.desc("n"), "word").limit(TABLE_WORDS).toArrow()
     keys, counts = rows["word"].to_numpy().view(_U), rows["n"].to_numpy()
     order = np.argsort(keys)
-    rest = (total - int(counts.sum())) / max(1, distinct - len(counts))
-    return {"keys": keys[order], "counts": counts[order], "rest": max(1.0, rest), "size": float(total + distinct + 1)}
+    return {"keys": keys[order], "counts": counts[order], "size": float(total + distinct + 1)}
 
 
 def _part_bits(total: int) -> int:
@@ -250,7 +256,7 @@ def _pair_counts(pairs: np.ndarray, held: dict) -> np.ndarray:
 
 def _score(shared, held):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over the tokens whose pairs are in this segment, and the words whose counts must be looked up."""
+        """Sums over the tokens whose pairs are in this segment, and the tokens with counts that must be looked up."""
         table, part = shared.value, held.value
         for batch in small_batches(batches):
             every, before, bounds = tokens(batch["text"])
@@ -258,31 +264,30 @@ def _score(shared, held):
             number = (pairs >> _U(PAIR_BITS)).astype(np.int64)
             mine = (number >= part["low"]) & (number < part["high"])
             at, known = sorted_lookup(table["keys"], every)
-            own = (np.where(known, table["counts"][at], 0) + 1 if len(table["keys"]) else np.ones(len(every)))
-            own = own / table["size"]
+            own = np.where(known, table["counts"][at], -1) if len(table["keys"]) else np.full(len(every), -1)
+            share = (np.maximum(own, 0) + 1) / table["size"]
             came = np.where(before == START, END, before)  # as many starts as ends
-            at, seen = sorted_lookup(table["keys"], came)
-            ahead = np.where(seen, table["counts"][at], table["rest"]) if len(table["keys"]) else np.ones(len(every))
             count = np.zeros(len(every))
             count[mine] = _pair_counts(pairs[mine], part)
-            follows = PAIR_WEIGHT * np.minimum(count / ahead, 1.0)
-            alone = ~known & (count == 0)
-            if table["size"] == 1:
-                score = np.zeros(len(every))
-            else:
-                score = np.log10(np.where(alone, 1 - PAIR_WEIGHT, (1 - PAIR_WEIGHT) * own * known + follows))
-            rare = mine & ~known
-            owner = np.cumsum(rare)
-            ends = np.concatenate(([0], owner))[bounds].astype(np.int32)
+            at, seen = sorted_lookup(table["keys"], came)
+            ahead = np.where(seen, table["counts"][at], -1) if len(table["keys"]) else np.full(len(every), -1)
+            ahead[count == 0] = 1  # what is in front of an unseen pair does not matter
+            follows = np.minimum(count / np.maximum(ahead, 1), 1.0)
+            score = np.log10((1 - PAIR_WEIGHT) * share + PAIR_WEIGHT * follows)
+            rare = mine & ((own < 0) | (ahead < 0))
+            ends = np.concatenate(([0], np.cumsum(rare)))[bounds].astype(np.int32)
+            # A count that is held needs no look-up: the token's rare word stands in, so that no common one is a key.
+            looked_up = [as_long(np.where(own < 0, every, came)[rare]), as_long(np.where(ahead < 0, came, every)[rare]),
+                         pa.array(count[rare]), pa.array(own[rare], pa.int64()), pa.array(ahead[rare], pa.int64())]
 
             def total(x: np.ndarray, mine=mine, bounds=bounds) -> np.ndarray:
                 return np.add.reduceat(np.where(mine, x, 0), bounds[:-1])
 
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["learnt"], batch["text_key"], pa.array(total(1)), pa.array(total(known * 1)),
-                 pa.array(total(np.where(known, np.log10(own), 0.0))), pa.array(total(score)),
-                 pa.ListArray.from_arrays(pa.array(ends), as_long(every[rare])),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(alone[rare]))],
-                ["doc_id", "learnt", "text_key", "n_tokens", "n_known", "base", "score", "rare", "alone"])
+                 pa.array(total(np.where(own < 0, 0.0, np.log10(share)))), pa.array(total(np.where(rare, 0.0, score))),
+                 *[pa.ListArray.from_arrays(pa.array(ends), x) for x in looked_up]],
+                ["doc_id", "learnt", "text_key", "n_tokens", "n_known", "base", "score", "word", "before", "pair", "own",
+                 "ahead"])
 
     return run

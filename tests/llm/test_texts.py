@@ -137,6 +137,15 @@ def test_language_model_counts_are_exact(docs, texts, monkeypatch, segment):
     assert sum(r.score for r in learnt) > sum(r.base_score for r in learnt)
 
 
+def test_language_model_scores_do_not_depend_on_the_words_held(docs, monkeypatch):
+    docs = docs.where("doc_id is not null").withColumn("learn", F.col("doc_id") % 3 != 0)
+    found = []
+    for held in (1 << 21, 50, 1):
+        monkeypatch.setattr(language_model, "TABLE_WORDS", held)
+        found.append({r.doc_id: r.score for r in language_model.score_texts(docs, "learn").collect()})
+    assert found[1] == pytest.approx(found[0]) and found[2] == pytest.approx(found[0])
+
+
 def test_language_model_without_anything_to_learn(docs, nothing):
     rows = language_model.score_texts(docs.withColumn("learn", F.lit(False)), "learn").collect()
     assert rows and all(r.score == r.base_score == 0 for r in rows)
