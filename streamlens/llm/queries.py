@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontamination, language_model, ngram_join, packing, quality, sharding, toxicity, url_templates,
-               vector_search)
+from . import (collocations, decontamination, language_model, ngram_join, packing, quality, sharding, token_counts,
+               toxicity, url_templates, vector_search)
 
 #: Site lists: the longest entry that fits a URL decides.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -86,3 +86,14 @@ def _judged(spark: SparkSession, data_dir: str, classifier, label: str, held_out
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's URL allowed or blocked, by the site lists or by what they say of similar paths."""
     return url_templates.judged_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words most often stand together."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it is longer than a context of 2048 tokens."""
+    return token_counts.token_counts(read(spark, data_dir, "documents"), tokenizer_file()).withColumn(
+        "over_limit", F.col("n_tokens") > 2048)

@@ -85,7 +85,16 @@ def hash_words(
     ASCII punctuation are words of their own, of class ``MARK``.
     """
     data, bounds = text_bytes(column)
-    values, classes = _tables(fold_case, split_marks)
+    hashes, starts, kinds = located_words(data, bounds, *_tables(fold_case, split_marks))
+    return hashes, np.searchsorted(starts, bounds), kinds
+
+
+def located_words(data: np.ndarray, bounds: np.ndarray, values: np.ndarray, classes: np.ndarray
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and class of each run of bytes of one class other than ``SPACE``; runs end with their text.
+
+    ``values`` and ``classes`` hold a number to hash and a class for each byte; spaces have value 0.
+    """
     hashes, starts, kinds = [], [], []
     at = 0
     while at < len(data):
@@ -107,8 +116,14 @@ def hash_words(
             kinds.append(kind[first])
         at = end
     if not hashes:
-        return np.zeros(0, _U), np.zeros(len(bounds), np.int64), np.zeros(0, np.uint8)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds), np.concatenate(kinds)
+        return np.zeros(0, _U), np.zeros(0, np.int64), np.zeros(0, np.uint8)
+    return np.concatenate(hashes), np.concatenate(starts), np.concatenate(kinds)
+
+
+def word_ends(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Where the words that begin at ``starts`` end: at the next space, or with their text."""
+    spaces = np.append(np.flatnonzero(classes[data] == SPACE), len(data))
+    return np.minimum(spaces[np.searchsorted(spaces, starts)], bounds[np.searchsorted(bounds, starts, side="right")])
 
 
 def _cut(data: np.ndarray, classes: np.ndarray, at: int, end: int) -> int:
