@@ -121,3 +121,30 @@ def merged_sessions(pieces: DataFrame, key_col: str, gap_seconds: int = 1800, ma
         F.col("session_length").cast("bigint").alias("session_length"),
         clickstream.alias("clickstream"),
     )
+
+
+def joined_pieces(pieces: DataFrame, gap_seconds: int = 1800, max_clicks: int = 10) -> DataFrame:
+    """Pieces of any length, also overlapping ones, joined with the gap rule into whole sessions.
+
+    The result is made of pieces again (``_key, first_t, last_t, n, clicks, fresh``), so it can be
+    stored and joined with later ones. ``fresh`` is true if any part was.
+    """
+    ordered = Window.partitionBy("_key").orderBy("first_t", "last_t")
+    until = F.max("last_t").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    new = until.isNull() | (F.unix_micros("first_t") - F.unix_micros(until) > gap_seconds * _MICROS)
+    return (
+        pieces.withColumn("_new", new.cast("int"))
+        .withColumn("_gsid", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("_key", "_gsid").agg(
+            F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), F.sum("n").alias("n"),
+            F.slice(F.array_sort(F.flatten(F.collect_list("clicks"))), 1, max_clicks).alias("clicks"),
+            F.max("fresh").alias("fresh"))
+        .drop("_gsid")
+    )
+
+
+def session_rows(joined: DataFrame, key_col: str) -> DataFrame:
+    """Joined pieces in the columns of ``gap_sessions``."""
+    return joined.select(F.col("_key").alias(key_col), F.col("first_t").alias("session_start"),
+                         F.col("last_t").alias("last_seen"), F.col("n").cast("bigint").alias("session_length"),
+                         F.col("clicks._click").alias("clickstream"))

@@ -36,6 +36,12 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
     return reader.option("basePath", root).parquet(root)
 
 
+def read_newest(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the newest micro-batch under ``root``."""
+    newest = max(int(f.rpartition("=")[2]) for f in subfolders(spark, root))
+    return spark.read.parquet(batch_folder(root, newest))
+
+
 def _file_system(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as it knows it."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -20,7 +20,7 @@ from ..functions.text import decode_utf8, utf16_length
 from ..operators.windows import bucket_start, epoch_bucket, top_k_per_group
 from ..plans import ingest, logs, posts
 from ..plans.sessions import session_clicks
-from ..sinks.files import exists, read_batches, write_batch
+from ..sinks.files import exists, read_batches, read_newest, write_batch
 from . import sessions as live_sessions
 from .runner import drain, run_folders, start, table_stream
 from .streams import (
@@ -308,6 +308,32 @@ def stream_sessionize(spark: SparkSession, data_dir: str, folders: Folders | Non
     return live_sessions.read_sessions(spark, out)
 
 
+#: The stock statement over the live sessions.
+SESSIONS_SQL = "SELECT * FROM sessionData"
+
+
+def start_session_sql(clicks: DataFrame, sql: str, output: str, checkpoint: str, view: str = "sessionData",
+                      gap_seconds: int = 1800, trigger: dict | None = None) -> StreamingQuery:
+    """Run ``sql`` over the live sessions after each micro-batch with rows; results per batch id.
+
+    The sessions are the temporary view ``view`` with ``ip, session_length, clickstream``, one row per address.
+    """
+    def query(live: DataFrame, batch_id: int) -> None:
+        live.select("ip", "session_length", "clickstream").createOrReplaceTempView(view)
+        write_batch(live.sparkSession.sql(sql), f"{output}/results", batch_id)
+
+    return live_sessions.start_sessions(clicks, f"{output}/sessions", checkpoint, gap_seconds, trigger=trigger,
+                                        on_live=query)
+
+
+def stream_session_sql(spark: SparkSession, data_dir: str, sql: str = SESSIONS_SQL,
+                       folders: Folders | None = None) -> DataFrame:
+    """What a SQL statement says of the sessions live after the newest micro-batch."""
+    out, ck = folders or run_folders(spark, "session_sql")
+    drain(start_session_sql(session_clicks(table_stream(spark, data_dir, "access_lines")), sql, out, ck, trigger=_TO_END))
+    return read_newest(spark, f"{out}/results")
+
+
 # ---- posts: previews and the capped archive ---------------------------------------------------------------------
 
 def start_preview_posts(stream: DataFrame, output: str, checkpoint: str, batch_seconds: int = 1, n: int = 10,
