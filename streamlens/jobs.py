@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import ingest, logs, posts, sessions, words
+from .plans import ingest, journeys, logs, paging, posts, sessions, words
 from .sources.tables import access_lines, read_table
 
 
@@ -178,6 +178,11 @@ def publish_lines(spark: SparkSession, data_dir: str, topic: str = "logs") -> Da
     return logs.publish_lines(_lines(spark, data_dir), topic)
 
 
+def alarm_pages(spark: SparkSession, data_dir: str, quiet_seconds: int = 1800) -> DataFrame:
+    """Pages for lasting errors and for silence, at most one per kind every half hour."""
+    return paging.alarm_pages(error_alarm(spark, data_dir), quiet_seconds)
+
+
 # ---- sessions ---------------------------------------------------------------------------------------------------
 
 def sessionize(spark: SparkSession, data_dir: str, gap_seconds: int = 1800, max_clicks: int = 10) -> DataFrame:
@@ -206,6 +211,17 @@ def session_entry_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_entry_urls(sessionize(spark, data_dir))
 
 
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each URL is followed by each other one in a session, or by leaving."""
+    return journeys.page_transitions(_lines(spark, data_dir))
+
+
+def session_funnel(spark: SparkSession, data_dir: str,
+                   steps: tuple[str, ...] = ("/p/", "/cart", "/checkout")) -> DataFrame:
+    """Sessions that get through each step of a path of URL prefixes."""
+    return journeys.session_funnel(_lines(spark, data_dir), steps)
+
+
 # ---- topic, relay and sharded-stream records --------------------------------------------------------------------
 
 def read_log_topic(spark: SparkSession, data_dir: str, topic: str = "logs") -> DataFrame:
@@ -220,6 +236,12 @@ def load_access_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_access_table(read_table(spark, data_dir, "log_records"))
 
 
+def unified_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed access log from all four delivery routes, redeliveries counted once."""
+    return ingest.unified_access_log(*(read_table(spark, data_dir, t) for t in (
+        "access_lines", "log_records", "flume_events", "kinesis_records")))
+
+
 def append_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every access row from the logs topic as a change-log row."""
     return ingest.append_access_log(read_table(spark, data_dir, "log_records"))
@@ -263,6 +285,11 @@ def trending_hashtags(spark: SparkSession, data_dir: str, window_seconds: int =
     return posts.trending_hashtags(_posts(spark, data_dir), window_seconds, slide_seconds, k)
 
 
+def related_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Ten hashtags most often used in the same posts as each hashtag."""
+    return posts.related_hashtags(_posts(spark, data_dir), k)
+
+
 def top_authors_by_window(spark: SparkSession, data_dir: str, window_seconds: int = 300, slide_seconds: int = 5,
                           k: int = 10) -> DataFrame:
     """Ten accounts with most posts per 300 s window sliding by 5 s."""

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import decode_utf8
 from ..functions.logline import url_for_policy
 from ..operators.windows import latest_per_key, ranked_sliding_counts
-from .logs import access_rows, classify_lines, top_urls
+from .logs import PARSED_COLUMNS, access_rows, classify_lines, top_urls
 
 
 def read_log_topic(records: DataFrame) -> DataFrame:
@@ -63,6 +65,28 @@ def kinesis_top_urls(records: DataFrame, window_seconds: int = 300, slide_second
     return ranked_sliding_counts(once.select("ts", "url"), "ts", "url", window_seconds, slide_seconds, k)
 
 
+def unified_access_log(lines: DataFrame, records: DataFrame, events: DataFrame, shards: DataFrame,
+                       topic: str = "logs") -> DataFrame:
+    """Typed log lines of all delivery routes: ``source, arrived_at`` and the nine fields, redeliveries once.
+
+    ``source`` names the landed table: ``access_lines``, ``log_records``, ``flume_events`` or ``kinesis_records``.
+    Relayed events are copies if they are equal in all columns, whatever the order of their headers;
+    sharded records if they have the same shard and sequence number. Other lines each stand for themselves.
+    """
+    entries = F.array_sort(F.map_entries("headers"))  # maps cannot be compared, their sorted entries can
+    events = events.select("received_at", "body", entries.alias("entries")).distinct()
+    shards = shards.groupBy("shard_id", "sequence_number").agg(F.first(F.struct("arrival_time", "data")).alias("r"))
+    routes = [
+        lines.select(F.lit("access_lines").alias("source"), F.col("ts").alias("arrived_at"), "value"),
+        topic_lines(records, topic).select(F.lit("log_records"), "ts", "value"),
+        events.select(F.lit("flume_events"), "received_at", decode_utf8(F.col("body"))),
+        shards.select(F.lit("kinesis_records"), "r.arrival_time", decode_utf8(F.col("r.data"))),
+    ]
+    every = reduce(DataFrame.union, routes)
+    typed = classify_lines(every, time_col="arrived_at", keep=("source", "arrived_at")).where("matched")
+    return typed.select("source", "arrived_at", *PARSED_COLUMNS)
+
+
 def append_access_log(records: DataFrame, topic: str = "logs") -> DataFrame:
     """Change-log rows: ``partition, offset, ip, url, status, user_agent`` for every non-tombstone record."""
     lines = topic_lines(records, topic)

@@ -76,10 +76,10 @@ def parse_access_logs(lines: DataFrame) -> DataFrame:
 
     ``seq`` and ``ts`` are copied; ``ip`` is null for a line that starts with a
     space; ``event_time`` is the line's date in UTC, or ``ts`` when it does not
-    parse; ``bytes`` stays text.
+    parse; ``bytes`` stays text. Lines of sources without positions have no ``seq``.
     """
-    c = classify_lines(lines, keep=("seq", "ts"))
-    return c.where("matched").select("seq", "ts", *PARSED_COLUMNS)
+    kept = tuple(c for c in ("seq", "ts") if c in lines.columns)
+    return classify_lines(lines, keep=kept).where("matched").select(*kept, *PARSED_COLUMNS)
 
 
 def rejected_access_lines(lines: DataFrame) -> DataFrame:

@@ -91,6 +91,24 @@ def post_tags(posts: DataFrame) -> DataFrame:
     return posts.select("ts", F.explode(hashtags(F.col("hashtag_entities"), F.col("text"))).alias("tag"))
 
 
+def related_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
+    """For each tag the ``k`` tags that share most posts with it: ``tag, related_tag, posts, rank``.
+
+    A post carries the tags of all its delivered copies, each once. Every pair of a post's tags is counted once
+    in one order, added up within tasks first, and then turned round. Ties are broken by tag.
+    """
+    tagged = posts.select("post_id", F.array_distinct(hashtags(F.col("hashtag_entities"), F.col("text"))).alias("tags"))
+    carried = tagged.where(F.size("tags") > 0).groupBy("post_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("tags")))).alias("tags"))
+    pairs = carried.where(F.size("tags") > 1).select("tags", F.posexplode("tags").alias("at", "a")).select(
+        "a", F.explode(F.expr("slice(tags, at + 2, size(tags))")).alias("b"))
+    counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("posts"))
+    turned = F.array(*[F.struct(F.col(x).alias("tag"), F.col(y).alias("related_tag")) for x, y in ("ab", "ba")])
+    both = counts.select(F.inline(turned), "posts")
+    ranked = top_k_per_group(both, ["tag"], [F.col("posts").desc(), F.col("related_tag").asc()], k)
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
 def trending_hashtags(posts: DataFrame, window_seconds: int = 300, slide_seconds: int = 5, k: int = 10) -> DataFrame:
     """Ten most used hashtags per sliding arrival window: ``window_end, tag, hits, rank``."""
     return ranked_sliding_counts(post_tags(posts), "ts", "tag", window_seconds, slide_seconds, k)

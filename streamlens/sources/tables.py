@@ -38,9 +38,10 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Plain files carry no arrival clock or position, so ``ts`` is the file's
     modification time and ``seq`` a position that is unique within this read.
+    Only line feeds end lines.
     """
     return (
-        spark.read.schema(schemas.TEXT_LINE).text(path)
+        spark.read.schema(schemas.TEXT_LINE).option("lineSep", "\n").text(path)
         .select(
             F.monotonically_increasing_id().alias("seq"),
             F.col("_metadata.file_modification_time").alias("ts"),

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import decode_utf8, utf16_length
-from ..operators.windows import bucket_start, epoch_bucket, top_k_per_group
+from ..operators.windows import bucket_start, top_k_per_group
 from ..plans import ingest, logs, posts
 from ..plans.sessions import session_clicks
-from ..sinks.files import exists, read_batches, read_newest, write_batch
+from ..sinks.files import batch_folder, exists, read_batches, read_newest, write_batch
+from ..sinks.keyed import read_keyed, write_keyed
+from ..sources.landed_lines import LandedLines
+from ..sources.tables import table_path
 from . import sessions as live_sessions
 from .runner import drain, run_folders, start, table_stream
 from .streams import (
@@ -196,6 +199,13 @@ def stream_top_urls(spark: SparkSession, data_dir: str, folders: Folders | None
     return _sliding(folders, "top_urls", urls, "url")
 
 
+def stream_top_urls_own_source(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
+    """Live top URLs of lines from the library's own streaming source; bad lines and requests as ``[error]``."""
+    spark.dataSource.register(LandedLines)
+    lines = spark.readStream.format(LandedLines.name()).load(table_path(data_dir, "access_lines"))
+    return _sliding(folders, "top_urls_own_source", logs.policy_urls(lines, "flag_all"), "url")
+
+
 def stream_referrer_flows_by_window(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
     """Live ten busiest (referring host, URL) pairs per 300 s window sliding by 1 s."""
     flows = logs.referrer_flow_rows(table_stream(spark, data_dir, "access_lines"))
@@ -259,22 +269,27 @@ def start_load_access_table(records: DataFrame, output: str, checkpoint: str, to
                             store_options: dict[str, str] | None = None) -> StreamingQuery:
     """Upsert each micro-batch of topic records into the address-keyed access table.
 
-    A batch contributes only its latest record per address; batches land in a
-    change log keyed by batch id, so a replayed batch replaces itself, and the
-    table is the latest row per address by (timestamp, partition, offset).
+    A batch contributes only its latest record per address by (timestamp, partition,
+    offset), and only where the table does not hold a newer one already, so neither the
+    table nor the store goes backwards. A replayed batch replaces its own rows.
     With ``store_format`` (for example a key-value store's Spark connector and
     its keyspace and table options), the batch's rows are also written there;
     such stores upsert on their primary key, so a replay rewrites the same rows.
     """
     rows = logs.access_rows(ingest.topic_lines(records, topic), keep=("ts", "partition", "offset"))
+    version = ("ts", "partition", "offset")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("ip").agg(
-            F.max_by(F.struct("url", "status", "user_agent", "ts", "partition", "offset"),
-                     F.struct("ts", "partition", "offset")).alias("r")
+            F.max_by(F.struct("url", "status", "user_agent", *version), F.struct(*version)).alias("r")
         ).select("ip", "r.*")
-        write_batch(latest, output, batch_id)
-        written = batch.sparkSession.read.parquet(f"{output}/batch_id={batch_id}")
+        held = read_keyed(batch.sparkSession, output, ["ip"], before=batch_id)
+        if held is not None:
+            held = held.select(F.col("ip").alias("_ip"), F.struct(*version).alias("_version"))
+            latest = latest.join(held, F.col("ip").eqNullSafe(F.col("_ip")), "left").where(
+                F.col("_version").isNull() | (F.struct(*version) > F.col("_version"))).drop("_ip", "_version")
+        write_keyed(latest, output, batch_id, ["ip"])
+        written = batch.sparkSession.read.parquet(batch_folder(f"{output}/changes", batch_id))
         if store_format:
             (written.select("ip", "url", "status", "user_agent").write.format(store_format)
              .options(**(store_options or {})).mode("append").save())
@@ -285,10 +300,7 @@ def start_load_access_table(records: DataFrame, output: str, checkpoint: str, to
 
 def read_access_table(spark: SparkSession, output: str) -> DataFrame:
     """Current content of the keyed access table."""
-    changes = read_batches(spark, output)
-    return changes.groupBy("ip").agg(
-        F.max_by(F.struct("url", "status", "user_agent"), F.struct("ts", "partition", "offset")).alias("r")
-    ).select("ip", "r.url", "r.status", "r.user_agent")
+    return read_keyed(spark, output, ["ip"]).select("ip", "url", "status", "user_agent")
 
 
 def stream_load_access_table(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
@@ -366,53 +378,55 @@ def stream_preview_posts(spark: SparkSession, data_dir: str, folders: Folders |
 
 
 def start_archive_posts(stream: DataFrame, output: str, checkpoint: str, batch_seconds: int = 1, cap: int = 1000,
-                        trigger: dict | None = None, fmt: str = "parquet") -> StreamingQuery:
+                        trigger: dict | None = None, fmt: str = "parquet", disorder_seconds: int = 60) -> StreamingQuery:
     """Archive posts one folder per arrival second until more than ``cap`` posts are saved.
 
-    A durable ledger (rows per second per micro-batch) carries the running total
-    across restarts. Each micro-batch keeps the seconds whose total before them
-    is at most ``cap``, writes their texts under ``archive/batch_ms=<epoch ms>``
-    and records them in the ledger; once the cap is passed the query stops.
-    ``fmt="text"`` writes plain text files (a text with a newline then spans
-    several lines); Parquet keeps every text whole.
+    Each micro-batch writes its rows per second to a ledger and stages its texts. A second goes to the archive,
+    whole, once a post ``disorder_seconds`` newer has been seen, so posts that late still count in their second
+    and can push later ones beyond the cap. Later ones than that join their second if it was archived. The texts
+    lie under ``archive/batch_id=<n>/batch_ms=<epoch ms>``. ``fmt="text"`` writes plain text files (a text with
+    a newline then spans several lines); Parquet keeps every text whole.
     """
-    ledger_root = f"{output}/ledger"
-    archive_root = f"{output}/archive"
-
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if exists(spark, ledger_root):
-            before = read_batches(spark, ledger_root).where(F.col("batch_id") < batch_id).drop("batch_id")
-        else:
-            before = spark.createDataFrame([], "batch_start TIMESTAMP, rows BIGINT")
-        counts = batch.groupBy(bucket_start(F.col("ts"), batch_seconds).alias("batch_start")).agg(
-            F.count(F.lit(1)).alias("rows"))
-        seen = before.groupBy("batch_start").agg(F.sum("rows").alias("rows"))
-        combined = seen.unionByName(counts).groupBy("batch_start").agg(F.sum("rows").alias("rows"))
-        plan = posts.archive_plan_from_counts(combined, cap)
-        kept_now = counts.join(plan.select("batch_start"), "batch_start", "left_semi")
-        write_batch(kept_now, ledger_root, batch_id)
-        texts = batch.join(
-            kept_now.select(F.col("batch_start").alias("_bs")),
-            bucket_start(F.col("ts"), batch_seconds) == F.col("_bs"), "left_semi",
-        ).select((epoch_bucket(F.col("ts"), batch_seconds) * (batch_seconds * 1000)).alias("batch_ms"), "text")
-        write_batch(texts, archive_root, batch_id, fmt=fmt, partition_by=("batch_ms",))
+        stamped = batch.select(bucket_start(F.col("ts"), batch_seconds).alias("batch_start"), "text")
+        write_batch(stamped.groupBy("batch_start").agg(F.count(F.lit(1)).alias("rows")), f"{output}/ledger", batch_id)
+        ledger = read_batches(spark, f"{output}/ledger").where(F.col("batch_id") <= batch_id)
+        before, newest = ledger.agg(F.max(F.when(F.col("batch_id") < batch_id, F.unix_seconds("batch_start"))),
+                                    F.max(F.unix_seconds("batch_start"))).first()
+        # Kept seconds come before all others, and later posts can only take some away again.
+        last = _archive_plan(ledger, cap).agg(F.max("batch_start")).first()[0]
+        write_batch(stamped.where(F.col("batch_start") <= F.lit(last)), f"{output}/staged", batch_id)
+
+        start_s = F.unix_seconds("batch_start")
+        settled = start_s < F.lit(newest) - disorder_seconds
+        earlier = F.coalesce(start_s < F.lit(before).cast("long") - disorder_seconds, F.lit(False))
+        ready = read_batches(spark, f"{output}/staged").where(
+            (F.col("batch_id") <= batch_id) & (F.col("batch_start") <= F.lit(last)) & settled
+            & (~earlier | (F.col("batch_id") == batch_id)))
+        write_batch(ready.select((start_s * 1000).alias("batch_ms"), "text"), f"{output}/archive", batch_id, fmt=fmt,
+                    partition_by=("batch_ms",))
 
     return start(stream.writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
-def read_archive_ledger(spark: SparkSession, output: str) -> DataFrame:
-    """Archived seconds with their rows and running totals."""
-    ledger = read_batches(spark, f"{output}/ledger").groupBy("batch_start").agg(F.sum("rows").alias("rows"))
-    return posts.archive_plan_from_counts(ledger, None)
+def _archive_plan(ledger: DataFrame, cap: int) -> DataFrame:
+    return posts.archive_plan_from_counts(ledger.groupBy("batch_start").agg(F.sum("rows").alias("rows")), cap)
+
+
+def read_archive_ledger(spark: SparkSession, output: str, cap: int = 1000) -> DataFrame:
+    """The seconds that the archive keeps, with their rows and running totals; the newest may not be written yet."""
+    return _archive_plan(read_batches(spark, f"{output}/ledger"), cap)
 
 
-def archive_passed_cap(spark: SparkSession, output: str, cap: int = 1000) -> bool:
-    """True once the archive holds more than ``cap`` posts (the stream should stop)."""
+def archive_passed_cap(spark: SparkSession, output: str, cap: int = 1000, disorder_seconds: int = 60) -> bool:
+    """True once seconds that no longer change hold more than ``cap`` posts (the stream should stop)."""
     if not exists(spark, f"{output}/ledger"):
         return False
-    total = read_batches(spark, f"{output}/ledger").agg(F.sum("rows")).first()[0]
-    return bool(total and total > cap)
+    ledger = read_batches(spark, f"{output}/ledger")
+    newest = ledger.agg(F.max(F.unix_seconds("batch_start"))).first()[0]
+    settled = ledger.where(F.unix_seconds("batch_start") < F.lit(newest) - disorder_seconds)
+    return bool((settled.agg(F.sum("rows")).first()[0] or 0) > cap)
 
 
 def stream_archive_posts(spark: SparkSession, data_dir: str, cap: int = 1000,
@@ -426,7 +440,7 @@ def stream_archive_posts(spark: SparkSession, data_dir: str, cap: int = 1000,
             query.stop()
     if query.exception() is not None:
         raise query.exception()
-    return read_archive_ledger(spark, out)
+    return read_archive_ledger(spark, out, cap)
 
 
 # ---- SQL per micro-batch ----------------------------------------------------------------------------------------
