@@ -69,5 +69,6 @@ class LandedLinesReader(DataSourceStreamReader):
     def read(self, partition: Positions) -> Iterator[pa.RecordBatch]:
         seq = pyarrow.dataset.field("seq")
         lines = pyarrow.dataset.dataset(self.path, format="parquet")
-        for batch in lines.to_batches(columns=_COLUMNS.names, filter=(seq > partition.after) & (seq <= partition.last)):
+        for batch in lines.to_batches(columns=_COLUMNS.names, use_threads=False,
+                                      filter=(seq > partition.after) & (seq <= partition.last)):
             yield batch.cast(_COLUMNS)

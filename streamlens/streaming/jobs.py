@@ -390,7 +390,8 @@ def start_archive_posts(stream: DataFrame, output: str, checkpoint: str, batch_s
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stamped = batch.select(bucket_start(F.col("ts"), batch_seconds).alias("batch_start"), "text")
-        write_batch(stamped.groupBy("batch_start").agg(F.count(F.lit(1)).alias("rows")), f"{output}/ledger", batch_id)
+        counts = stamped.groupBy("batch_start").agg(F.count(F.lit(1)).alias("rows")).withColumn("cap", F.lit(cap))
+        write_batch(counts, f"{output}/ledger", batch_id)
         ledger = read_batches(spark, f"{output}/ledger").where(F.col("batch_id") <= batch_id)
         before, newest = ledger.agg(F.max(F.when(F.col("batch_id") < batch_id, F.unix_seconds("batch_start"))),
                                     F.max(F.unix_seconds("batch_start"))).first()
@@ -414,9 +415,10 @@ def _archive_plan(ledger: DataFrame, cap: int) -> DataFrame:
     return posts.archive_plan_from_counts(ledger.groupBy("batch_start").agg(F.sum("rows").alias("rows")), cap)
 
 
-def read_archive_ledger(spark: SparkSession, output: str, cap: int = 1000) -> DataFrame:
+def read_archive_ledger(spark: SparkSession, output: str) -> DataFrame:
     """The seconds that the archive keeps, with their rows and running totals; the newest may not be written yet."""
-    return _archive_plan(read_batches(spark, f"{output}/ledger"), cap)
+    ledger = read_batches(spark, f"{output}/ledger")
+    return _archive_plan(ledger, ledger.agg(F.max("cap")).first()[0])
 
 
 def archive_passed_cap(spark: SparkSession, output: str, cap: int = 1000, disorder_seconds: int = 60) -> bool:
@@ -440,7 +442,7 @@ def stream_archive_posts(spark: SparkSession, data_dir: str, cap: int = 1000,
             query.stop()
     if query.exception() is not None:
         raise query.exception()
-    return read_archive_ledger(spark, out, cap)
+    return read_archive_ledger(spark, out)
 
 
 # ---- SQL per micro-batch ----------------------------------------------------------------------------------------

@@ -71,7 +71,7 @@ def test_late_posts_count_in_their_second_before_it_is_archived(spark, scratch_d
         source = spark.readStream.schema(schema).parquet(f"{scratch_dir}/in")
         drain(sj.start_archive_posts(source, f"{scratch_dir}/out", f"{scratch_dir}/ck", cap=4, trigger=TO_END))
         assert sj.archive_passed_cap(spark, f"{scratch_dir}/out", 4) == (k == 2)
-        same(sj.read_archive_ledger(spark, f"{scratch_dir}/out", 4), posts.archive_plan(spark.createDataFrame(rows, schema), cap=4))
+        same(sj.read_archive_ledger(spark, f"{scratch_dir}/out"), posts.archive_plan(spark.createDataFrame(rows, schema), cap=4))
     archived = spark.read.parquet(f"{scratch_dir}/out/archive").collect()
     assert {(r.batch_ms - int(START.timestamp() * 1000), r.text) for r in archived} == {
         (1000 * int((ts - START).total_seconds()), text) for ts, _, text in rows if ts < START + timedelta(seconds=2)}
