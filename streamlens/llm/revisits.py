@@ -17,10 +17,10 @@ STRETCH_SECONDS = 3600
 
 
 def canonical_url(url: Column) -> Column:
-    """The URL without scheme, ``www.``, default port, fragment and final slash, host in lower case."""
+    """The URL without scheme, ``www.``, default port, fragment and the path's final slash, host in lower case."""
     bare = F.regexp_replace(F.regexp_replace(F.trim(url), r"#.*$", ""), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(bare, r"^[^/?]*", 0)), r"^www\.|:(80|443)$", "")
-    rest = F.regexp_replace(F.regexp_extract(bare, r"(?s)^[^/?]*(.*)$", 1), r"/$", "")
+    rest = F.regexp_replace(F.regexp_extract(bare, r"(?s)^[^/?]*(.*)$", 1), r"^([^?]*)/(?=\?|\z)", "$1")
     return F.concat(host, rest)
 
 
