@@ -50,7 +50,7 @@ class WordIds(dict):
         stems, tails = [], []
         for word in missing:
             stem = word if word.isalpha() else word.rstrip(PUNCTUATION)
-            if not stem.isalpha():
+            if not stem.isalpha() or not stem[-1].isascii():  # a mark on the last letter may join what follows
                 stem, tail = word, ""
             else:
                 tail = word[len(stem):]
