@@ -14,8 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours to its smallest one, then its smaller neighbours likewise. The
     edges shrink to one star per component in a number of rounds that grows
-    with the logarithm of the graph, and no step gathers a node's neighbours
-    in one place. Self-loops and repeated edges are allowed; nulls are not.
+    with the logarithm of the graph. Self-loops and repeated edges are allowed; nulls are not.
     """
     stars = materialise(
         edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges"
@@ -39,6 +38,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
+def extended_components(groups: DataFrame, edges: DataFrame) -> DataFrame:
+    """``groups`` as made by ``connected_components``, with more edges: only what these join is worked on."""
+    named = groups.select(F.col("node").alias("n"), F.col("component").alias("c"))
+    ends = (
+        edges.join(named, F.col("a") == F.col("n"), "left").withColumn("a", F.coalesce("c", "a")).drop("n", "c")
+        .join(named, F.col("b") == F.col("n"), "left").withColumn("b", F.coalesce("c", "b")).drop("n", "c")
+    )
+    joined = materialise(connected_components(ends.select("a", "b")), "joined").select(
+        F.col("node").alias("n"), F.col("component").alias("c"))
+    # A group that was joined is a node of the new graph; so is a node that no group had.
+    kept = groups.join(joined, F.col("component") == F.col("n"), "left").select("node", F.coalesce("c", "component").alias("component"))
+    return kept.union(joined.join(groups, F.col("n") == F.col("node"), "left_anti").select("n", "c"))
+
+
 def _hand_over(edges: DataFrame, which) -> DataFrame:
     """Link the chosen neighbours ``v`` of each ``u``, and ``u`` itself, to the smallest of ``u`` and its neighbours."""
     least = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..storage import materialise
-from .components import connected_components
+from .components import connected_components, extended_components
 from .words import as_long, mix, shingle_sets, small_batches, sorted_lookup
 
 #: Shingles looked at together when searching for common ones; bounds a task's memory.
@@ -71,8 +71,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         pairs = _pairs_between(meetings, nodes, groups, percent, nearest)
         if pairs.isEmpty():
             break
-        links = links.union(_links(pairs, texts, nodes, width, percent))
-        groups = materialise(connected_components(links), "groups")
+        links = _links(pairs, texts, nodes, width, percent)
+        groups = materialise(extended_components(groups, links), "groups")
 
     marked = sets.drop("bits").join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn(
         "component", F.when(F.col("n") > 0, F.coalesce("component", "digest")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from streamlens.llm import decontamination, language_model, ngram_join, packing, quality, sharding, toxicity
-from streamlens.llm.components import connected_components
+from streamlens.llm.components import connected_components, extended_components
 from streamlens.llm.words import WINDOW, hash_words
 
 SCHEMA = "doc_id long, text string, source string, digest string, shard int, score string"
@@ -69,6 +69,15 @@ def test_components_of_chains_and_loops(spark):
     assert got == {**dict.fromkeys(range(41), 0), 99: 99, 100: 99, 101: 99, 55: 55}
 
 
+def test_components_extended_by_more_edges(spark):
+    def found(edges):
+        return spark.createDataFrame(edges, "a long, b long")
+
+    first, more = [(1, 2), (2, 3), (10, 11), (20, 21), (30, 31)], [(3, 10), (11, 40), (41, 42), (20, 21), (43, 43), (5, 20)]
+    groups = extended_components(connected_components(found(first)), found(more))
+    assert sorted(map(tuple, groups.collect())) == sorted(map(tuple, connected_components(found(first + more)).collect()))
+
+
 def groups_by_brute_force(texts):
     """Size of each text's shingle set, and the smallest text linked with it."""
     sets = []
