@@ -2,8 +2,10 @@
 
 Word counts are exact. Counts of word pairs are quantised to powers of two and kept
 in a filter: a pair is entered once for each level up to the logarithm of its count,
-and the count is read back by probing for level after level until one is missing. A
-pair that was never seen passes for one seen once in about one of 2**HASHES cases.
+and the count is read back, as the mean of its level, by probing for level after level
+until one is missing. A pair that was never seen passes for one seen once in about one of
+2**FIRST_HASHES cases; the shares of all words after another one allow for those that do,
+so that they add up to about 1.
 
 The filter is built in parts by hash of the pair, each sized by what it holds, and
 broadcast in segments of bounded size. A corpus with more pairs has more segments,
@@ -25,14 +27,15 @@ from .words import as_long, hash_words, mix, small_batches, sorted_lookup
 
 _U = np.uint64
 
-#: Probes per entry, and bits of filter per entry; about half of the bits are then set.
-HASHES, BITS = 6, 8.66
+#: Probes for a pair itself and for each higher level of its count, and bits of filter per probe; about half of
+#: the bits are then set.
+FIRST_HASHES, HASHES, BITS = 14, 6, 1.443
 #: Bits of a pair's hash that are kept below its part number.
 PAIR_BITS = 40
 #: Pairs in a part, on average.
 PART_PAIRS = 100_000
-#: Words counted together before the counts are handed on; bounds a task's memory.
-COUNT_WINDOW = 1 << 22
+#: Words counted together before the counts are handed on, and bytes of text scored together; both bound a task's memory.
+COUNT_WINDOW, SCORED_BYTES = 1 << 21, 1 << 20
 #: Most frequent words, whose counts every worker holds. The others are looked up by a join.
 TABLE_WORDS = 1 << 21
 #: Most bytes of filter that are broadcast at a time.
@@ -50,7 +53,9 @@ def score_texts(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_co
     per text. With ``c`` a word's count, ``N`` all tokens and ``V`` distinct ones learnt::
 
         base  = (c + 1) / (N + V + 1)
-        score = (1 - PAIR_WEIGHT) * base + PAIR_WEIGHT * count(previous, word) / count(previous)
+        score = (1 - PAIR_WEIGHT) * base + PAIR_WEIGHT * count(previous, word) / (count(previous) + chance)
+
+    with ``chance`` the number of words that pass for followers of the previous one without having followed it.
 
     Returns ``doc_id, learnt, n_tokens, n_known, train_tokens, base_score, score`` for every row. A null
     text is an empty one. Without anything to learn from, each token has probability 1.
@@ -62,13 +67,15 @@ def score_texts(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_co
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     spark = docs.sparkSession
-    table = _word_table(words, total, distinct)
+    chance = distinct * 0.5**FIRST_HASHES
+    table = _word_table(words, total, distinct) | {"chance": chance}
     shared = spark.sparkContext.broadcast(table)
     filters = materialise(_filter_parts(texts.where("learnt").select("text"), total), "filter")
+    means = _level_means(filters)
     keyed = texts.withColumn("text_key", F.xxhash64("text", F.length("text")))
     passes = []
     for segment in _segments(filters):
-        held = spark.sparkContext.broadcast(_load(filters, *segment, total))
+        held = spark.sparkContext.broadcast(_load(filters, *segment, total) | {"means": means})
         passes.append(materialise(keyed.mapInArrow(
             _score(shared, held), "doc_id long, learnt boolean, text_key long, n_tokens long, n_known long, "
             "base double, score double, word array<long>, before array<long>, pair array<double>, own array<long>, "
@@ -80,7 +87,7 @@ def score_texts(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_co
     size, own_weight = float(total + distinct + 1), 1 - PAIR_WEIGHT if total else 1.0
     own = F.when(F.col("own") < 0, F.coalesce("n", F.lit(0))).otherwise(F.col("own"))
     ahead = F.when(F.col("ahead") < 0, F.coalesce("n_before", F.lit(0))).otherwise(F.col("ahead"))
-    follows = F.when(ahead > 0, F.least(F.col("pair") / ahead, F.lit(1.0))).otherwise(0.0)
+    follows = F.when(ahead > 0, F.least(F.col("pair") / (ahead + chance), F.lit(1.0))).otherwise(0.0)
     base = (own + 1) / size
     rare = (
         scored.select("text_key", F.explode(F.arrays_zip("word", "before", "pair", "own", "ahead")).alias("x"))
@@ -181,7 +188,8 @@ def _filter_parts(texts: DataFrame, total: int) -> DataFrame:
                 ["part", "pairs", "counts"])
 
     packed = texts.mapInArrow(pack, "part int, pairs binary, counts binary")
-    return packed.groupBy("part").applyInArrow(_build_part, "part int, size long, bits binary")
+    return packed.groupBy("part").applyInArrow(_build_part, 
+                                               "part int, size long, bits binary, pairs array<long>, counts array<long>")
 
 
 def _build_part(table: pa.Table) -> pa.Table:
@@ -195,20 +203,28 @@ def _build_part(table: pa.Table) -> pa.Table:
     found, n = _tally(np.concatenate(pairs), np.concatenate(counts).astype(np.int64))
     found |= _U(part << PAIR_BITS)
     level = np.log2(n).astype(np.int64)
-    size = int(BITS * (level + 1).sum()) + 8 & ~7
+    size = int(BITS * (FIRST_HASHES + HASHES * level).sum()) + 8 & ~7
     bits = np.zeros(size, bool)
     for k in range(int(level.max()) + 1):
         for probe in _probes(found[level >= k], k, _U(size)):
             bits[probe] = True
     return pa.table({"part": pa.array([part], pa.int32()), "size": [size],
-                     "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+                     "bits": [np.packbits(bits, bitorder="little").tobytes()],
+                     "pairs": [np.bincount(level)], "counts": [np.bincount(level, n).astype(np.int64)]})
+
+
+def _level_means(filters: DataFrame) -> np.ndarray:
+    """Mean count of the pairs of each level."""
+    levels = filters.select(F.posexplode(F.arrays_zip("pairs", "counts")).alias("level", "x")).groupBy("level").agg(
+        (F.sum("x.counts") / F.greatest(F.sum("x.pairs"), F.lit(1))).alias("mean")).orderBy("level").toArrow()
+    return np.append(levels["mean"].to_numpy(), 1.0 * 2 ** np.arange(len(levels), 64))
 
 
 def _probes(pairs: np.ndarray, level: int, size) -> Iterator[np.ndarray]:
     """Positions to set or test for pairs at a level of their counts."""
     at = mix(pairs + _U((level + 1) * 0xA24BAED4963EE407 & (1 << 64) - 1))
     step = mix(at) | _U(1)
-    for _ in range(HASHES):
+    for _ in range(HASHES if level else FIRST_HASHES):
         yield at % size
         at = at + step
 
@@ -224,7 +240,7 @@ def _segments(filters: DataFrame) -> list[tuple[int, int]]:
 
 
 def _load(filters: DataFrame, low: int, high: int, total: int) -> dict:
-    rows = filters.where((F.col("part") >= low) & (F.col("part") < high)).toArrow()
+    rows = filters.where((F.col("part") >= low) & (F.col("part") < high)).select("part", "size", "bits").toArrow()
     parts = rows["part"].to_numpy()
     bits = rows["bits"].combine_chunks() if len(rows) else pa.array([], pa.binary())
     lengths = rows["size"].to_numpy() // 8
@@ -249,7 +265,7 @@ def _pair_counts(pairs: np.ndarray, held: dict) -> np.ndarray:
             at = offsets[left] + probe.astype(np.int64)
             there &= (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
         left = left[there]
-        counts[left] = 1.0 if level == 0 else 1.5 * 2**level
+        counts[left] = held["means"][level]
         level += 1
     return counts
 
@@ -258,7 +274,7 @@ def _score(shared, held):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums over the tokens whose pairs are in this segment, and the tokens with counts that must be looked up."""
         table, part = shared.value, held.value
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=SCORED_BYTES):
             every, before, bounds = tokens(batch["text"])
             pairs = pair_hashes(before, every) >> _U(64 - PAIR_BITS - part["part_bits"])
             number = (pairs >> _U(PAIR_BITS)).astype(np.int64)
@@ -272,7 +288,7 @@ def _score(shared, held):
             at, seen = sorted_lookup(table["keys"], came)
             ahead = np.where(seen, table["counts"][at], -1) if len(table["keys"]) else np.full(len(every), -1)
             ahead[count == 0] = 1  # what is in front of an unseen pair does not matter
-            follows = np.minimum(count / np.maximum(ahead, 1), 1.0)
+            follows = np.minimum(count / (np.maximum(ahead, 1) + table["chance"]), 1.0)
             score = np.log10((1 - PAIR_WEIGHT) * share + PAIR_WEIGHT * follows)
             rare = mine & ((own < 0) | (ahead < 0))
             ends = np.concatenate(([0], np.cumsum(rare)))[bounds].astype(np.int32)
