@@ -24,8 +24,8 @@ _U = np.uint64
 
 #: Labelled texts used at most. A quarter of them only sets the scale of the scores.
 SAMPLE = 12_000
-#: Most word pairs and words that the models keep, most frequent first.
-MAX_ENTRIES = 1 << 20
+#: Bytes of text judged together; bounds a task's memory.
+JUDGED_BYTES = 1 << 20
 DISCOUNT = 1.5
 #: Preference, as a log-likelihood ratio, that a word may have by chance.
 MARGIN = 1.0
@@ -70,14 +70,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict:
     sums = [F.sum("prev0"), F.sum("prev1"), *[F.sum(F.least(F.col(c), F.lit(DISCOUNT))) for c in ("prev0", "prev1")]]
     sums = words.agg(*[F.coalesce(x, F.lit(0)).cast("double") for x in sums], F.count("*")).first()
     model = {"totals": np.array(sums[:2]), "spared": np.array(sums[2:4]), "words": float(sums[4] + 1)}
-    kept = words.orderBy(F.desc(F.expr("prev0 + prev1 + n0 + n1")), "word").limit(MAX_ENTRIES).toArrow()
+    kept = words.toArrow()  # as many as the sample's texts have, whatever the size of the corpus
     order = np.argsort(kept["word"].to_numpy().view(_U))
-    model |= {c: kept[c].to_numpy()[order] for c in kept.column_names}
-    model |= {"word": model["word"].view(_U), "next": model["next0"] + model["next1"]}
-    kept = pairs.where("n0 + n1 > 1").orderBy(F.desc(F.expr("n0 + n1")), "before", "word").limit(MAX_ENTRIES).toArrow()
+    model["word"] = kept["word"].to_numpy().view(_U)[order]
+    model |= {c: kept[c].to_numpy()[order].astype(np.int32) for c in kept.column_names if c != "word"}
+    model["next"] = model["next0"] + model["next1"]
+    kept = pairs.where("n0 + n1 > 1").toArrow()
     keys = _pair(*(kept[c].to_numpy().view(_U) for c in ("before", "word")))
     order = np.argsort(keys)
-    model |= {"pair": keys[order], "pair_n": np.stack([kept[c].to_numpy()[order] for c in ("n0", "n1")])}
+    model |= {"pair": keys[order], "pair_n": np.stack([kept[c].to_numpy()[order].astype(np.int32) for c in ("n0", "n1")])}
     model["scale"] = NO_SCALE
     model["scale"] = _fit_scale(sample.where("turn % 4 = 0").select("text", "label"), model)
     return model
@@ -131,7 +132,7 @@ def _fit_scale(sample: DataFrame, model: dict) -> np.ndarray:
     held = sample.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=JUDGED_BYTES):
             found = evidence(batch["text"], held.value)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found[:, 0]), pa.array(found[:, 1]), batch["label"]], ["mean", "root", "label"])
@@ -149,11 +150,14 @@ def _fit_scale(sample: DataFrame, model: dict) -> np.ndarray:
 
 
 def scored(docs: DataFrame, model: dict, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the probability of being toxic. Texts without words get the probability at no evidence."""
+    """``docs`` with ``score``, the probability of being toxic. Texts without words get the probability at no evidence.
+
+    A column ``score`` that is there already is replaced.
+    """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text_col):
+        for batch in small_batches(batches, text_col, JUDGED_BYTES):
             found = evidence(batch[text_col], held.value)
             w = held.value["scale"]
             p = 1 / (1 + np.exp(-np.clip(w[0] + found @ w[1:], -30, 30)))
