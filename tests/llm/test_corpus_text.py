@@ -146,3 +146,65 @@ def test_collocations_are_those_of_plain_counting(spark, least, longest, top):
 def test_collocations_of_no_texts(spark):
     assert collocations(table(spark, [])).count() == 0
     assert collocations(table(spark, [(1, "too few words", "en")])).count() == 0
+
+
+# ---- language model, packing and the pipeline -------------------------------------------------------------------
+
+def test_language_model_shares_add_up_to_one(spark):
+    """The score of each word of the vocabulary after a rare, a middling and a common one."""
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(3000)]
+    weights = [1 / (k + 1) for k in range(3000)]
+    texts = [" ".join(rng.choices(words, weights, k=200)) for _ in range(300)]
+    counts = collections.Counter(w for t in texts for w in t.split())
+    by_count = sorted(counts, key=counts.get)
+    chosen = [by_count[0], by_count[len(by_count) // 2], by_count[-1]]
+    asked = [f"{before} {word}" for before in chosen for word in counts]
+    rows = [(k, t, k < len(texts)) for k, t in enumerate(texts + asked + chosen)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    from streamlens.llm.language_model import score_texts
+
+    # A text is its words and an end: "a b" less "a" is not b alone, so ends after b are taken off by their own score.
+    score = {r.doc_id: r.score for r in score_texts(docs, "learn").collect()}
+    ends = {w: score_of_end(counts, texts, w) for w in counts}
+    total = sum(counts.values()) + len(texts)
+    first = len(texts)
+    for before in chosen:
+        alone = score[len(rows) - len(chosen) + chosen.index(before)] - ends[before]
+        shares = [10 ** (score[first + k] - alone - ends[w]) for k, w in enumerate(counts)]
+        first += len(counts)
+        end = 10 ** ends[before]
+        assert 0.9 < sum(shares) + end < 1.1, (before, counts[before], total)
+
+
+def score_of_end(counts, texts, word):
+    """Log10 share of a text's end after a word, from plain counts."""
+    import math
+
+    size = sum(counts.values()) + len(texts) + len(counts) + 2
+    followed = sum(t.split()[-1] == word for t in texts)
+    return math.log10(0.9 * (len(texts) + 1) / size + 0.1 * followed / (counts[word] + (len(counts) + 1) / 2**14))
+
+
+def test_packed_ids_of_words_that_end_in_composed_letters(spark, tokenizer):
+    import struct
+
+    from streamlens.llm.packing import packed_sequences
+
+    texts = ["GEÇTİ. x", "İ! İİ, ok", "אבאַ. שׁ?", "é. É! é; ñ's", "plain. Words!? it's"]
+    library = Tokenizer.from_file(tokenizer)
+    docs = table(spark, [(k, t, "en") for k, t in enumerate(texts)])
+    for row in packed_sequences(docs, tokenizer, 2, with_ids=True).collect():
+        ids = [*library.encode(texts[row.doc_id], add_special_tokens=False).ids, 2]
+        assert bytes(row.ids) == struct.pack(f"<{len(ids)}I", *ids)
+
+
+def test_canonical_urls_keep_the_slashes_of_queries(spark):
+    from pyspark.sql import functions as F
+
+    from streamlens.llm.revisits import canonical_url
+
+    urls = ["http://a.com/go?to=/", "http://a.com/go?to=", "http://a.com/go/?to=", "https://www.A.com/go/", "a.com/go",
+            "a.com/", "a.com/?x"]
+    found = [r[0] for r in spark.createDataFrame([(u,) for u in urls], "url string").select(canonical_url(F.col("url"))).collect()]
+    assert found == ["a.com/go?to=/", "a.com/go?to=", "a.com/go?to=", "a.com/go", "a.com/go", "a.com", "a.com?x"]
