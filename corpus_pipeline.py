@@ -28,20 +28,27 @@ def _accepted(classifier, docs: DataFrame, labels: DataFrame, label: str, accept
     return classifier.scored(docs, model).where(accepted).select(*COLUMNS)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """With a key for each distinct pair of id and text, as ids may be missing or stand for several texts."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id. Rows without an id all stay."""
-    groups = ngram_join.similar_groups(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return (
-        docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
-        .union(docs.where("doc_id is null").select(*COLUMNS))
-    )
+    """One document of each group of near copies: the one with the smallest id. Repeated rows count as copies."""
+    keyed = _keyed(docs).dropDuplicates(["row_key"])
+    groups = ngram_join.similar_groups(keyed, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(
+        F.min(first).alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(*COLUMNS)
 
 
 def unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that hold half of a benchmark item or more."""
-    found = materialise(decontamination.leaks(docs, read(spark, sf_dir, "benchmark")).select("doc_id"), "leaks")
-    return docs.join(found.distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    keyed = _keyed(docs)
+    found = decontamination.leaks(keyed, read(spark, sf_dir, "benchmark"), id_col="row_key").select(
+        F.col("doc_id").alias("row_key"))
+    return keyed.join(materialise(found, "leaks"), "row_key", "left_anti").select(*COLUMNS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
