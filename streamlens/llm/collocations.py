@@ -29,8 +29,9 @@ from .words import (SPACE, WORD, as_long, byte_values, located_words, mix, ngram
 
 _U = np.uint64
 
-#: Words counted together before the counts are handed on; bounds a task's memory.
-COUNT_WINDOW = 1 << 22
+#: Phrases counted together before the counts are handed on, bytes of text or of a relation read together, and
+#: words in a stored row; all bound a task's memory.
+COUNT_WINDOW, READ_BYTES, ROW_WORDS = 1 << 19, 1 << 20, 1 << 8
 #: Bits of the map of frequent groups that every task gets: 16 MB.
 MAP_BITS = 1 << 27
 _MAP_PART = 8 * 4096  # bits in each part that Spark makes of a bit map
@@ -100,18 +101,17 @@ def _words_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words of texts, and for each the number of its piece."""
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, size=READ_BYTES):
         words, starts, text, data, _ = _words_of(batch)
-        yield words, np.cumsum(_ENDS_PIECE[data])[starts] + text if len(words) else text
+        yield words, np.cumsum(_ENDS_PIECE[data], dtype=np.int32)[starts] + text if len(words) else text
 
 
 def _stored_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The same from a stored relation, whose stretches end with 0."""
-    for batch in batches:
-        for row in batch["words"]:
-            words = np.frombuffer(row.as_buffer(), _U)
-            inside = words != 0
-            yield words[inside], np.cumsum(~inside)[inside]
+    for batch in small_batches(batches, "words", READ_BYTES):
+        words = np.frombuffer(b"".join(batch["words"].to_pylist()), _U)
+        inside = words != 0
+        yield words[inside], np.cumsum(~inside, dtype=np.int32)[inside]
 
 
 def _keys(words: np.ndarray, size: int) -> np.ndarray:
@@ -133,7 +133,11 @@ def _extended(read, size: int, frequent: Broadcast):
             taken = np.arange(ends[-1]) + np.repeat(pairs - ends + width, width)
             out = words[np.minimum(taken, len(words) - 1)]
             out[ends[width > 1] - 1] = 0
-            yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()])], ["words"])
+            stops = ends[width > 1]
+            stops = stops[np.append(np.diff(stops // ROW_WORDS) > 0, True)]
+            offsets = np.append(0, 8 * stops).astype(np.int32)
+            rows = pa.Array.from_buffers(pa.binary(), len(stops), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+            yield pa.RecordBatch.from_arrays([rows], ["words"])
 
     return run
 
@@ -152,7 +156,7 @@ def _bit_map(groups: DataFrame) -> Broadcast:
 # ---- counts -----------------------------------------------------------------------------------------------------
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, size=2 * READ_BYTES):
         words, starts, text, data, bounds = _words_of(batch)
         found, first, n = np.unique(words, return_index=True, return_counts=True)
         lower = _LOWER[data].tobytes()
@@ -168,24 +172,24 @@ def _count_phrases(size: int):
         held, many = [], 0
         for words, piece in _stored_words(batches):
             at = np.flatnonzero(piece[: max(0, len(piece) - size + 1)] == piece[size - 1 :])
-            held.append(np.stack([words[at + k] for k in range(size)], axis=1))
+            held.append((ngrams(words, size)[at], np.stack([words[at + k] for k in range(size)], axis=1)))
             many += len(at)
             if many >= COUNT_WINDOW:
-                yield _tally(np.concatenate(held))
+                yield _tally(held)
                 held, many = [], 0
         if many:
-            yield _tally(np.concatenate(held))
+            yield _tally(held)
 
     return run
 
 
-def _tally(phrases: np.ndarray) -> pa.RecordBatch:
+def _tally(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """Distinct phrases with their keys and counts."""
-    size = phrases.shape[1]
-    keys, first, n = np.unique(ngrams(phrases.ravel(), size)[::size], return_index=True, return_counts=True)
-    ends = pa.array(np.arange(0, size * len(first) + 1, size), pa.int32())
+    keys, first, n = np.unique(np.concatenate([k for k, _ in held]), return_index=True, return_counts=True)
+    phrases = np.concatenate([p for _, p in held])[first]
+    ends = pa.array(np.arange(0, phrases.size + 1, phrases.shape[1]), pa.int32())
     return pa.RecordBatch.from_arrays(
-        [as_long(keys), pa.ListArray.from_arrays(ends, as_long(phrases[first].ravel())), pa.array(n, pa.int64())],
+        [as_long(keys), pa.ListArray.from_arrays(ends, as_long(phrases.ravel())), pa.array(n, pa.int64())],
         ["key", "words", "n"])
 
 
