@@ -24,9 +24,6 @@ LOG_PATTERN = (
 # Date layout inside the brackets, e.g. 29/Nov/2015:03:50:05 -0700.
 LOG_DATE_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
-# The nine capture groups of LOG_PATTERN, in order.
-FIELD_NAMES = ("ip", "client", "user", "date", "request", "status", "bytes", "referrer", "agent")
-
 # URL assigned to requests (or lines) that a policy flags instead of dropping.
 ERROR_URL = "[error]"
 # Key, URL and agent given to lines that fail the grammar under the sentinel policy.
@@ -46,16 +43,21 @@ def matches_grammar(line: Column) -> Column:
     return line.rlike(LOG_PATTERN)
 
 
-def log_match(line: Column) -> Column:
-    """``struct<matched: boolean, groups: array<string>>`` from one regex evaluation per line.
+def packed_fields(line: Column) -> Column:
+    """The line rewritten to a marker and its nine groups joined by NUL; unchanged if it does not match.
+
+    Give this a ``select`` of its own before ``log_match``, which uses it twice: the grammar then runs once per line.
+    """
+    return F.regexp_replace(line, LOG_PATTERN, _PACKED)
+
+
+def log_match(line: Column, packed: Column) -> Column:
+    """``struct<matched: boolean, groups: array<string>>`` of a line and its ``packed_fields``.
 
-    The line is rewritten to a marker followed by the nine groups joined by NUL;
-    a line that does not match comes back unchanged, so it starts with the
-    marker only if it already did (and then it cannot match, as the grammar
-    starts with a digit or a space). Lines containing a NUL themselves are
-    matched and extracted group by group, so a field can never shift.
+    An unchanged line starts with the marker only if it already did, and then it cannot
+    match, as the grammar starts with a digit or a space. Lines containing a NUL
+    themselves are matched and extracted group by group, so a field can never shift.
     """
-    packed = F.regexp_replace(line, LOG_PATTERN, _PACKED)
     fast = F.struct(
         (packed.startswith(_MARK) & ~line.startswith(_MARK)).alias("matched"),
         F.split(F.substring(packed, 2, 1 << 30), _SEP, -1).alias("groups"),
@@ -67,11 +69,6 @@ def log_match(line: Column) -> Column:
     return F.when(F.instr(line, _SEP) == 0, fast).otherwise(slow)
 
 
-def log_groups(line: Column) -> Column:
-    """The nine raw capture groups of a matching line as an array of strings."""
-    return log_match(line)["groups"]
-
-
 def _unbracket(bracketed: Column) -> Column:
     return F.regexp_replace(bracketed, r"\A\[|\]\z", "")
 
@@ -85,27 +82,6 @@ def log_date(bracketed: Column) -> Column:
     return F.try_to_timestamp(_unbracket(bracketed), F.lit(LOG_DATE_FORMAT))
 
 
-def parsed_fields(line: Column, fallback_time: Column) -> list[Column]:
-    """The typed nine-field projection of a matching line.
-
-    ``event_time`` falls back to ``fallback_time`` (normally the arrival clock)
-    when the line's own date does not parse, so results replay identically.
-    """
-    g = log_groups(line)
-    ip, client, user, date, request, status, size, referrer, agent = (F.get(g, i) for i in range(9))
-    return [
-        F.nullif(ip, F.lit("")).alias("ip"),
-        client.alias("client"),
-        user.alias("user"),
-        F.coalesce(log_date(date), fallback_time).alias("event_time"),
-        request.alias("request"),
-        status.try_cast("int").alias("status"),
-        size.alias("bytes"),
-        referrer.alias("referrer"),
-        agent.alias("agent"),
-    ]
-
-
 def request_tokens(request: Column) -> Column:
     """Tokens of a request: trailing U+0020 removed, then split on every single U+0020.
 

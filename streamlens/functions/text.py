@@ -88,8 +88,3 @@ def decode_utf8(raw: Column) -> Column:
 def utc_year(ts: Column) -> Column:
     """Calendar year of an instant in UTC, whatever the session time zone."""
     return F.year(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
-
-
-def floor_seconds(ts: Column, seconds: int) -> Column:
-    """Epoch-aligned bucket start: ``ts`` rounded down to a multiple of ``seconds``."""
-    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)) * F.lit(seconds))

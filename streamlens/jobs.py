@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import ingest, journeys, logs, paging, posts, sessions, words
+from .plans import ingest, journeys, logs, pages, paging, posts, sessions, visitors, words
 from .sources.tables import access_lines, read_table
 
 
@@ -183,6 +183,27 @@ def alarm_pages(spark: SparkSession, data_dir: str, quiet_seconds: int = 1800) -
     return paging.alarm_pages(error_alarm(spark, data_dir), quiet_seconds)
 
 
+def url_outages(spark: SparkSession, data_dir: str, slot_seconds: int = 300, threshold: float = 0.5) -> DataFrame:
+    """When each URL was down, until when, and how many visitors it hit."""
+    return pages.url_outages(_lines(spark, data_dir), slot_seconds, threshold)
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that lead to missing pages, with the page they stand on."""
+    return pages.broken_links(_lines(spark, data_dir))
+
+
+def busy_networks(spark: SparkSession, data_dir: str, percent: float = 1.0) -> DataFrame:
+    """Address ranges with one percent of the traffic or more, no line counted twice."""
+    return visitors.busy_networks(_lines(spark, data_dir), percent)
+
+
+def checkout_attribution(spark: SparkSession, data_dir: str, own_host: str = "shop.example.com",
+                         goal: str = "/checkout") -> DataFrame:
+    """Outside links and landing pages by the visits to the checkout that they bring."""
+    return visitors.goal_attribution(_lines(spark, data_dir), own_host, goal)
+
+
 # ---- sessions ---------------------------------------------------------------------------------------------------
 
 def sessionize(spark: SparkSession, data_dir: str, gap_seconds: int = 1800, max_clicks: int = 10) -> DataFrame:
@@ -290,6 +311,11 @@ def related_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     return posts.related_hashtags(_posts(spark, data_dir), k)
 
 
+def hashtag_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretch of time in which each hashtag was used most beyond its usual share."""
+    return posts.hashtag_breakouts(_posts(spark, data_dir))
+
+
 def top_authors_by_window(spark: SparkSession, data_dir: str, window_seconds: int = 300, slide_seconds: int = 5,
                           k: int = 10) -> DataFrame:
     """Ten accounts with most posts per 300 s window sliding by 5 s."""

@@ -18,6 +18,7 @@ from ..functions.logline import (
     log_date,
     log_match,
     matches_grammar,
+    packed_fields,
     referrer_host,
     status_class,
     url_for_policy,
@@ -45,7 +46,9 @@ def classify_lines(lines: DataFrame, value_col: str = "value", time_col: str | N
     above it instead of being pushed below with a copy of the regex.
     """
     clock = F.col(time_col) if time_col else F.lit(None).cast("timestamp")
-    staged = lines.select(*keep, clock.alias("_clock"), log_match(F.col(value_col)).alias("_m"))
+    line = F.col(value_col)
+    packed = lines.select(*keep, clock.alias("_clock"), line.alias("_line"), packed_fields(line).alias("_packed"))
+    staged = packed.select(*keep, "_clock", log_match(F.col("_line"), F.col("_packed")).alias("_m"))
     matched = F.coalesce(F.col("_m.matched"), F.lit(False))
     g = [F.when(matched, F.get(F.col("_m.groups"), i)) for i in range(9)]
     fields = staged.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import hashtags, has_any_keyword, md5_sample, utc_year, utf16_length, words
@@ -15,6 +15,7 @@ from ..operators.windows import (
     running_totals,
     top_k_per_group,
 )
+from ..storage import materialise
 
 # Keywords of the stock keyword-filter job; callers pass their own list.
 DEFAULT_KEYWORDS = ("#glimmerfest", "kalo")
@@ -109,6 +110,46 @@ def related_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
+def hashtag_breakouts(posts: DataFrame, slot_seconds: int = 60) -> DataFrame:
+    """When each tag was used most beyond its usual share: ``tag, hits, peak_start, peak_end, peak_hits, surplus``.
+
+    Of all stretches of whole minutes, the one whose uses of the tag exceed the tag's share of the stretch's posts
+    by most (``surplus``); ties go to the shortest, then to the earliest. With running totals, a stretch's surplus
+    is a value at its end minus one before its start, so one ordered pass over a tag's minutes finds the best.
+    Surpluses are compared as whole numbers, multiplied by the number of posts.
+    """
+    slot = epoch_bucket(F.col("ts"), slot_seconds)
+    feed = materialise(posts.groupBy(F.timestamp_seconds(slot * slot_seconds).alias("start")).agg(
+        F.count(F.lit(1)).alias("posts")), "posts-per-slot")
+    every = feed.agg(F.sum("posts")).first()[0] or 0
+    feed = running_totals(feed, "start", ["posts"])
+    uses = post_tags(posts).groupBy("tag", F.timestamp_seconds(slot * slot_seconds).alias("start")).agg(
+        F.count(F.lit(1)).alias("uses"))
+
+    of_tag = Window.partitionBy("tag")
+    so_far = of_tag.orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    rows = uses.join(feed, "start").select(
+        "tag", F.unix_seconds("start").alias("start"), "uses", "posts", "total_posts",
+        F.sum("uses").over(of_tag).alias("hits"), F.sum("uses").over(so_far).alias("total_uses"))
+
+    def balance(used, posted):
+        exact = "decimal(18,0)"
+        return used.cast(exact) * F.lit(every).cast(exact) - F.col("hits").cast(exact) * posted.cast(exact)
+
+    used_before = F.col("total_uses") - F.col("uses")
+    begin = F.struct(balance(used_before, F.col("total_posts") - F.col("posts")).alias("balance"),
+                     (-F.col("start")).alias("back"), used_before.alias("used"))
+    rows = rows.withColumn("begin", F.min(begin).over(so_far))
+    peak = F.struct(
+        (balance(F.col("total_uses"), F.col("total_posts")) - F.col("begin.balance")).alias("surplus"),
+        (-F.col("start") - F.col("begin.back")).alias("shortness"), F.col("begin.back").alias("back"),
+        F.col("start").alias("last"), (F.col("total_uses") - F.col("begin.used")).alias("uses"))
+    return rows.groupBy("tag", "hits").agg(F.max(peak).alias("peak")).select(
+        "tag", "hits", F.timestamp_seconds(-F.col("peak.back")).alias("peak_start"),
+        F.timestamp_seconds(F.col("peak.last") + slot_seconds).alias("peak_end"), F.col("peak.uses").alias("peak_hits"),
+        (F.col("peak.surplus").cast("double") / every).alias("surplus"))
+
+
 def trending_hashtags(posts: DataFrame, window_seconds: int = 300, slide_seconds: int = 5, k: int = 10) -> DataFrame:
     """Ten most used hashtags per sliding arrival window: ``window_end, tag, hits, rank``."""
     return ranked_sliding_counts(post_tags(posts), "ts", "tag", window_seconds, slide_seconds, k)

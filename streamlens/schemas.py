@@ -32,10 +32,3 @@ TABLES = {
     "posts": POSTS,
     "book_lines": BOOK_LINES,
 }
-
-PARSED_LOG = (
-    "seq BIGINT, ts TIMESTAMP, ip STRING, client STRING, user STRING, event_time TIMESTAMP, request STRING, "
-    "status INT, bytes STRING, referrer STRING, agent STRING"
-)
-
-ACCESS_ROW = ("ip STRING, url STRING, status INT, user_agent STRING")

@@ -64,18 +64,6 @@ def topic_records(spark: SparkSession, data_dir: str, topic: str = "logs") -> Da
     return read_table(spark, data_dir, "log_records").where(F.col("topic") == topic)
 
 
-def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str = "logs",
-                  starting_offsets: str = "earliest") -> DataFrame:
-    """Records of a live Kafka topic (needs the Kafka connector on the class path)."""
-    return (
-        spark.read.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting_offsets)
-        .load()
-    )
-
-
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = "logs",
                  starting_offsets: str = "earliest", min_partitions: int | None = None) -> DataFrame:
     """A live Kafka topic in the topic record schema; offsets are tracked in the query's checkpoint.
