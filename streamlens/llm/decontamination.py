@@ -5,13 +5,13 @@ The longest common run not yet covered becomes a tile, then the next longest, un
 none of ``seed`` words is left. An item counts as leaked if tiles cover enough of it,
 in whatever order they stand in the text.
 
-Runs are compared by rolling (Karp-Rabin) hashes of ``seed`` words. Words are lower-cased
-(A-Z) and stripped of ASCII punctuation.
+Runs are compared by rolling (Karp-Rabin) hashes, for one length at a time, so that memory
+grows with the text and the item and not with the number of places where they agree. Words are
+lower-cased (A-Z) and stripped of ASCII punctuation.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import MARK, hash_words, ngrams, small_batches, sorted_lookup
+from .words import MARK, hash_words, ngrams, run_hashes, run_sums, small_batches, sorted_lookup
 
-#: Bytes of benchmark text that are sent to the workers at a time; more items take more passes.
-SLICE_BYTES = 64 << 20
+#: Bytes of benchmark text that are sent to the workers at a time; more items take more passes. A word takes
+#: 32 bytes of the index and two bytes of text or more, so the index stays below 16 times this.
+SLICE_BYTES = 16 << 20
 
 
 def plain_words(column: pa.Array) -> list[np.ndarray]:
@@ -60,10 +61,10 @@ def _index(rows: pa.Table, seed: int) -> dict:
     grams = [ngrams(w, seed) for w in words]
     every = np.concatenate([*grams, np.zeros(0, np.uint64)])
     order = np.argsort(every, kind="stable")
-    item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-    place = np.concatenate([*map(np.arange, map(len, grams)), np.zeros(0, int)]).astype(np.int64)[order]
+    item = np.repeat(np.arange(len(grams), dtype=np.int32), [len(g) for g in grams])[order]
+    place = np.concatenate([*map(np.arange, map(len, grams)), np.zeros(0, int)]).astype(np.int32)[order]
     keys, first = np.unique(every[order], return_index=True)
-    return {"ids": rows["item_id"].to_pylist(), "sizes": [len(w) for w in words], "keys": keys,
+    return {"ids": rows["item_id"].to_pylist(), "words": words, "keys": keys,
             "bounds": np.append(first, len(every)), "item": item, "place": place}
 
 
@@ -73,9 +74,10 @@ def _match(held, seed: int, coverage: float):
         for batch in small_batches(batches):
             rows = []
             for doc_id, words in zip(batch["doc_id"].to_pylist(), plain_words(batch["text"]), strict=True):
-                for item, runs in _common_runs(ngrams(words, seed), index, seed):
-                    tiles = tile(runs, seed)
-                    covered = sum(tiles) / index["sizes"][item]
+                for item, spots in _candidates(ngrams(words, seed), index, seed, coverage):
+                    whole = index["words"][item]
+                    tiles = tile(whole, *_near(words, spots, seed), seed)
+                    covered = sum(tiles) / len(whole)
                     if covered >= coverage:
                         rows.append((doc_id, index["ids"][item], covered, len(tiles), max(tiles)))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
@@ -87,46 +89,84 @@ def _match(held, seed: int, coverage: float):
     return run
 
 
-def _common_runs(grams: np.ndarray, index: dict, seed: int) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
-    """For each item that shares a run with the text: the maximal runs as (words, place in item, place in text)."""
+def _candidates(grams: np.ndarray, index: dict, seed: int, coverage: float) -> Iterator[tuple[int, np.ndarray]]:
+    """The items that a text may cover well enough, with the places in the text of the runs that they share.
+
+    An item's words outside all shared runs cannot be covered, which rules most items out.
+    """
     at, known = sorted_lookup(index["keys"], grams)
     spots = np.flatnonzero(known)
     if not len(spots):
         return
-    low, high = index["bounds"][at[spots]], index["bounds"][at[spots] + 1]
-    many = high - low
+    at = at[spots]
+    keys = np.unique(at)
+    low, many = index["bounds"][keys], index["bounds"][keys + 1] - index["bounds"][keys]
     entry = np.repeat(low - np.concatenate(([0], np.cumsum(many)[:-1])), many) + np.arange(many.sum())
-    item, place, spot = index["item"][entry], index["place"][entry], np.repeat(spots, many)
-    order = np.lexsort((place, spot - place, item))
-    item, place, spot = item[order], place[order], spot[order]
-    breaks = np.flatnonzero((np.diff(item) != 0) | (np.diff(spot - place) != 0) | (np.diff(place) != 1)) + 1
-    first, last = np.concatenate(([0], breaks)), np.append(breaks, len(item))
-    owner = item[first]
-    runs = list(zip((last - first + seed - 1).tolist(), place[first].tolist(), spot[first].tolist(), strict=True))
-    ends = np.flatnonzero(np.diff(owner)) + 1
-    for a, b in zip([0, *ends], [*ends, len(runs)], strict=True):
-        yield int(owner[a]), runs[a:b]
-
-
-def tile(runs: list[tuple[int, int, int]], least: int) -> list[int]:
-    """Lengths of the tiles: longest free run first; what is left of a run that overlaps a tile stays in play."""
-    heap = [(-n, i, j) for n, i, j in runs]
-    heapq.heapify(heap)
-    used_item, used_text, tiles = set(), set(), []
-    while heap:
-        n, i, j = heapq.heappop(heap)
-        free = [i + k not in used_item and j + k not in used_text for k in range(-n)]
-        if all(free):
-            used_item.update(range(i, i - n))
-            used_text.update(range(j, j - n))
-            tiles.append(-n)
-            continue
-        start = None
-        for k, is_free in enumerate([*free, False]):
-            if is_free and start is None:
-                start = k
-            elif not is_free and start is not None:
-                if k - start >= least:
-                    heapq.heappush(heap, (start - k, i + start, j + start))
-                start = None
+    item, place, key = index["item"][entry], index["place"][entry], np.repeat(keys, many)
+    order = np.lexsort((place, item))
+    item, place, key = item[order], place[order], key[order]
+    ends = np.flatnonzero(np.diff(item)) + 1
+    for a, b in zip([0, *ends], [*ends, len(item)], strict=True):
+        within = np.minimum(np.diff(place[a:b]), seed).sum() + seed
+        if within / len(index["words"][item[a]]) >= coverage:
+            yield int(item[a]), spots[np.isin(at, key[a:b])]
+
+
+def _near(words: np.ndarray, spots: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text's words in the runs at ``spots`` and the one after each stretch, and which of them are such ends."""
+    inside = np.zeros(len(words) + 1, bool)
+    for k in range(seed):
+        inside[spots + k] = True
+    kept = np.flatnonzero(inside[:-1] | np.concatenate(([False], inside[:-2])))
+    return words[kept], ~inside[kept]
+
+
+def tile(item: np.ndarray, text: np.ndarray, blocked: np.ndarray, least: int) -> list[int]:
+    """Lengths of the tiles: always the longest common run of free words, until none of ``least`` words is left.
+
+    Among runs of one length the first in the item is taken, then the first in the text. ``blocked`` words of the
+    text are not free.
+    """
+    sums, taken = (run_sums(item), run_sums(text)), (np.zeros(len(item), bool), blocked.copy())
+    tiles, size = [], min(len(item), len(text))
+    while size >= least:
+        size = _longest(sums, taken, least, size)
+        if size < least:
+            break
+        (places, wanted), (spots, found) = (_free_runs(s, t, size) for s, t in zip(sums, taken, strict=True))
+        order = np.argsort(found, kind="stable")
+        spots, found = spots[order], found[order]
+        first, after = (np.searchsorted(found, wanted, side).tolist() for side in ("left", "right"))
+        untried = {}
+        for i, a, b in zip(places.tolist(), first, after, strict=True):
+            if a == b or taken[0][i : i + size].any():
+                continue
+            k = untried.get(a, a)
+            while k < b and taken[1][spots[k] : spots[k] + size].any():
+                k += 1
+            untried[a] = k
+            if k < b:
+                taken[0][i : i + size] = taken[1][spots[k] : spots[k] + size] = True
+                tiles.append(size)
+        size -= 1
     return tiles
+
+
+def _free_runs(sums: np.ndarray, taken: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of ``size`` free words start, and their hashes."""
+    before = np.concatenate(([0], np.cumsum(taken)))
+    starts = np.flatnonzero(before[size:] == before[:-size])
+    return starts, run_hashes(sums, size)[starts]
+
+
+def _longest(sums, taken, least: int, most: int) -> int:
+    """Length of the longest common free run up to ``most``; below ``least`` if there is none."""
+    low = least - 1
+    while low < most:
+        size = (low + most + 1) // 2
+        wanted, found = (_free_runs(s, t, size)[1] for s, t in zip(sums, taken, strict=True))
+        if len(wanted) and len(found) and np.isin(wanted, found).any():
+            low = size
+        else:
+            most = size - 1
+    return low

@@ -21,6 +21,9 @@ from ..storage import materialise
 SPREAD = 3.0
 #: Bands of blocked shares; branches in one band are merged.
 BANDS = 4
+#: Levels of the tree. What is left of a longer path is one segment of the last level, as traps for crawlers
+#: have URLs of a thousand segments.
+LEVELS = 8
 #: Weight of the more general share in a template's, in URLs, and in a branch's over all hosts, in hosts.
 PRIOR = 5.0
 
@@ -62,6 +65,9 @@ def judged_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id"
     judged = judged.withColumn("ruled", verdicts[F.col("rule")] if rules else F.lit(None).cast("string"))
 
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
+    rest = F.array_join(F.slice(segments, LEVELS, F.greatest(F.size(segments), F.lit(1))), "/")
+    segments = F.when(F.size(segments) > LEVELS, F.concat(F.slice(segments, 1, LEVELS - 1), F.array(rest))
+                      ).otherwise(segments)
     blocked = (F.col("ruled") == "block").cast("long")
     # One row per distinct path of a host: a page that is listed a million times is one row from here on.
     paths = (

@@ -152,6 +152,18 @@ def ngrams(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def run_sums(words: np.ndarray) -> np.ndarray:
+    """Running sums from which ``run_hashes`` takes the hashes of runs of any width."""
+    powers = _powers(_BASE, max(WINDOW, len(words)))[: len(words)]
+    return np.concatenate((np.zeros(1, _U), np.cumsum(words * powers, dtype=_U)))
+
+
+def run_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """Hash of each run of ``width`` words, at the same cost for any width; compare runs of one width only."""
+    count = len(sums) - width
+    return (sums[width:] - sums[:count]) * _powers(_INVERSE, max(WINDOW, count))[:count]
+
+
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's sorted distinct ``width``-word shingles; a shorter text is one shingle, one without words none."""
     words, bounds, _ = hash_words(column)

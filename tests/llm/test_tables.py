@@ -70,6 +70,17 @@ def test_one_blocked_page_does_not_block_its_host(spark):
     assert {r.page_id: r.verdict for r in rows} == {0: "block", 1: "allow", 2: "allow"}
 
 
+def test_urls_of_a_thousand_segments(spark):
+    """Also repeated rows, and paths that differ in their last segment only."""
+    deep = "http://a.com/" + "x/" * 1000
+    urls = [deep + "1", deep + "1", deep + "2", "http://a.com/x", "http://a.com/" + "x/" * 8]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_templates.judged_urls(table, {"b.com/": "block"}).collect()
+    assert sorted((r.page_id, r.path, r.verdict) for r in rows) == [
+        (k, u.removeprefix("http://a.com"), "allow") for k, u in enumerate(urls)]
+    assert url_templates.judged_urls(table.limit(0), {}).count() == 0
+
+
 @pytest.mark.parametrize("stretch", [3600, 10])
 def test_revisits_take_the_latest_earlier_response(spark, monkeypatch, stretch):
     monkeypatch.setattr(revisits, "STRETCH_SECONDS", stretch)

@@ -212,8 +212,47 @@ def test_leaks_are_found_in_any_order(spark):
     assert decontamination.leaks(docs, items.limit(0)).count() == 0
 
 
-def test_overlapping_tiles_share_no_word():
-    assert decontamination.tile([(10, 0, 0), (8, 5, 40), (3, 20, 5)], 3) == [10, 3]
+def plain_tiles(item, text, least):
+    """Lengths of the tiles, from the longest common run of unmarked words found anew each time."""
+    item, text, tiles = list(item), list(text), []
+    while True:
+        best = (least - 1, 0, 0)
+        for i, j in itertools.product(range(len(item)), range(len(text))):
+            n = 0
+            while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] is not None:
+                n += 1
+            best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < least:
+            return tiles
+        item[i : i + n] = text[j : j + n] = [None] * n
+        tiles.append(n)
+
+
+@pytest.mark.parametrize("letters", [1, 2, 5])
+def test_leaks_equal_plain_tiling(spark, letters):
+    rng = random.Random(letters)
+    words = [f"w{k}" for k in range(letters)]
+    items = [rng.choices(words, k=rng.randint(1, 25)) for _ in range(12)]
+    texts = [rng.choices([*words, "other"], k=rng.randint(0, 60)) for _ in range(25)]
+    texts += [[*items[k][5:], "other", *items[k][:5]] for k in range(12)]
+    tables = [spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(some)], f"{name} long, text string")
+              for some, name in ((texts, "doc_id"), (items, "item_id"))]
+    want = {}
+    for (d, text), (i, item) in itertools.product(enumerate(texts), enumerate(items)):
+        tiles = plain_tiles(item, text, 3)
+        if sum(tiles) / len(item) >= 0.6:
+            want[d, i] = (sum(tiles) / len(item), len(tiles), max(tiles))
+    rows = decontamination.leaks(*tables, seed=3, coverage=0.6).collect()
+    assert {(r.doc_id, r.item_id): (r.coverage, r.tiles, r.longest) for r in rows} == want and len(rows) == len(want)
+
+
+def test_leaks_in_a_text_of_one_word_a_million_times(spark):
+    texts = [(1, "again " * 1_000_000), (1, "again " * 1_000_000), (2, "again and again")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(7, "again " * 400)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.leaks(docs, items).collect()] == [(1, 7, 1.0, 1, 400)] * 2
+    assert decontamination.leaks(docs.limit(0), items).count() == 0
 
 
 @pytest.mark.parametrize(("classifier", "label"), [(quality, 0), (toxicity, 1)])
