@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import ingest, journeys, logs, pages, paging, posts, sessions, visitors, words
+from .plans import ingest, journeys, limits, logs, pages, paging, posts, sessions, visitors, words
 from .sources.tables import access_lines, read_table
 
 
@@ -183,6 +183,11 @@ def alarm_pages(spark: SparkSession, data_dir: str, quiet_seconds: int = 1800) -
     return paging.alarm_pages(error_alarm(spark, data_dir), quiet_seconds)
 
 
+def rate_limit_replay(spark: SparkSession, data_dir: str, period_seconds: int = 10, burst: int = 10) -> DataFrame:
+    """Requests and refusals per address, had a rate limit been in force."""
+    return limits.rate_limit_replay(_lines(spark, data_dir), period_seconds, burst)
+
+
 def url_outages(spark: SparkSession, data_dir: str, slot_seconds: int = 300, threshold: float = 0.5) -> DataFrame:
     """When each URL was down, until when, and how many visitors it hit."""
     return pages.url_outages(_lines(spark, data_dir), slot_seconds, threshold)

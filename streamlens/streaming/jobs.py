@@ -18,12 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import decode_utf8, utf16_length
 from ..operators.windows import bucket_start, top_k_per_group
-from ..plans import ingest, logs, posts
+from ..plans import ingest, logs, posts, profiles
 from ..plans.sessions import session_clicks
 from ..sinks.files import batch_folder, exists, read_batches, read_newest, write_batch
 from ..sinks.keyed import read_keyed, write_keyed
 from ..sources.landed_lines import LandedLines
 from ..sources.tables import table_path
+from . import profiles as live_profiles
 from . import sessions as live_sessions
 from .runner import drain, run_folders, start, table_stream
 from .streams import (
@@ -310,6 +311,14 @@ def stream_load_access_table(spark: SparkSession, data_dir: str, folders: Folder
     return read_access_table(spark, out)
 
 
+def visitor_profiles(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
+    """One lasting profile per client address over all four delivery routes, each delivery counted once."""
+    out, ck = folders or run_folders(spark, "visitor_profiles")
+    routes = [table_stream(spark, data_dir, t) for t in ("access_lines", "log_records", "flume_events", "kinesis_records")]
+    drain(live_profiles.start_profiles(profiles.delivered_visits(*routes), out, ck, _TO_END))
+    return live_profiles.read_profiles(spark, out)
+
+
 # ---- sessions ---------------------------------------------------------------------------------------------------
 
 def stream_sessionize(spark: SparkSession, data_dir: str, folders: Folders | None = None) -> DataFrame:
