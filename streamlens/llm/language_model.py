@@ -7,15 +7,15 @@ until one is missing. A pair that was never seen passes for one seen once in abo
 2**FIRST_HASHES cases; the shares of all words after another one allow for those that do,
 so that they add up to about 1.
 
-The filter is built in parts by hash of the pair, each sized by what it holds, and
-broadcast in segments of bounded size. A corpus with more pairs has more segments,
-and each segment costs one more pass over the texts.
+The filter is built in parts by hash of the pair, each sized by what it holds. Texts are
+dealt into groups. Each group sends its distinct words and pairs to the parts that hold them,
+with how often it learns from them, and gets back their counts. So no task holds more than
+its parts or its group, and the texts are read three times however large the corpus is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..storage import materialise
-from .words import as_long, hash_words, mix, small_batches, sorted_lookup
+from .words import SPACE, byte_classes, hash_words, mix, small_batches, text_bytes
 
 _U = np.uint64
 
@@ -32,19 +32,20 @@ _U = np.uint64
 FIRST_HASHES, HASHES, BITS = 14, 6, 1.443
 #: Bits of a pair's hash that are kept below its part number.
 PAIR_BITS = 40
-#: Pairs in a part, on average.
-PART_PAIRS = 100_000
-#: Words counted together before the counts are handed on, and bytes of text scored together; both bound a task's memory.
-COUNT_WINDOW, SCORED_BYTES = 1 << 21, 1 << 20
-#: Most frequent words, whose counts every worker holds. The others are looked up by a join.
+#: Pairs in a part of the filter, on average, and the logarithm of how many parts one task group builds.
+PART_PAIRS, BUNDLE_BITS = 100_000, 3
+#: Learnt tokens whose words are counted in one group, on average.
 TABLE_WORDS = 1 << 21
-#: Most bytes of filter that are broadcast at a time.
-SEGMENT_BYTES = 128 << 20
+#: Bytes of text in a group, on average.
+SEGMENT_BYTES = 4 << 20
 #: Weight of what followed the previous word, against the word's own frequency.
 PAIR_WEIGHT = 0.1
 
 END, START = _U(0x1D8AF066D4A1C2B7), _U(0x73C50E5F1E9B8A46)
 
+#: Added to the numbers of word tables, so that they differ from those of filter parts.
+_WORDS = -(1 << 24)
+
 
 def score_texts(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of each text under the model learnt from the rows where ``learn_col`` is true.
@@ -62,54 +63,21 @@ def score_texts(docs: DataFrame, learn_col: str, id_col: str = "doc_id", text_co
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                         F.coalesce(F.col(learn_col), F.lit(False)).alias("learnt"))
-    counted = texts.where("learnt").select("text").mapInArrow(_count_words, "word long, n long")
-    words = materialise(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    spark = docs.sparkSession
-    chance = distinct * 0.5**FIRST_HASHES
-    table = _word_table(words, total, distinct) | {"chance": chance}
-    shared = spark.sparkContext.broadcast(table)
-    filters = materialise(_filter_parts(texts.where("learnt").select("text"), total), "filter")
-    means = _level_means(filters)
-    keyed = texts.withColumn("text_key", F.xxhash64("text", F.length("text")))
-    passes = []
-    for segment in _segments(filters):
-        held = spark.sparkContext.broadcast(_load(filters, *segment, total) | {"means": means})
-        passes.append(materialise(keyed.mapInArrow(
-            _score(shared, held), "doc_id long, learnt boolean, text_key long, n_tokens long, n_known long, "
-            "base double, score double, word array<long>, before array<long>, pair array<double>, own array<long>, "
-            "ahead array<long>"), "scores"))
-        held.unpersist()
-    scored = reduce(DataFrame.union, passes)
-
-    # Tokens with a count that the workers do not hold: a negative one is looked up.
-    size, own_weight = float(total + distinct + 1), 1 - PAIR_WEIGHT if total else 1.0
-    own = F.when(F.col("own") < 0, F.coalesce("n", F.lit(0))).otherwise(F.col("own"))
-    ahead = F.when(F.col("ahead") < 0, F.coalesce("n_before", F.lit(0))).otherwise(F.col("ahead"))
-    follows = F.when(ahead > 0, F.least(F.col("pair") / (ahead + chance), F.lit(1.0))).otherwise(0.0)
-    base = (own + 1) / size
-    rare = (
-        scored.select("text_key", F.explode(F.arrays_zip("word", "before", "pair", "own", "ahead")).alias("x"))
-        .select("text_key", "x.*").join(words, "word", "left")
-        .join(words.select(F.col("word").alias("before"), F.col("n").alias("n_before")), "before", "left")
-        .select("text_key", F.when(F.col("own") < 0, F.log10(base)).otherwise(0.0).alias("base"),
-                F.log10(own_weight * base + PAIR_WEIGHT * follows).alias("score"),
-                ((F.col("own") < 0) & F.col("n").isNotNull()).cast("long").alias("n_known"))
-        .groupBy("text_key").agg(F.sum("n_known").alias("n_known"), F.sum("base").alias("base"),
-                                 F.sum("score").alias("score"))
-        .select("text_key", F.lit(0).alias("copies"), F.lit(0).cast("long").alias("n_tokens"), "n_known", "base",
-                "score")
-    )
-    # Equal texts share a key: the sums are over all of them, and so divided by their number.
-    sums = scored.select("text_key", F.lit(1).alias("copies"), "n_tokens", "n_known", "base", "score").union(rare)
-    copies = F.sum("copies") / len(passes)
-    sums = sums.groupBy("text_key").agg(
-        *[F.round(F.sum(c) / copies).cast("long").alias(c) for c in ("n_tokens", "n_known")],
-        (F.sum("base") / copies).alias("base_score"), (F.sum("score") / copies).alias("score"))
-    return passes[0].select("doc_id", "learnt", "text_key").join(sums, "text_key").select(
-        "doc_id", "learnt", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
-        "score")
+    size, total = texts.select("text", "learnt").mapInArrow(_sizes, "size long, learnt long").agg(
+        F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.sum("learnt"), F.lit(0))).first()
+    grouped = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // SEGMENT_BYTES + 1)))
+
+    part_bits = _part_bits(total, PART_PAIRS)
+    asked = grouped.select("group", "text", "learnt").groupBy("group").applyInArrow(
+        _ask(part_bits, _part_bits(total, TABLE_WORDS)), "part int, group long, keys binary, counts binary")
+    answers = materialise(asked.groupBy("part").applyInArrow(
+        _answer, "part int, group long, counts binary, distinct array<long>, learnt array<long>"), "counts")
+    distinct = answers.where("part < 0").agg(F.coalesce(F.sum(F.col("distinct")[0]), F.lit(0))).first()[0]
+    return grouped.groupBy("group").cogroup(
+        answers.where("group is not null").select("part", "group", "counts").groupBy("group")
+    ).applyInArrow(
+        _score(total, distinct, _level_means(answers), part_bits),
+        "doc_id long, learnt boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,98 +94,127 @@ def pair_hashes(before: np.ndarray, every: np.ndarray) -> np.ndarray:
     return mix(before * _U(0x9E3779B97F4A7C15) + every)
 
 
-def _tally(x: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _tally(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct values in ascending order and how often each occurs."""
-    if counts is not None:
-        order = np.argsort(x, kind="stable")
-        x, counts = x[order], counts[order]
-    else:
-        x = np.sort(x)
+    x = np.sort(x)
     first = np.flatnonzero(np.concatenate(([True], x[1:] != x[:-1]))) if len(x) else np.zeros(0, np.int64)
-    if counts is None:
-        return x[first], np.diff(np.append(first, len(x)))
-    return x[first], np.add.reduceat(counts, first) if len(x) else counts
+    return x[first], np.diff(np.append(first, len(x)))
+
+
+def _part_bits(total: int, size: int) -> int:
+    """Bits that number parts of about ``size`` tokens each."""
+    return min(64 - PAIR_BITS, (total // size).bit_length())
+
+
+def _pairs(before: np.ndarray, every: np.ndarray, part_bits: int) -> np.ndarray:
+    """Pairs as numbers that begin with the part of the filter that holds them."""
+    return pair_hashes(before, every) >> _U(64 - PAIR_BITS - part_bits)
 
 
-def _windows(batches: Iterator[pa.RecordBatch], pick) -> Iterator[np.ndarray]:
-    """Hashes picked from the texts' tokens, in arrays of about ``COUNT_WINDOW``."""
-    held, size = [], 0
+def _planes(x: np.ndarray) -> bytes:
+    """Numbers by planes of bytes: in ascending order the upper planes compress well."""
+    return x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8")[:, 0]
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bytes of text, and tokens to learn from."""
     for batch in small_batches(batches):
-        held.append(pick(*tokens(batch["text"])))
-        size += len(held[-1])
-        if size >= COUNT_WINDOW:
-            yield np.concatenate(held)
-            held, size = [], 0
-    if size:
-        yield np.concatenate(held)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for window in _windows(batches, lambda every, before, bounds: every):
-        words, counts = _tally(window)
-        yield pa.RecordBatch.from_arrays([as_long(words), pa.array(counts, pa.int64())], ["word", "n"])
-
-
-def _word_table(words: DataFrame, total: int, distinct: int) -> dict:
-    """Counts of the most frequent words."""
-    rows = words.orderBy(F.desc("n"), "word").limit(TABLE_WORDS).toArrow()
-    keys, counts = rows["word"].to_numpy().view(_U), rows["n"].to_numpy()
-    order = np.argsort(keys)
-    return {"keys": keys[order], "counts": counts[order], "size": float(total + distinct + 1)}
-
-
-def _part_bits(total: int) -> int:
-    return min(64 - PAIR_BITS, max(0, total // PART_PAIRS).bit_length())
-
-
-def _filter_parts(texts: DataFrame, total: int) -> DataFrame:
-    """``(part, size, bits)``: the filter in parts, with the size in bits."""
-    part_bits = _part_bits(total)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs and counts by part, as byte planes: in ascending order the upper planes compress well."""
-        for window in _windows(batches, lambda every, before, bounds: pair_hashes(before, every)):
-            pairs, counts = _tally(window >> _U(64 - PAIR_BITS - part_bits))
-            part = (pairs >> _U(PAIR_BITS)).astype(np.int32)
-            first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-            low, many = pairs.view(np.uint8).reshape(-1, 8)[:, :5], counts.astype("<u4").view(np.uint8).reshape(-1, 4)
-            ends = [*first[1:], len(pairs)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part[first]), pa.array([low[a:b].T.tobytes() for a, b in zip(first, ends, strict=True)]),
-                 pa.array([many[a:b].T.tobytes() for a, b in zip(first, ends, strict=True)])],
-                ["part", "pairs", "counts"])
-
-    packed = texts.mapInArrow(pack, "part int, pairs binary, counts binary")
-    return packed.groupBy("part").applyInArrow(_build_part, 
-                                               "part int, size long, bits binary, pairs array<long>, counts array<long>")
-
-
-def _build_part(table: pa.Table) -> pa.Table:
-    pairs, counts = [], []
-    for low, many in zip(table["pairs"].to_pylist(), table["counts"].to_pylist(), strict=True):
-        wide = np.zeros((len(low) // 5, 8), np.uint8)
-        wide[:, :5] = np.frombuffer(low, np.uint8).reshape(5, -1).T
-        pairs.append(wide.view("<u8")[:, 0])
-        counts.append(np.ascontiguousarray(np.frombuffer(many, np.uint8).reshape(4, -1).T).view("<u4")[:, 0])
-    part = table["part"][0].as_py()
-    found, n = _tally(np.concatenate(pairs), np.concatenate(counts).astype(np.int64))
-    found |= _U(part << PAIR_BITS)
-    level = np.log2(n).astype(np.int64)
+        data, bounds = text_bytes(batch["text"])
+        inside = np.append(byte_classes(False)[data] != SPACE, False)
+        starts = inside.copy()
+        starts[1:] &= ~inside[:-1]
+        starts[bounds] = inside[bounds]
+        words = np.diff(np.append(0, np.cumsum(starts))[bounds])
+        yield pa.RecordBatch.from_pydict(
+            {"size": [len(data) + len(words)], "learnt": [int((words + 1)[batch["learnt"].to_numpy(False)].sum())]})
+
+
+def _ask(part_bits: int, word_bits: int):
+    """A group's distinct words and pairs in ascending order, each part's together, and how often they are learnt."""
+    def run(texts: pa.Table) -> pa.Table:
+        every, before, bounds = tokens(texts["text"])
+        learnt = np.repeat(texts["learnt"].to_numpy(), np.diff(bounds))
+        rows = []
+        for found, shift, first in (
+                (every, 64 - word_bits, _WORDS),
+                (_pairs(before, every, part_bits), PAIR_BITS + min(part_bits, BUNDLE_BITS), 0)):
+            keys, _ = _tally(found)
+            seen, n = _tally(found[learnt])
+            counts = np.zeros(len(keys), np.int64)
+            counts[np.searchsorted(keys, seen)] = n
+            part = (keys >> _U(shift)).astype(np.int64) if shift < 64 else np.zeros(len(keys), np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(keys)]
+            rows += [(int(part[a]) + first, _planes(keys[a:b]), _planes(counts[a:b]))
+                     for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        part, keys, counts = zip(*rows, strict=True)
+        return pa.table({"part": pa.array(part, pa.int32()), "group": [texts["group"][0].as_py()] * len(part),
+                         "keys": keys, "counts": counts})
+
+    return run
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Counts over all groups of the words of one table, or levels of the pairs in some parts of the filter.
+
+    A last row, of no group, says how many different ones were learnt and how often, by level.
+    """
+    keys = [_from_planes(x).view(_U) for x in asked["keys"].to_pylist()]
+    found, back = np.unique(np.concatenate(keys), return_inverse=True)
+    n = np.bincount(back, np.concatenate([_from_planes(x) for x in asked["counts"].to_pylist()])).astype(np.int64)
+    part = asked["part"][0].as_py()
+    if part < 0:
+        counts, distinct, learnt = n, [np.count_nonzero(n)], [n.sum()]
+    else:
+        level = np.log2(n[n > 0]).astype(np.int64)
+        distinct, learnt = np.bincount(level), np.bincount(level, n[n > 0]).astype(np.int64)
+        number = found >> _U(PAIR_BITS)
+        cuts = np.flatnonzero(np.diff(number)) + 1
+        counts = np.concatenate([_levels(*x) for x in zip(np.split(found, cuts), np.split(n, cuts), strict=True)])
+    ends = np.cumsum([len(k) for k in keys])
+    replies = [_planes(x) if part < 0 else x.tobytes() for x in np.split(counts[back], ends[:-1])]
+    none = [None] * len(keys)
+    return pa.table({
+        "part": pa.array([part] * (len(keys) + 1), pa.int32()), "group": [*asked["group"].to_pylist(), None],
+        "counts": pa.array([*replies, None], pa.binary()),
+        "distinct": pa.array([*none, distinct], pa.list_(pa.int64())),
+        "learnt": pa.array([*none, learnt], pa.list_(pa.int64()))})
+
+
+def _levels(pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Levels, from 1, that one part of the filter gives for pairs; 0 for those that are not in it.
+
+    The part is made of the pairs that were learnt, with ``n`` above 0.
+    """
+    found = pairs[n > 0]
+    levels = np.zeros(len(pairs), np.uint8)
+    if not len(found):
+        return levels
+    level = np.log2(n[n > 0]).astype(np.int64)
     size = int(BITS * (FIRST_HASHES + HASHES * level).sum()) + 8 & ~7
     bits = np.zeros(size, bool)
     for k in range(int(level.max()) + 1):
         for probe in _probes(found[level >= k], k, _U(size)):
             bits[probe] = True
-    return pa.table({"part": pa.array([part], pa.int32()), "size": [size],
-                     "bits": [np.packbits(bits, bitorder="little").tobytes()],
-                     "pairs": [np.bincount(level)], "counts": [np.bincount(level, n).astype(np.int64)]})
+    left, k = np.arange(len(pairs)), 0
+    while len(left):
+        there = np.ones(len(left), bool)
+        for probe in _probes(pairs[left], k, _U(size)):
+            there &= bits[probe]
+        left, k = left[there], k + 1
+        levels[left] = k
+    return levels
 
 
-def _level_means(filters: DataFrame) -> np.ndarray:
-    """Mean count of the pairs of each level."""
-    levels = filters.select(F.posexplode(F.arrays_zip("pairs", "counts")).alias("level", "x")).groupBy("level").agg(
-        (F.sum("x.counts") / F.greatest(F.sum("x.pairs"), F.lit(1))).alias("mean")).orderBy("level").toArrow()
-    return np.append(levels["mean"].to_numpy(), 1.0 * 2 ** np.arange(len(levels), 64))
+def _level_means(answers: DataFrame) -> np.ndarray:
+    """Mean count of the pairs of each level, from 1; 0 for level 0."""
+    levels = answers.where("part >= 0").select(
+        F.posexplode(F.arrays_zip("distinct", "learnt")).alias("level", "x")).groupBy("level").agg(
+        (F.sum("x.learnt") / F.greatest(F.sum("x.distinct"), F.lit(1))).alias("mean")).orderBy("level").toArrow()
+    return np.concatenate([[0.0], levels["mean"].to_numpy(), 2.0 ** np.arange(len(levels), 64)])
 
 
 def _probes(pairs: np.ndarray, level: int, size) -> Iterator[np.ndarray]:
@@ -229,81 +226,28 @@ def _probes(pairs: np.ndarray, level: int, size) -> Iterator[np.ndarray]:
         at = at + step
 
 
-def _segments(filters: DataFrame) -> list[tuple[int, int]]:
-    """Ranges of parts whose bits fit ``SEGMENT_BYTES``; together they cover all parts there can be."""
-    sizes = filters.select("part", "size").orderBy("part").toArrow()
-    if not len(sizes):
-        return [(0, 1 << 31)]
-    parts, segment = sizes["part"].to_numpy(), np.cumsum(sizes["size"].to_numpy()) // (8 * SEGMENT_BYTES)
-    starts = [0, *parts[np.flatnonzero(np.diff(segment)) + 1].tolist()]
-    return list(zip(starts, [*starts[1:], 1 << 31], strict=True))
-
-
-def _load(filters: DataFrame, low: int, high: int, total: int) -> dict:
-    rows = filters.where((F.col("part") >= low) & (F.col("part") < high)).select("part", "size", "bits").toArrow()
-    parts = rows["part"].to_numpy()
-    bits = rows["bits"].combine_chunks() if len(rows) else pa.array([], pa.binary())
-    lengths = rows["size"].to_numpy() // 8
-    count = 1 << _part_bits(total)
-    sizes, offsets = np.zeros(count, np.int64), np.zeros(count, np.int64)
-    sizes[parts] = rows["size"].to_numpy()
-    offsets[parts] = 8 * (np.cumsum(lengths) - lengths)
-    data = np.concatenate([np.frombuffer(b.as_buffer(), np.uint8) for b in bits] or [np.zeros(0, np.uint8)])
-    return {"low": low, "high": high, "sizes": sizes, "offsets": offsets, "bits": data, "part_bits": _part_bits(total)}
-
-
-def _pair_counts(pairs: np.ndarray, held: dict) -> np.ndarray:
-    """Quantised counts by repeated membership probes; 0 for pairs that are not in the filter."""
-    part = (pairs >> _U(PAIR_BITS)).astype(np.int64)
-    sizes, offsets, bits = held["sizes"][part], held["offsets"][part], held["bits"]
-    counts = np.zeros(len(pairs))
-    left = np.flatnonzero(sizes)
-    level = 0
-    while len(left):
-        there = np.ones(len(left), bool)
-        for probe in _probes(pairs[left], level, sizes[left].astype(_U)):
-            at = offsets[left] + probe.astype(np.int64)
-            there &= (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-        left = left[there]
-        counts[left] = held["means"][level]
-        level += 1
-    return counts
-
-
-def _score(shared, held):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums over the tokens whose pairs are in this segment, and the tokens with counts that must be looked up."""
-        table, part = shared.value, held.value
-        for batch in small_batches(batches, size=SCORED_BYTES):
-            every, before, bounds = tokens(batch["text"])
-            pairs = pair_hashes(before, every) >> _U(64 - PAIR_BITS - part["part_bits"])
-            number = (pairs >> _U(PAIR_BITS)).astype(np.int64)
-            mine = (number >= part["low"]) & (number < part["high"])
-            at, known = sorted_lookup(table["keys"], every)
-            own = np.where(known, table["counts"][at], -1) if len(table["keys"]) else np.full(len(every), -1)
-            share = (np.maximum(own, 0) + 1) / table["size"]
-            came = np.where(before == START, END, before)  # as many starts as ends
-            count = np.zeros(len(every))
-            count[mine] = _pair_counts(pairs[mine], part)
-            at, seen = sorted_lookup(table["keys"], came)
-            ahead = np.where(seen, table["counts"][at], -1) if len(table["keys"]) else np.full(len(every), -1)
-            ahead[count == 0] = 1  # what is in front of an unseen pair does not matter
-            follows = np.minimum(count / (np.maximum(ahead, 1) + table["chance"]), 1.0)
-            score = np.log10((1 - PAIR_WEIGHT) * share + PAIR_WEIGHT * follows)
-            rare = mine & ((own < 0) | (ahead < 0))
-            ends = np.concatenate(([0], np.cumsum(rare)))[bounds].astype(np.int32)
-            # A count that is held needs no look-up: the token's rare word stands in, so that no common one is a key.
-            looked_up = [as_long(np.where(own < 0, every, came)[rare]), as_long(np.where(ahead < 0, came, every)[rare]),
-                         pa.array(count[rare]), pa.array(own[rare], pa.int64()), pa.array(ahead[rare], pa.int64())]
-
-            def total(x: np.ndarray, mine=mine, bounds=bounds) -> np.ndarray:
-                return np.add.reduceat(np.where(mine, x, 0), bounds[:-1])
-
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["learnt"], batch["text_key"], pa.array(total(1)), pa.array(total(known * 1)),
-                 pa.array(total(np.where(own < 0, 0.0, np.log10(share)))), pa.array(total(np.where(rare, 0.0, score))),
-                 *[pa.ListArray.from_arrays(pa.array(ends), x) for x in looked_up]],
-                ["doc_id", "learnt", "text_key", "n_tokens", "n_known", "base", "score", "word", "before", "pair", "own",
-                 "ahead"])
+def _score(total: int, distinct: int, means: np.ndarray, part_bits: int):
+    size, chance, own_weight = total + distinct + 1, distinct * 0.5**FIRST_HASHES, 1 - PAIR_WEIGHT if total else 1.0
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        every, before, bounds = tokens(texts["text"])
+        answers = answers.sort_by("part")
+        words = np.count_nonzero(answers["part"].to_numpy() < 0)
+        counts = answers["counts"].to_pylist()
+        own = np.concatenate([_from_planes(x) for x in counts[:words]])[np.unique(every, return_inverse=True)[1]]
+        levels = np.frombuffer(b"".join(counts[words:]), np.uint8)
+        count = means[levels[np.unique(_pairs(before, every, part_bits), return_inverse=True)[1]]]
+        ahead = np.roll(own, 1)  # before a text's first word stands an end: there are as many starts as ends
+        follows = np.where(ahead > 0, np.minimum(count / (np.maximum(ahead, 1) + chance), 1.0), 0.0)
+        share = (own + 1) / size
+
+        def sums(x: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(x, bounds[:-1])
+
+        return pa.table({
+            "doc_id": texts["doc_id"], "learnt": texts["learnt"], "n_tokens": np.diff(bounds),
+            "n_known": sums((own > 0).astype(np.int64)), "train_tokens": np.full(len(texts), total),
+            "base_score": sums(np.log10(share)),
+            "score": sums(np.log10(own_weight * share + PAIR_WEIGHT * follows))})
 
     return run

@@ -155,6 +155,18 @@ def test_language_model_scores_do_not_depend_on_the_words_held(docs, monkeypatch
     assert found[1] == pytest.approx(found[0]) and found[2] == pytest.approx(found[0])
 
 
+def test_language_model_takes_as_many_steps_for_a_large_filter(docs, monkeypatch):
+    docs = docs.where("doc_id is not null").withColumn("learn", F.col("doc_id") % 3 != 0)
+    monkeypatch.setattr(language_model, "PART_PAIRS", 500)
+    steps, found, write = [], [], language_model.materialise
+    monkeypatch.setattr(language_model, "materialise", lambda df, name: steps.append(name) or write(df, name))
+    for size in (128 << 20, 200):
+        monkeypatch.setattr(language_model, "SEGMENT_BYTES", size)
+        found.append({r.doc_id: r.score for r in language_model.score_texts(docs, "learn").collect()})
+    assert steps[: len(steps) // 2] == steps[len(steps) // 2 :]
+    assert found[1] == pytest.approx(found[0])
+
+
 def test_language_model_without_anything_to_learn(docs, nothing):
     rows = language_model.score_texts(docs.withColumn("learn", F.lit(False)), "learn").collect()
     assert rows and all(r.score == r.base_score == 0 for r in rows)
