@@ -206,6 +206,22 @@ def test_packed_tokens_come_back(docs, nothing, texts):
     assert packing.packed_sequences(nothing, path, 2).count() == 0
 
 
+def test_token_ids_do_not_depend_on_the_words_kept(monkeypatch):
+    """Made-up texts with more words than a small table holds, in all sorts of letters, marks and spaces."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setattr(packing, "KEPT_WORDS", 8)
+    monkeypatch.setattr(packing, "KEPT_IDS", 64)
+    rng, signs = random.Random(5), ["The", "a", "É", "ß", "İ", "'s", "'", ".", ",", "!", ")", " ", "\n", "\t", "\x0b", "\u0301", "漢", "7"]
+    words = packing.WordIds(tokenizer)
+    for special in ([], ["<|endoftext|>", "<|ENDOFTEXT|>"]):
+        for _ in range(20):
+            texts = ["".join(rng.choices(signs + special, k=rng.randrange(12))) for _ in range(50)] + [None]
+            ids, bounds = words.encode(pa.array(texts, pa.string()))
+            for text, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True):
+                assert ids[a:b].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+            assert len(words.words) == 8
+
+
 def test_best_fit_chooses_the_least_room():
     sequence, offset = packing.best_fit([9, 7, 3, 1, 10], 10)
     assert sequence.tolist() == [0, 1, 1, 0, 2] and offset.tolist() == [0, 0, 7, 9, 0]
