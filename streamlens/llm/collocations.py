@@ -6,10 +6,13 @@ these are counted in groups, and only occurrences of frequent groups make up the
 relation: a phrase cannot be frequent unless its parts are. The texts themselves are the
 first relation; the others are written to shared storage.
 
+Most phrases are rare, so they are sorted out before the count: 32 bits of each occurrence go to
+the part of the hashes that it belongs to, which sorts them and finds those that come often enough.
+
 A relation is stored as rows of word hashes in text order, with 0 where a frequent phrase
 ends that the next place does not carry on, so the join is one of neighbours in a row. The
 groups that stay are known to every task by a bit map of fixed size. A group that passes by
-chance costs work, not a wrong result, as its count is tested again.
+chance costs work, not a wrong result, as the phrases that pass are counted whole.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ _U = np.uint64
 #: Phrases counted together before the counts are handed on, bytes of text or of a relation read together, and
 #: words in a stored row; all bound a task's memory.
 COUNT_WINDOW, READ_BYTES, ROW_WORDS = 1 << 19, 1 << 20, 1 << 8
+#: Occurrences that are sorted together to find the frequent ones, about, and those whose phrases are counted together.
+PART_PHRASES, PART_COUNTS = 1 << 22, 1 << 20
 #: Bits of the map of frequent groups that every task gets: 16 MB.
 MAP_BITS = 1 << 27
 _MAP_PART = 8 * 4096  # bits in each part that Spark makes of a bit map
@@ -64,16 +69,13 @@ def collocations(docs: DataFrame, min_count: int = 30, longest: int = 4, covered
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     words = words.where("word is not null")
 
-    groups = [words.select(F.col("word").alias("key"), F.array("word").alias("words"), "n")]
-    relation, read = texts, _text_words
+    groups = [words.select(F.array("word").alias("words"), "n")]
+    relation, read, passing = texts, _text_words, _bit_map(words.select(F.col("word").alias("key")))
     for size in range(2, longest + 1):
-        relation = materialise(relation.mapInArrow(_extended(read, size - 1, _bit_map(groups[-1])), "words binary"),
-                               "occurrences")
-        read = _stored_words
-        counts = relation.mapInArrow(_count_phrases(size), "key long, words array<long>, n long")
-        groups.append(materialise(
-            counts.groupBy("key", "words").agg(F.sum("n").alias("n")).where(frequent), "phrases"))
-    phrases = reduce(DataFrame.union, groups).select("words", "n")
+        relation = materialise(relation.mapInArrow(_extended(read, size - 1, passing), "words binary"), "occurrences")
+        read, passing = _stored_words, _bit_map(_often(relation, size, min_count))
+        groups.append(materialise(_counted(relation, size, passing, min_count), "phrases"))
+    phrases = reduce(DataFrame.union, groups)
     return _ranked(_uncovered(phrases, covered_percent), phrases, words, totals, top)
 
 
@@ -122,8 +124,7 @@ def _extended(read, size: int, frequent: Broadcast):
     """Where two frequent phrases of ``size`` words begin at neighbouring places of one piece, as a relation."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, piece in read(batches):
-            slot = _keys(words, size) & _U(MAP_BITS - 1)
-            kept = (frequent.value[slot >> _U(3)] >> (slot & _U(7)).astype(np.uint8) & 1).astype(bool)
+            kept = _passes(frequent, _keys(words, size))
             pairs = np.flatnonzero(kept[:-1] & kept[1:] & (piece[: max(0, len(piece) - size)] == piece[size:]))
             if not len(pairs):
                 continue
@@ -142,6 +143,12 @@ def _extended(read, size: int, frequent: Broadcast):
     return run
 
 
+def _passes(frequent: Broadcast, keys: np.ndarray) -> np.ndarray:
+    """Whether the keys' bits are set."""
+    slot = keys & _U(MAP_BITS - 1)
+    return (frequent.value[slot >> _U(3)] >> (slot & _U(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def _bit_map(groups: DataFrame) -> Broadcast:
     """A broadcast map with the bits of the groups' keys set; of the same size however many they are."""
     slot = F.pmod("key", F.lit(MAP_BITS))
@@ -167,30 +174,93 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(n, pa.int64())], ["lang", "word", "spelled", "n"])
 
 
-def _count_phrases(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _phrase_keys(words: np.ndarray, piece: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places at which a phrase lies within one piece, and the phrases' keys."""
+    at = np.flatnonzero(piece[: max(0, len(piece) - size + 1)] == piece[size - 1 :])
+    return at, ngrams(words, size)[at]
+
+
+def _edges(relation: DataFrame, size: int) -> np.ndarray:
+    """Where to cut the range of keys, so that a part has about ``size`` occurrences at most."""
+    parts = 1 + relation.count() * ROW_WORDS // size
+    return np.arange(1, parts, dtype=_U) * _U(((1 << 64) - 1) // parts)
+
+
+def _dealt(keys: np.ndarray, edges: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each part that sorted keys fall into, with the part's values of each column as bytes."""
+    cuts = np.concatenate(([0], np.searchsorted(keys, edges), [len(keys)]))
+    part = np.flatnonzero(np.diff(cuts))
+    spans = list(zip(cuts[part].tolist(), cuts[part + 1].tolist(), strict=True))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part, pa.int32()), *(pa.array([c[a:b].tobytes() for a, b in spans], pa.binary())
+                                       for c in columns.values())], ["part", *columns])
+
+
+def _often(relation: DataFrame, size: int, min_count: int) -> DataFrame:
+    """The low 32 bits (``key``) of all phrases with ``min_count`` occurrences or more, and of few others."""
+    edges = _edges(relation, PART_PHRASES)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, many = [], 0
         for words, piece in _stored_words(batches):
-            at = np.flatnonzero(piece[: max(0, len(piece) - size + 1)] == piece[size - 1 :])
-            held.append((ngrams(words, size)[at], np.stack([words[at + k] for k in range(size)], axis=1)))
-            many += len(at)
-            if many >= COUNT_WINDOW:
-                yield _tally(held)
+            held.append(_phrase_keys(words, piece, size)[1])
+            many += len(held[-1])
+            if many >= 2 * COUNT_WINDOW:
+                yield dealt(np.concatenate(held))
                 held, many = [], 0
         if many:
-            yield _tally(held)
+            yield dealt(np.concatenate(held))
 
-    return run
+    def dealt(keys: np.ndarray) -> pa.RecordBatch:
+        keys.sort()
+        # More than min_count of one phrase tell no more.
+        keys = keys[np.append(np.ones(min(min_count, len(keys)), bool), keys[min_count:] != keys[:-min_count])]
+        return _dealt(keys, edges, low=keys.astype("<u4"))
 
+    def find(table: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(table["low"].to_pylist()), "<u4").copy()
+        keys.sort()
+        found = np.unique(keys[min_count - 1 :][keys[min_count - 1 :] == keys[: max(0, len(keys) - min_count + 1)]])
+        return pa.table({"key": pa.array(found, pa.int64())})
 
-def _tally(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Distinct phrases with their keys and counts."""
-    keys, first, n = np.unique(np.concatenate([k for k, _ in held]), return_index=True, return_counts=True)
-    phrases = np.concatenate([p for _, p in held])[first]
-    ends = pa.array(np.arange(0, phrases.size + 1, phrases.shape[1]), pa.int32())
-    return pa.RecordBatch.from_arrays(
-        [as_long(keys), pa.ListArray.from_arrays(ends, as_long(phrases.ravel())), pa.array(n, pa.int64())],
-        ["key", "words", "n"])
+    return relation.mapInArrow(deal, "part int, low binary").groupBy("part").applyInArrow(find, "key long")
+
+
+def _counted(relation: DataFrame, size: int, passing: Broadcast, min_count: int) -> DataFrame:
+    """Phrases (``words``) with ``min_count`` occurrences or more, of those that pass, and their number ``n``."""
+    edges = _edges(relation, PART_COUNTS)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, many = [], 0
+        for words, piece in _stored_words(batches):
+            at, keys = _phrase_keys(words, piece, size)
+            kept = _passes(passing, keys)
+            at = at[kept]
+            held.append((keys[kept], np.stack([words[at + k] for k in range(size)], axis=1)))
+            many += len(at)
+            if many >= COUNT_WINDOW:
+                yield tally(held)
+                held, many = [], 0
+        if many:
+            yield tally(held)
+
+    def tally(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, first, n = np.unique(np.concatenate([k for k, _ in held]), return_index=True, return_counts=True)
+        return _dealt(keys, edges, words=np.concatenate([p for _, p in held])[first], n=n.astype(np.int64))
+
+    def add_up(table: pa.Table) -> pa.Table:
+        words = np.frombuffer(b"".join(table["words"].to_pylist()), _U).reshape(-1, size)
+        n = np.frombuffer(b"".join(table["n"].to_pylist()), np.int64)
+        order = np.lexsort(words.T)
+        words, n = words[order], n[order]
+        first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]).any(axis=1)))
+        n = np.add.reduceat(n, first)
+        words, n = words[first[n >= min_count]], n[n >= min_count]
+        ends = pa.array(np.arange(0, words.size + 1, size), pa.int32())
+        return pa.table({"words": pa.ListArray.from_arrays(ends, as_long(words.ravel())), "n": pa.array(n)})
+
+    return relation.mapInArrow(deal, "part int, words binary, n binary").groupBy("part").applyInArrow(
+        add_up, "words array<long>, n long")
 
 
 # ---- ranking ----------------------------------------------------------------------------------------------------

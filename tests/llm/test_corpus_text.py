@@ -143,6 +143,20 @@ def test_collocations_are_those_of_plain_counting(spark, least, longest, top):
     assert found == phrases_by_counting(rows, least, longest, 80, top)
 
 
+def test_phrases_are_counted_alike_in_any_number_of_parts(spark, monkeypatch):
+    from streamlens.llm import collocations
+
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcdefghij", k=40)) for _ in range(60)]
+    docs = table(spark, [(k, t, "en") for k, t in enumerate(texts)]).repartition(3)
+    found = []
+    for size in (1 << 20, 100):
+        monkeypatch.setattr(collocations, "PART_PHRASES", size)
+        monkeypatch.setattr(collocations, "PART_COUNTS", size)
+        found.append([tuple(r) for r in collocations.collocations(docs, min_count=5).orderBy("rank").collect()])
+    assert found[0] and found[0] == found[1]
+
+
 def test_collocations_of_no_texts(spark):
     assert collocations(table(spark, [])).count() == 0
     assert collocations(table(spark, [(1, "too few words", "en")])).count() == 0
