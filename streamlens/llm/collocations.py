@@ -198,7 +198,7 @@ def _dealt(keys: np.ndarray, edges: np.ndarray, **columns: np.ndarray) -> pa.Rec
 
 def _often(relation: DataFrame, size: int, min_count: int) -> DataFrame:
     """The low 32 bits (``key``) of all phrases with ``min_count`` occurrences or more, and of few others."""
-    edges = _edges(relation, PART_PHRASES)
+    edges, min_count = _edges(relation, PART_PHRASES), max(1, min_count)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, many = [], 0

@@ -211,7 +211,8 @@ def test_token_ids_do_not_depend_on_the_words_kept(monkeypatch):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     monkeypatch.setattr(packing, "KEPT_WORDS", 8)
     monkeypatch.setattr(packing, "KEPT_IDS", 64)
-    rng, signs = random.Random(5), ["The", "a", "É", "ß", "İ", "'s", "'", ".", ",", "!", ")", " ", "\n", "\t", "\x0b", "\u0301", "漢", "7"]
+    rng = random.Random(5)
+    signs = ["The", "a", "É", "ß", "İ", "'s", "'", ".", ",", "!", ")", " ", "\n", "\t", "\x0b", "\u0301", "漢", "7"]
     words = packing.WordIds(tokenizer)
     for special in ([], ["<|endoftext|>", "<|ENDOFTEXT|>"]):
         for _ in range(20):
