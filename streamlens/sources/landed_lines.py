@@ -32,7 +32,8 @@ class Positions(InputPartition):
 class LandedLines(DataSource):
     """Streaming source ``landed_lines``: a folder or file of Parquet with ``seq, ts, value``.
 
-    Lines must land in the order of ``seq``. ``linesPerTask`` (default 1,000,000) sets the ranges' size.
+    Lines must land in the order of ``seq``. ``linesPerTask`` (default 1,000,000) is about
+    how many lines a range holds, whatever gaps their positions have.
     """
 
     @classmethod
@@ -57,14 +58,33 @@ class LandedLinesReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         """The last position that has landed, from the files' statistics alone."""
-        last = -1
-        for file in pyarrow.dataset.dataset(self.path, format="parquet").get_fragments():
-            last = max([last, *(group.statistics["seq"]["max"] for group in file.row_groups if group.num_rows)])
-        return {"seq": last}
+        return {"seq": max((last for _, last, _ in self._row_groups()), default=-1)}
 
     def partitions(self, start: dict, end: dict) -> list[Positions]:
-        bounds = range(start["seq"], end["seq"], self.lines_per_task)
-        return [Positions(a, min(a + self.lines_per_task, end["seq"])) for a in bounds]
+        """Ranges that together cover all positions, cut by the number of lines in them.
+
+        Positions may have gaps of any width, so their number says nothing of the work.
+        """
+        ends = []  # of stretches with at most as many lines as a task takes
+        for first, last, lines in self._row_groups():
+            parts = -(-lines // self.lines_per_task)
+            ends += [(first + (last - first) * k // parts, -(-lines // parts)) for k in range(1, parts + 1)]
+        bounds, before, held = [start["seq"]], start["seq"], 0
+        for last, lines in sorted((min(last, end["seq"]), lines) for last, lines in ends if last > start["seq"]):
+            if held + lines > self.lines_per_task and before > bounds[-1]:
+                bounds.append(before)
+                held = 0
+            before, held = last, held + lines
+        if end["seq"] > bounds[-1]:
+            bounds.append(end["seq"])
+        return [Positions(a, b) for a, b in zip(bounds, bounds[1:])]
+
+    def _row_groups(self) -> Iterator[tuple[int, int, int]]:
+        """First and last position and number of lines of each row group."""
+        for file in pyarrow.dataset.dataset(self.path, format="parquet").get_fragments():
+            for group in file.row_groups:
+                if group.num_rows:
+                    yield group.statistics["seq"]["min"], group.statistics["seq"]["max"], group.num_rows
 
     def read(self, partition: Positions) -> Iterator[pa.RecordBatch]:
         seq = pyarrow.dataset.field("seq")

@@ -60,6 +60,24 @@ def test_own_source_reads_ranges_of_positions(spark, data_root):
     assert reader.partitions(reader.latestOffset(), reader.latestOffset()) == []
 
 
+def test_own_source_plans_by_lines_whatever_their_positions(scratch_dir):
+    """Made-up lines whose positions leap by a million millions, also within a file."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from streamlens.sources.landed_lines import LandedLinesReader
+
+    seqs = [k * 10**12 + i for k in range(10) for i in range(100)]
+    for k in range(0, 1000, 250):
+        lines = {"seq": seqs[k:k + 250], "ts": [START] * 250, "value": [GOOD] * 250}
+        pq.write_table(pa.table(lines), f"{scratch_dir}/{k}.parquet", row_group_size=125)
+    for size, most in ((50, 24), (300, 4), (10_000, 1)):
+        reader = LandedLinesReader(scratch_dir, size)
+        parts = reader.partitions({"seq": 42}, reader.latestOffset())
+        assert len(parts) <= most
+        assert sorted(s for p in parts for b in reader.read(p) for s in b["seq"].to_pylist()) == [s for s in seqs if s > 42]
+    assert [(p.after, p.last) for p in reader.partitions({"seq": 42}, {"seq": 99})] == [(42, 99)]
+
+
 def test_late_posts_count_in_their_second_before_it_is_archived(spark, scratch_dir):
     """Made-up posts: two arrive for a second after a later one has been seen, and one second comes in two parts."""
     batches = [[0, 0, 0, 2], [1, 1, 2], [3, 200]]
